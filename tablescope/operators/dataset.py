@@ -143,6 +143,7 @@ def from_table(df: DataFrame, name: str = "dataset", target: str | None = None,
         vectors = spark.createDataFrame([], "dataset string, v array<double>, t double")
     ds = Dataset(spark, by, columns, rows, cells, vectors, static=meta, source=df)
     ds.extras["static_target_ordinal"] = t_ord
+    ds.extras["name"] = name
     t_rows = [] if t_ord is None else [(name, names[t_ord], t_ord, meta[t_ord][2])]
     ds.extras["targets"] = spark.createDataFrame(
         t_rows, "dataset string, target string, target_ordinal int, target_dtype string"

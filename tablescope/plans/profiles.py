@@ -201,3 +201,62 @@ def equal_width_bins_of(spark: SparkSession, folder: str, name: str = SUBSCRIBER
 def binned_target_mean_of(spark: SparkSession, folder: str, name: str = CAMPAIGNS) -> DataFrame:
     ds = dataset(spark, folder, name)
     return bins.binned_target_mean(ds).select("feature", "bin", "lo", "hi", "n", "mean_target")
+
+
+# --- findings and report ------------------------------------------------------------
+
+def _meta(ds: Dataset, as_of=None) -> DataFrame:
+    when = F.current_date() if as_of is None else F.lit(as_of).cast("date")
+    return ds.rows.select(*ds.by, F.col("dataset").alias("dataset_name"), when.alias("as_of"))
+
+
+def key_insights_of(spark: SparkSession, folder: str, name: str = SUBSCRIBERS) -> DataFrame:
+    from tablescope.operators import findings
+
+    return findings.key_insights(dataset(spark, folder, name)).select("position", "rule", "subject", "value", "label", "message")
+
+
+def trend_findings_of(spark: SparkSession, folder: str, name: str = WINE) -> DataFrame:
+    from tablescope.operators import findings
+
+    return findings.trend_findings(dataset(spark, folder, name)).select("position", "rule", "subject", "value", "label", "message")
+
+
+def quality_findings_of(spark: SparkSession, folder: str, name: str = SUBSCRIBERS) -> DataFrame:
+    from tablescope.operators import findings
+
+    return findings.quality_findings(dataset(spark, folder, name)).select("position", "rule", "subject", "value", "message")
+
+
+def implications_of(spark: SparkSession, folder: str, name: str = SUBSCRIBERS) -> DataFrame:
+    from tablescope.operators import findings
+
+    return findings.implications(dataset(spark, folder, name)).select("position", "rule", "message")
+
+
+def stats_appendix_of(spark: SparkSession, folder: str, name: str = WINE) -> DataFrame:
+    from tablescope.operators import findings
+
+    a = findings.stats_appendix(dataset(spark, folder, name))
+    return a.select("position", "rule", "subject", "dtype", "null_frac", "n_distinct", "n", "median", "p05", "p95",
+                    "n_low", "n_high", "r")
+
+
+def chart_manifest_all(spark: SparkSession, folder: str, names=TYPED_TABLES) -> DataFrame:
+    from tablescope.operators import findings
+
+    frames = [
+        findings.chart_manifest(dataset(spark, folder, n)).select(
+            F.col("dataset").alias("table_name"), "chart", "position", "kind", "feature", "title")
+        for n in names
+    ]
+    return union_all(frames)
+
+
+def report_of(spark: SparkSession, folder: str, name: str = WINE, as_of=None) -> DataFrame:
+    """The whole report of one table as (line_no, line)."""
+    from tablescope.operators import findings
+
+    ds = dataset(spark, folder, name)
+    ds.extras["logical_bytes"] = columns.table_overview(ds.source).select(F.lit(name).alias("dataset"), "logical_bytes")
+    return findings.report(ds, _meta(ds, as_of)).select("line_no", "line")
