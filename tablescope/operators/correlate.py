@@ -15,9 +15,6 @@ from tablescope.operators.stats import moments, top_variance_columns
 from tablescope.operators.target import target_summary
 from tablescope.options import DEFAULT, ProfileOptions
 
-_PAIR_SCHEMA = "a int, b int"
-
-
 def _r(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
     r = sxy / F.sqrt(sxx * syy)
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
@@ -40,66 +37,41 @@ def _numeric_ordinals(ds: Dataset) -> DataFrame:
     )
 
 
+def _pairs_of(nums):
+    """Array of (a, b) structs for a < b over an ascending ordinal array."""
+    return F.flatten(
+        F.transform(
+            nums,
+            lambda a, i: F.transform(F.slice(nums, i + 2, F.size(nums)), lambda b: F.struct(a.alias("a"), b.alias("b"))),
+        )
+    )
+
+
 def pair_moments(ds: Dataset) -> DataFrame:
-    """by, a, b, n, sxy, sxx, syy for every numeric pair a < b (n = 0 included)."""
+    """by, a, b, n, sxy, sxx, syy for every numeric pair a < b (n = 0 included).
+
+    Each row is expanded into its numeric pairs and aggregated with four small
+    aggregates per group (partial aggregation runs before the shuffle); this
+    keeps generated code small however many columns a table has.
+    """
 
     def build():
         v = F.col("v")
         if ds.static is not None:
             nums = [i for i, _, _, num in ds.static if num]
-            pairs = [(a, b) for i, a in enumerate(nums) for b in nums[i + 1:]]
-            if not pairs:
-                return ds.spark.createDataFrame([], f"dataset string, {_PAIR_SCHEMA}, n bigint, sxy double, sxx double, syy double")
-            aggs = []
-            for a, b in pairs:
-                aggs += [
-                    F.regr_count(v[b], v[a]).alias(f"n_{a}_{b}"),
-                    F.regr_sxy(v[b], v[a]).alias(f"sxy_{a}_{b}"),
-                    F.regr_sxx(v[b], v[a]).alias(f"sxx_{a}_{b}"),
-                    F.regr_syy(v[b], v[a]).alias(f"syy_{a}_{b}"),
-                ]
-            wide = ds.vectors.groupBy(*ds.by).agg(*aggs)
-            structs = [
-                F.struct(
-                    F.lit(a).alias("a"), F.lit(b).alias("b"), F.col(f"n_{a}_{b}").alias("n"),
-                    F.col(f"sxy_{a}_{b}").alias("sxy"), F.col(f"sxx_{a}_{b}").alias("sxx"),
-                    F.col(f"syy_{a}_{b}").alias("syy"),
-                )
-                for a, b in pairs
-            ]
-            return wide.select(*ds.by, F.inline(F.array(*structs)))
-        # Column lists are data: expand each row into its numeric pairs, then
-        # aggregate; partial aggregation runs before the shuffle.
-        nums = _numeric_ordinals(ds)
-        rows = ds.vectors.join(nums, ds.by).select(
+            lit_nums = F.array(*[F.lit(i) for i in nums]) if nums else F.array().cast("array<int>")
+            rows = ds.vectors.select(*ds.by, "v", lit_nums.alias("nums"))
+            nums_df = ds.rows.select(*ds.by, lit_nums.alias("nums"))
+        else:
+            nums_df = _numeric_ordinals(ds)
+            rows = ds.vectors.join(nums_df, ds.by)
+        rows = rows.select(
             *ds.by,
-            F.inline(
-                F.flatten(
-                    F.transform(
-                        F.col("nums"),
-                        lambda a, i: F.transform(
-                            F.slice(F.col("nums"), i + 2, F.size(F.col("nums"))),
-                            lambda b: F.struct(a.alias("a"), b.alias("b"), v[a].alias("x"), v[b].alias("y")),
-                        ),
-                    )
-                )
-            ),
+            F.inline(F.transform(_pairs_of(F.col("nums")), lambda p: F.struct(
+                p["a"].alias("a"), p["b"].alias("b"), v[p["a"]].alias("x"), v[p["b"]].alias("y")))),
         ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
         agg = rows.groupBy(*ds.by, "a", "b").agg(*_moment_aggs(F.col("y"), F.col("x")))
-        pairs = nums.select(
-            *ds.by,
-            F.inline(
-                F.flatten(
-                    F.transform(
-                        F.col("nums"),
-                        lambda a, i: F.transform(
-                            F.slice(F.col("nums"), i + 2, F.size(F.col("nums"))),
-                            lambda b: F.struct(a.alias("a"), b.alias("b")),
-                        ),
-                    )
-                )
-            ),
-        )
+        pairs = nums_df.select(*ds.by, F.inline(_pairs_of(F.col("nums"))))
         out = pairs.join(agg, [*ds.by, "a", "b"], "left")
         return out.select(*ds.by, "a", "b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "sxy", "sxx", "syy")
 
@@ -143,40 +115,23 @@ def target_moments(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
         t = F.col("t")
         rows = ds.vectors.filter(t.isNotNull())
         if ds.static is not None:
-            feats = [i for i, _, _, num in ds.static if num]
             t_ord = ds.extras.get("static_target_ordinal")
-            feats = [f for f in feats if f != t_ord]
-            if t_ord is None or not feats:
-                return ds.spark.createDataFrame(
-                    [], "dataset string, f int, n bigint, sxy double, sxx double, syy double, n_target_rows bigint"
-                )
-            aggs = [F.count(F.lit(1)).alias("n_target_rows")]
-            for f in feats:
-                aggs += [
-                    F.regr_count(t, v[f]).alias(f"n_{f}"), F.regr_sxy(t, v[f]).alias(f"sxy_{f}"),
-                    F.regr_sxx(t, v[f]).alias(f"sxx_{f}"), F.regr_syy(t, v[f]).alias(f"syy_{f}"),
-                ]
-            wide = rows.groupBy(*ds.by).agg(*aggs)
-            structs = [
-                F.struct(
-                    F.lit(f).alias("f"), F.col(f"n_{f}").alias("n"), F.col(f"sxy_{f}").alias("sxy"),
-                    F.col(f"sxx_{f}").alias("sxx"), F.col(f"syy_{f}").alias("syy"),
-                )
-                for f in feats
-            ]
-            out = wide.select(*ds.by, "n_target_rows", F.inline(F.array(*structs)))
-            return out.join(ts.select(*ds.by), ds.by, "left_semi")
-        feats = ds.numeric_columns.join(ts.select(*ds.by, "target_ordinal"), ds.by).filter(
-            F.col("ordinal") != F.col("target_ordinal")
-        )
-        feats = feats.groupBy(*ds.by).agg(F.array_sort(F.collect_list("ordinal")).alias("feats"))
-        n_rows = rows.groupBy(*ds.by).agg(F.count(F.lit(1)).alias("n_target_rows"))
-        long = rows.join(feats, ds.by).select(
+            feats = [i for i, _, _, num in ds.static if num and i != t_ord]
+            lit_f = F.array(*[F.lit(i) for i in feats]) if feats else F.array().cast("array<int>")
+            feats_df = ts.select(*ds.by, lit_f.alias("feats")) if t_ord is not None else ts.select(*ds.by, lit_f.alias("feats")).limit(0)
+            rows = rows.select(*ds.by, "v", "t", lit_f.alias("feats"))
+        else:
+            feats_df = ds.numeric_columns.join(ts.select(*ds.by, "target_ordinal"), ds.by).filter(
+                F.col("ordinal") != F.col("target_ordinal")
+            ).groupBy(*ds.by).agg(F.array_sort(F.collect_list("ordinal")).alias("feats"))
+            rows = rows.join(feats_df, ds.by)
+        n_rows = ds.vectors.filter(t.isNotNull()).groupBy(*ds.by).agg(F.count(F.lit(1)).alias("n_target_rows"))
+        long = rows.select(
             *ds.by, t.alias("y"),
             F.inline(F.transform(F.col("feats"), lambda f: F.struct(f.alias("f"), v[f].alias("x")))),
         ).filter(F.col("x").isNotNull())
         agg = long.groupBy(*ds.by, "f").agg(*_moment_aggs(F.col("y"), F.col("x")))
-        all_f = feats.select(*ds.by, F.explode("feats").alias("f"))
+        all_f = feats_df.select(*ds.by, F.explode("feats").alias("f"))
         out = all_f.join(agg, [*ds.by, "f"], "left").join(n_rows, ds.by, "left")
         return out.select(
             *ds.by, "f", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "sxy", "sxx", "syy",

@@ -58,11 +58,39 @@ class Dataset:
         shares one plan (and one cache entry when ``cache`` is set)."""
         if name not in self.extras:
             df = build()
-            if self.extras.get("_cache"):
-                df = df.persist()
+            if self.extras.get("_materialize"):
+                from tablescope.operators.stage import materialize
+
+                df = materialize(df, name)
             self.extras[name] = df
         return self.extras[name]
 
+    def eager(self) -> "Dataset":
+        """Write each shared intermediate result once, when first needed.
+
+        Use this when many operators run on one Dataset (findings, reports):
+        every later operator reads the small written result instead of
+        re-deriving it inside its own plan."""
+        self.extras["_materialize"] = True
+        return self
+
+    def materialized(self) -> "Dataset":
+        """The same tables written once to the shared checkpoint folder, so a
+        report that runs dozens of operators reads them instead of rebuilding
+        them (and a lost executor recomputes from the written tables)."""
+        from tablescope.operators.stage import materialize
+
+        out = Dataset(
+            self.spark, self.by, materialize(self.columns, "columns"), materialize(self.rows, "rows"),
+            materialize(self.cells, "cells"), materialize(self.vectors, "vectors"), self.static, self.source,
+        )
+        for k, v in self.extras.items():
+            if k in ("targets",):
+                out.extras[k] = materialize(v, k)
+            elif not hasattr(v, "sparkSession") or k in ("logical_bytes",):
+                out.extras[k] = v
+        return out
+
     def numeric_cells(self) -> DataFrame:
         """by, ordinal, x for every non-missing numeric cell."""
         return self.cells.filter(F.col("x").isNotNull()).select(*self.by, "ordinal", "x")

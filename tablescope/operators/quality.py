@@ -45,6 +45,10 @@ def duplicate_rows(df: DataFrame) -> DataFrame:
 def negative_values(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     """Numeric columns whose lower-cased name hints at a non-negative quantity,
     with the count of values below zero (only those above 0 are returned)."""
+    return ds.memo("negative_values", lambda: _negative_values(ds, options))
+
+
+def _negative_values(ds: Dataset, options: ProfileOptions) -> DataFrame:
     hint = None
     for h in options.non_negative_hints:
         c = F.lower(F.col("column_name")).contains(h)
@@ -60,6 +64,10 @@ def negative_values(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame
 
 
 def datetime_columns(ds: Dataset, options: ProfileOptions = DEFAULT, typed_dates: bool = True) -> DataFrame:
+    return ds.memo(f"datetime_columns_{typed_dates}", lambda: _datetime_columns(ds, options, typed_dates))
+
+
+def _datetime_columns(ds: Dataset, options: ProfileOptions, typed_dates: bool) -> DataFrame:
     """by, ordinal, column_name, format, parse_rate, is_date.
 
     Candidates are the first ``date_candidates`` text columns that hold a

@@ -18,8 +18,13 @@ from tablescope.session import checkpoint_dir
 _RUN = uuid.uuid4().hex[:12]
 
 
+def scratch_path(spark, label: str) -> str:
+    """A new, unused folder name under the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "tablescope", _RUN, f"{label}-{uuid.uuid4().hex[:8]}")
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     spark = df.sparkSession
-    path = os.path.join(checkpoint_dir(spark), "tablescope", _RUN, f"{label}-{uuid.uuid4().hex[:8]}")
+    path = scratch_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)

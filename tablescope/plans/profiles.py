@@ -25,6 +25,11 @@ def dataset(spark: SparkSession, folder: str, name: str, options: ProfileOptions
     return from_table(read_table(spark, folder, name), name, options=options)
 
 
+def eager_dataset(spark: SparkSession, folder: str, name: str, options: ProfileOptions = DEFAULT) -> Dataset:
+    """For results that combine many operators: shared statistics are written once."""
+    return dataset(spark, folder, name, options).eager()
+
+
 # --- columns and shape -------------------------------------------------------
 
 def table_overview_of(spark: SparkSession, folder: str, name: str = SUBSCRIBERS) -> DataFrame:
@@ -213,31 +218,31 @@ def _meta(ds: Dataset, as_of=None) -> DataFrame:
 def key_insights_of(spark: SparkSession, folder: str, name: str = SUBSCRIBERS) -> DataFrame:
     from tablescope.operators import findings
 
-    return findings.key_insights(dataset(spark, folder, name)).select("position", "rule", "subject", "value", "label", "message")
+    return findings.key_insights(eager_dataset(spark, folder, name)).select("position", "rule", "subject", "value", "label", "message")
 
 
 def trend_findings_of(spark: SparkSession, folder: str, name: str = WINE) -> DataFrame:
     from tablescope.operators import findings
 
-    return findings.trend_findings(dataset(spark, folder, name)).select("position", "rule", "subject", "value", "label", "message")
+    return findings.trend_findings(eager_dataset(spark, folder, name)).select("position", "rule", "subject", "value", "label", "message")
 
 
 def quality_findings_of(spark: SparkSession, folder: str, name: str = SUBSCRIBERS) -> DataFrame:
     from tablescope.operators import findings
 
-    return findings.quality_findings(dataset(spark, folder, name)).select("position", "rule", "subject", "value", "message")
+    return findings.quality_findings(eager_dataset(spark, folder, name)).select("position", "rule", "subject", "value", "message")
 
 
 def implications_of(spark: SparkSession, folder: str, name: str = SUBSCRIBERS) -> DataFrame:
     from tablescope.operators import findings
 
-    return findings.implications(dataset(spark, folder, name)).select("position", "rule", "message")
+    return findings.implications(eager_dataset(spark, folder, name)).select("position", "rule", "message")
 
 
 def stats_appendix_of(spark: SparkSession, folder: str, name: str = WINE) -> DataFrame:
     from tablescope.operators import findings
 
-    a = findings.stats_appendix(dataset(spark, folder, name))
+    a = findings.stats_appendix(eager_dataset(spark, folder, name))
     return a.select("position", "rule", "subject", "dtype", "null_frac", "n_distinct", "n", "median", "p05", "p95",
                     "n_low", "n_high", "r")
 
@@ -246,7 +251,7 @@ def chart_manifest_all(spark: SparkSession, folder: str, names=TYPED_TABLES) ->
     from tablescope.operators import findings
 
     frames = [
-        findings.chart_manifest(dataset(spark, folder, n)).select(
+        findings.chart_manifest(eager_dataset(spark, folder, n)).select(
             F.col("dataset").alias("table_name"), "chart", "position", "kind", "feature", "title")
         for n in names
     ]
@@ -257,6 +262,6 @@ def report_of(spark: SparkSession, folder: str, name: str = WINE, as_of=None) ->
     """The whole report of one table as (line_no, line)."""
     from tablescope.operators import findings
 
-    ds = dataset(spark, folder, name)
+    ds = eager_dataset(spark, folder, name)
     ds.extras["logical_bytes"] = columns.table_overview(ds.source).select(F.lit(name).alias("dataset"), "logical_bytes")
     return findings.report(ds, _meta(ds, as_of)).select("line_no", "line")

@@ -61,7 +61,7 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         F.bool_and(F.when(present, c.rlike(V.NUMBER_PATTERN))).alias("all_num"),
         F.bool_and(F.when(present, V.is_boolean_token(c))).alias("all_bool"),
     )
-    keys = recs.select(*by, "upload_id").distinct().join(hdr, "upload_id")
+    keys = recs.select(*dict.fromkeys([*by, "upload_id"])).distinct().join(hdr, "upload_id")
     cols = keys.select(*by, F.posexplode("names").alias("ordinal", "column_name"))
     n_present = F.coalesce(F.col("n_present"), F.lit(0))
     typ = (

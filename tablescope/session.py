@@ -58,6 +58,7 @@ def local_session(app_name: str = "tablescope", cores: int | None = None) -> Spa
         builder(app_name, f"local[{cores}]")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.driver.memory", "16g")
+        .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )
     spark.sparkContext.setLogLevel("ERROR")
