@@ -62,31 +62,37 @@ def is_boolean_token(text: Column) -> Column:
 
 def _sci_to_plain(sci: Column) -> Column:
     """'-1.2345000e+07' -> '-12345000.0'; always one fractional digit or more."""
-    pat = r"^(-?)(\d)\.?(\d*)e([+-]\d+)$"
-    sign = F.regexp_extract(sci, pat, 1)
-    digits = F.regexp_replace(F.concat(F.regexp_extract(sci, pat, 2), F.regexp_extract(sci, pat, 3)), "0+$", "")
+    mant = F.substring_index(sci, "e", 1)
+    e = F.substring_index(sci, "e", -1).cast("int")
+    neg = mant.startswith("-")
+    digits = F.rtrim(F.replace(F.replace(mant, F.lit("-"), F.lit("")), F.lit("."), F.lit("")), F.lit("0"))
     digits = F.when(digits == "", F.lit("0")).otherwise(digits)
-    e = F.regexp_extract(sci, pat, 4).cast("int")
     n = F.length(digits)
     int_part = F.when(n <= e + 1, F.rpad(digits, e + 1, "0")).otherwise(F.substring(digits, 1, e + 1))
     frac = F.when(n > e + 1, digits.substr(e + 2, n)).otherwise(F.lit("0"))
-    pos = F.concat(int_part, F.lit("."), frac)
-    neg = F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
-    return F.concat(sign, F.when(e >= 0, pos).otherwise(neg))
+    body = F.when(e >= 0, F.concat(int_part, F.lit("."), frac)).otherwise(
+        F.concat(F.lit("0."), F.repeat(F.lit("0"), -e - 1), digits)
+    )
+    return F.concat(F.when(neg, F.lit("-")).otherwise(F.lit("")), body)
 
 
 def double_text(x: Column) -> Column:
     """Shortest round-trip decimal text of a double, without exponent.
 
-    -0.0 prints as 0.0; infinities as inf and -inf; NaN and NULL give NULL.
+    Tries 15, 16 and 17 significant digits and keeps the first that reads
+    back as the same double.  -0.0 prints as 0.0; infinities as inf and
+    -inf; NaN and NULL give NULL.
     """
     x = x + F.lit(0.0)
-    cands = []
-    for p in (15, 16):
-        t = _sci_to_plain(F.format_string(f"%.{p - 1}e", x))
-        cands.append(F.when(t.try_cast("double") == x, t))
-    cands.append(_sci_to_plain(F.format_string("%.16e", x)))
-    finite = F.coalesce(*cands)
+    # 15 digits always suffice to find the shortest form of a normal double
+    # whose shortest form has at most 15 digits; subnormals have fewer
+    # significant bits, so every precision is tried for them.
+    normal = F.array(*[F.lit(f"%.{p}e") for p in (14, 15, 16)])
+    subnormal = F.array(*[F.lit(f"%.{p}e") for p in range(0, 17)])
+    fmts = F.when(F.abs(x) < F.lit(2.2250738585072014e-308), subnormal).otherwise(normal)
+    cands = F.transform(fmts, lambda f: _sci_to_plain(F.call_function("format_string", f, x)))
+    ok = F.filter(cands, lambda t: t.try_cast("double") == x)
+    finite = F.coalesce(ok[0], F.element_at(cands, -1))
     return (
         F.when(x.isNull() | F.isnan(x), F.lit(None).cast("string"))
         .when(x == F.lit(float("inf")), F.lit("inf"))

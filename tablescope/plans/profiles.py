@@ -265,3 +265,161 @@ def report_of(spark: SparkSession, folder: str, name: str = WINE, as_of=None) ->
     ds = eager_dataset(spark, folder, name)
     ds.extras["logical_bytes"] = columns.table_overview(ds.source).select(F.lit(name).alias("dataset"), "logical_bytes")
     return findings.report(ds, _meta(ds, as_of)).select("line_no", "line")
+
+
+# --- reference SQL (DuckDB) over the same tables, for tests ------------------------
+# Numeric columns of the three typed tables, in table order.
+WINE_NUMERIC = (
+    "sample_id", "fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides",
+    "free_sulfur_dioxide", "total_sulfur_dioxide", "density", "ph", "sulphates", "alcohol", "quality",
+    "cellar_days", "bottle_price",
+)
+SUBSCRIBER_NUMERIC = (
+    "record_id", "account_id", "monthly_amount", "total_revenue", "age", "tenure_days", "sessions_count",
+    "avg_usage_minutes", "support_minutes", "discount_rate", "balance", "legacy_score", "nps",
+)
+CAMPAIGN_NUMERIC = ("row_id", "spend_amount", "impressions_count", "ctr", "avg_watch_minutes", "budget_days", "Conversion")
+
+
+def _x(col: str) -> str:
+    return f'CASE WHEN isnan(CAST("{col}" AS DOUBLE)) THEN NULL ELSE CAST("{col}" AS DOUBLE) END'
+
+
+def _long_sql(table: str, cols) -> str:
+    """ordinal, column_name, x over all numeric cells (NaN as NULL)."""
+    parts = [f"SELECT {i} AS ordinal, '{c}' AS column_name, {_x(c)} AS x FROM {table}" for i, c in enumerate(cols)]
+    return " UNION ALL ".join(parts)
+
+
+def _summary_sql(table: str, cols) -> str:
+    return f"""
+WITH c AS ({_long_sql(table, cols)})
+SELECT column_name, count(x) AS n, avg(x) AS mean, stddev_samp(x) AS std, min(x) AS min, max(x) AS max
+FROM c GROUP BY ordinal, column_name"""
+
+
+def _quantile_sql(table: str, cols) -> str:
+    return f"""
+WITH c AS ({_long_sql(table, cols)})
+SELECT column_name, quantile_cont(x, 0.05) AS p05, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.5) AS median,
+       quantile_cont(x, 0.75) AS q3, quantile_cont(x, 0.95) AS p95
+FROM c GROUP BY ordinal, column_name"""
+
+
+def _skew_sql(table: str, cols) -> str:
+    return f"""
+WITH c AS ({_long_sql(table, cols)})
+SELECT column_name, count(x) AS m,
+       CASE WHEN count(x) < 3 THEN NULL WHEN min(x) = max(x) THEN 0.0 ELSE skewness(x) END AS skew
+FROM c GROUP BY ordinal, column_name"""
+
+
+def _tukey_sql(table: str, cols) -> str:
+    return f"""
+WITH c AS ({_long_sql(table, cols)}),
+q AS (SELECT ordinal, column_name, quantile_cont(x, 0.25) AS q1, quantile_cont(x, 0.75) AS q3, count(x) AS m
+      FROM c GROUP BY ordinal, column_name),
+f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS low_fence, q3 + 1.5 * (q3 - q1) AS high_fence FROM q)
+SELECT f.column_name, f.low_fence, f.high_fence,
+       CAST(count(*) FILTER (WHERE c.x < f.low_fence) AS BIGINT) AS n_low,
+       CAST(count(*) FILTER (WHERE c.x > f.high_fence) AS BIGINT) AS n_high,
+       CASE WHEN f.m > 0 THEN (count(*) FILTER (WHERE c.x < f.low_fence) + count(*) FILTER (WHERE c.x > f.high_fence)) / f.m END AS rate
+FROM f JOIN c USING (ordinal) GROUP BY f.ordinal, f.column_name, f.low_fence, f.high_fence, f.m"""
+
+
+def _pairs_sql(table: str, cols) -> str:
+    """a, b, column_a, column_b, n, r for every pair a < b."""
+    parts = []
+    for i, a in enumerate(cols):
+        for j in range(i + 1, len(cols)):
+            b = cols[j]
+            parts.append(
+                f"SELECT {i} AS a, {j} AS b, '{a}' AS column_a, '{b}' AS column_b, regr_count(y, x) AS n, "
+                f"CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 "
+                f"THEN greatest(-1.0, least(1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END AS r "
+                f"FROM (SELECT {_x(a)} AS x, {_x(b)} AS y FROM {table})"
+            )
+    return " UNION ALL ".join(parts)
+
+
+NUMERIC_SUMMARY_SQL = _summary_sql(WINE, WINE_NUMERIC)
+NUMERIC_QUANTILES_SQL = _quantile_sql(WINE, WINE_NUMERIC)
+SKEWNESS_SQL = _skew_sql(SUBSCRIBERS, SUBSCRIBER_NUMERIC)
+TUKEY_OUTLIERS_SQL = _tukey_sql(SUBSCRIBERS, SUBSCRIBER_NUMERIC)
+CORRELATION_MATRIX_SQL = f"SELECT column_a, column_b, CAST(n AS BIGINT) AS n, r FROM ({_pairs_sql(WINE, WINE_NUMERIC)})"
+TOP_CORRELATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, a, b) AS INTEGER) AS rank, column_a, column_b, CAST(n AS BIGINT) AS n, r
+FROM ({_pairs_sql(WINE, WINE_NUMERIC)}) WHERE r IS NOT NULL AND abs(r) >= 0.3
+ORDER BY abs(r) DESC, a, b LIMIT 6"""
+TOP_VARIANCE_COLUMNS_SQL = f"""
+WITH c AS ({_long_sql(CAMPAIGNS, CAMPAIGN_NUMERIC)}),
+v AS (SELECT ordinal, column_name, var_samp(x) AS variance FROM c GROUP BY ordinal, column_name)
+SELECT CAST(row_number() OVER (ORDER BY variance DESC NULLS LAST, ordinal) AS INTEGER) AS rank, column_name, variance
+FROM v ORDER BY variance DESC NULLS LAST, ordinal LIMIT 12"""
+TARGET_CLASSES_SQL = """
+SELECT quality AS value, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM wine_samples WHERE quality IS NOT NULL GROUP BY quality
+HAVING (SELECT count(DISTINCT quality) FROM wine_samples) BETWEEN 1 AND 10"""
+TEXT_TARGET_CLASSES_SQL = """
+SELECT "Churn" AS value, count(*) AS n, count(*) / sum(count(*)) OVER () AS share
+FROM subscriber_extract WHERE "Churn" IS NOT NULL GROUP BY "Churn"
+HAVING (SELECT count(DISTINCT "Churn") FROM subscriber_extract) BETWEEN 1 AND 10"""
+TARGET_HISTOGRAM_SQL = f"""
+WITH v AS (SELECT {_x("Conversion")} AS x FROM campaign_results),
+r AS (SELECT CASE WHEN min(x) = max(x) THEN min(x) - 0.5 ELSE min(x) END AS a,
+             CASE WHEN min(x) = max(x) THEN max(x) + 0.5 ELSE max(x) END AS b,
+             count(DISTINCT x) AS nd FROM v WHERE x IS NOT NULL),
+e AS (SELECT i AS bin, (i - 1) * ((b - a) / 20) + a AS lo, CASE WHEN i = 20 THEN b ELSE i * ((b - a) / 20) + a END AS hi
+      FROM r, range(1, 21) t(i) WHERE nd > 10)
+SELECT CAST(e.bin AS INTEGER) AS bin, e.lo, e.hi,
+       CAST(count(v.x) FILTER (WHERE v.x >= e.lo AND (v.x < e.hi OR (e.bin = 20 AND v.x <= e.hi))) AS BIGINT) AS n
+FROM e, v GROUP BY e.bin, e.lo, e.hi"""
+EQUAL_WIDTH_BINS_SQL = f"""
+WITH v AS (SELECT {_x("support_minutes")} AS x FROM subscriber_extract),
+r AS (SELECT min(x) AS a, max(x) AS b FROM v WHERE x IS NOT NULL),
+s AS (SELECT a, b,
+             CASE WHEN a = b THEN a - (CASE WHEN a = 0 THEN 0.001 ELSE abs(a) * 0.001 END) ELSE a END AS lo0,
+             CASE WHEN a = b THEN a + (CASE WHEN a = 0 THEN 0.001 ELSE abs(a) * 0.001 END) ELSE b END AS hi0
+      FROM r WHERE a IS NOT NULL),
+e AS (SELECT i AS bin,
+             CASE WHEN i = 1 AND a <> b THEN lo0 - (b - a) * 0.001 ELSE (i - 1) * ((hi0 - lo0) / 8) + lo0 END AS lo,
+             CASE WHEN i = 8 THEN hi0 ELSE i * ((hi0 - lo0) / 8) + lo0 END AS hi
+      FROM s, range(1, 9) t(i))
+SELECT CAST(e.bin AS INTEGER) AS bin, e.lo, e.hi,
+       CAST(count(v.x) FILTER (WHERE v.x > e.lo AND v.x <= e.hi) AS BIGINT) AS n
+FROM e, v GROUP BY e.bin, e.lo, e.hi"""
+DUPLICATE_ROWS_SQL = """
+SELECT CAST(coalesce(sum(c - 1), 0) AS BIGINT) AS n_duplicates
+FROM (SELECT *, count(*) AS c FROM subscriber_extract GROUP BY ALL)"""
+NEGATIVE_VALUES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE {_x(c)} < 0) AS BIGINT) AS n_negative FROM subscriber_extract "
+    f"HAVING count(*) FILTER (WHERE {_x(c)} < 0) > 0"
+    for c in SUBSCRIBER_NUMERIC
+    if any(h in c.lower() for h in DEFAULT.non_negative_hints)
+)
+DROP_MISSING_SQL = "SELECT * FROM wine_samples WHERE quality IS NOT NULL"
+NUMERIC_CELLS_SQL = f"SELECT column_name, x AS value FROM ({_long_sql(WINE, WINE_NUMERIC)})"
+STRONGEST_DRIVER_SQL = f"""
+WITH p AS (
+  {" UNION ALL ".join(
+      f"SELECT {i} AS f, '{c}' AS feature, regr_count(y, x) AS n, "
+      f"CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 "
+      f"THEN greatest(-1.0, least(1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END AS r "
+      f"FROM (SELECT {_x(c)} AS x, {_x('Conversion')} AS y FROM campaign_results WHERE {_x('Conversion')} IS NOT NULL)"
+      for i, c in enumerate(CAMPAIGN_NUMERIC) if c != "Conversion")})
+SELECT feature, CAST(n AS BIGINT) AS n, r FROM p
+WHERE r IS NOT NULL AND (SELECT count(DISTINCT {_x('Conversion')}) FROM campaign_results) >= 2
+ORDER BY abs(r) DESC, f LIMIT 1"""
+TARGET_CORRELATIONS_SQL = f"""
+WITH p AS (
+  {" UNION ALL ".join(
+      f"SELECT {i} AS f, '{c}' AS feature, regr_count(y, x) AS n, "
+      f"CASE WHEN regr_count(y, x) >= 2 AND regr_sxx(y, x) > 0 AND regr_syy(y, x) > 0 "
+      f"THEN greatest(-1.0, least(1.0, regr_sxy(y, x) / sqrt(regr_sxx(y, x) * regr_syy(y, x)))) END AS r "
+      f"FROM (SELECT {_x(c)} AS x, {_x('quality')} AS y FROM wine_samples WHERE quality IS NOT NULL)"
+      for i, c in enumerate(WINE_NUMERIC) if c != "quality")})
+SELECT CAST(row_number() OVER (ORDER BY abs(r) DESC, f) AS INTEGER) AS rank, feature, CAST(n AS BIGINT) AS n, r FROM p
+WHERE r IS NOT NULL AND abs(r) >= 0.15
+  AND (SELECT count(DISTINCT quality) FROM wine_samples) >= 2
+  AND (SELECT count(*) FROM wine_samples WHERE quality IS NOT NULL) >= 10
+ORDER BY abs(r) DESC, f LIMIT 6"""

@@ -55,3 +55,24 @@ def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str) -
 def read_report_text(spark, out_dir: str) -> DataFrame:
     """The written report lines as text rows, with the key folder as a column."""
     return spark.read.text(os.path.join(out_dir, "text"))
+
+
+def report_sink(spark, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the report of the wine samples table and read the written text back
+    (value per line, in file order within the report's folder)."""
+    from tablescope.operators import findings
+    from tablescope.operators.columns import table_overview
+    from tablescope.operators.stage import scratch_path
+    from tablescope.plans.profiles import WINE, _meta, eager_dataset
+
+    ds = eager_dataset(spark, folder, WINE)
+    ds.extras["logical_bytes"] = table_overview(ds.source).select(F.lit(WINE).alias("dataset"), "logical_bytes")
+    lines = findings.report(ds, _meta(ds))
+    charts = findings.chart_manifest(ds)
+    out = out_dir or scratch_path(spark, "report_sink")
+    write_reports(lines, charts, "dataset", out)
+    text = spark.read.text(os.path.join(out, "text")).select(F.col("dataset"), F.col("value").alias("line"))
+    chart_json = spark.read.text(os.path.join(out, "charts")).select(F.col("dataset"), F.col("value").alias("line"))
+    return text.withColumn("file", F.lit("report.txt")).unionByName(chart_json.withColumn("file", F.lit("charts.json"))).select(
+        "dataset", "file", "line"
+    )
