@@ -87,14 +87,29 @@ class Dataset:
         for k, v in self.extras.items():
             if k in ("targets",):
                 out.extras[k] = materialize(v, k)
+            elif k in ("numeric_long", "column_long"):
+                continue
             elif not hasattr(v, "sparkSession") or k in ("logical_bytes",):
                 out.extras[k] = v
         return out
 
     def numeric_cells(self) -> DataFrame:
-        """by, ordinal, x for every non-missing numeric cell."""
+        """by, ordinal, x for every non-missing numeric cell.
+
+        For a single DataFrame only its numeric columns are expanded, so the
+        scan reads just those columns."""
+        build = self.extras.get("numeric_long")
+        if build is not None:
+            return build()
         return self.cells.filter(F.col("x").isNotNull()).select(*self.by, "ordinal", "x")
 
+    def column_values(self, ordinal: int) -> DataFrame:
+        """by, x: the non-missing values of one numeric column (reads only it)."""
+        build = self.extras.get("column_long")
+        if build is not None:
+            return build(ordinal)
+        return self.numeric_cells().filter(F.col("ordinal") == ordinal).select(*self.by, "x")
+
 
 def _col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
@@ -170,6 +185,20 @@ def from_table(df: DataFrame, name: str = "dataset", target: str | None = None,
         cells = spark.createDataFrame([], "dataset string, ordinal int, x double, key string")
         vectors = spark.createDataFrame([], "dataset string, v array<double>, t double")
     ds = Dataset(spark, by, columns, rows, cells, vectors, static=meta, source=df)
+    numeric = [(i, f) for i, f in enumerate(fields) if V.is_numeric_type(f.dataType)]
+
+    def numeric_long():
+        if not numeric:
+            return spark.createDataFrame([], "dataset string, ordinal int, x double")
+        st = [F.struct(F.lit(i).alias("ordinal"), x_of(i, f).alias("x")) for i, f in numeric]
+        return pos.select(key, F.inline(F.array(*st))).filter(F.col("x").isNotNull())
+
+    def column_long(ordinal: int):
+        f = fields[ordinal]
+        return pos.select(key, x_of(ordinal, f).alias("x")).filter(F.col("x").isNotNull())
+
+    ds.extras["numeric_long"] = numeric_long
+    ds.extras["column_long"] = column_long
     ds.extras["static_target_ordinal"] = t_ord
     ds.extras["name"] = name
     t_rows = [] if t_ord is None else [(name, names[t_ord], t_ord, meta[t_ord][2])]

@@ -189,8 +189,8 @@ def heatmap_matrix_of(spark: SparkSession, folder: str, name: str = WINE) -> Dat
 def _column_values(ds: Dataset, column: str) -> DataFrame:
     ords = [i for i, n, _, num in ds.static if n == column and num]
     if not ords:
-        return ds.numeric_cells().limit(0).select(*ds.by, "x")
-    return ds.numeric_cells().filter(F.col("ordinal") == ords[0]).select(*ds.by, "x")
+        raise ValueError(f"no numeric column named {column!r}")
+    return ds.column_values(ords[0])
 
 
 def quantile_bins_of(spark: SparkSession, folder: str, name: str = WINE, column: str = "alcohol") -> DataFrame:
