@@ -115,6 +115,17 @@ def _col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread an input read as fewer splits than the cluster has task slots
+    (e.g. one large Parquet row group), so the per-cell expansion and partial
+    aggregation run in parallel.  Inputs with enough splits -- any large
+    table -- are left untouched, so this never adds a shuffle at scale."""
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def detect_target_name(names: list[str], target_names) -> int | None:
     """Ordinal of the outcome column: earliest entry of ``target_names`` that
     equals a lower-cased column name; the last such column wins."""
@@ -149,7 +160,7 @@ def from_table(df: DataFrame, name: str = "dataset", target: str | None = None,
     spark = df.sparkSession
     fields = df.schema.fields
     by = ["dataset"]
-    pos = df.select(*[_col(f.name).alias(f"c{i}") for i, f in enumerate(fields)])
+    pos = spread(df.select(*[_col(f.name).alias(f"c{i}") for i, f in enumerate(fields)]))
     key = F.lit(name).alias("dataset")
 
     meta = [

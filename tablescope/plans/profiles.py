@@ -22,7 +22,8 @@ TYPED_TABLES = (WINE, SUBSCRIBERS, CAMPAIGNS)
 
 
 def dataset(spark: SparkSession, folder: str, name: str, options: ProfileOptions = DEFAULT) -> Dataset:
-    return from_table(read_table(spark, folder, name), name, options=options)
+    """The table as a Dataset whose shared intermediates are written once."""
+    return from_table(read_table(spark, folder, name), name, options=options).eager()
 
 
 def eager_dataset(spark: SparkSession, folder: str, name: str, options: ProfileOptions = DEFAULT) -> Dataset:

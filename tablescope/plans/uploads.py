@@ -30,7 +30,15 @@ class Uploads:
     parsed: U.ParsedUploads
     cells: DataFrame  # upload_id, record_no, ordinal, column_name, cell
     types: DataFrame  # upload_id, ordinal, column_name, inferred_type, n_missing
-    dataset: Dataset
+    typed: Dataset
+    _written: Dataset | None = None
+
+    @property
+    def dataset(self) -> Dataset:
+        """The typed Dataset, written once on first use (profiles run many operators on it)."""
+        if self._written is None:
+            self._written = self.typed.materialized().eager()
+        return self._written
 
 
 def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFrame | None = None,
@@ -218,7 +226,7 @@ def upload_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def upload_target_detection(spark: SparkSession, folder: str) -> DataFrame:
     u = load(spark, folder)
-    t = u.dataset.extras["targets"]
+    t = u.typed.extras["targets"]
     return u.parsed.headers.select("upload_id").join(t, "upload_id", "left").select(
         "upload_id", "target", F.col("target_ordinal").cast("int").alias("ordinal")
     )
