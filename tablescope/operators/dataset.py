@@ -101,7 +101,8 @@ class Dataset:
         build = self.extras.get("numeric_long")
         if build is not None:
             return build()
-        return self.cells.filter(F.col("x").isNotNull()).select(*self.by, "ordinal", "x")
+        xl = F.col("xl") if "xl" in self.cells.columns else F.lit(None).cast("bigint")
+        return self.cells.filter(F.col("x").isNotNull()).select(*self.by, "ordinal", "x", xl.alias("xl"))
 
     def column_values(self, ordinal: int) -> DataFrame:
         """by, x: the non-missing values of one numeric column (reads only it)."""
@@ -175,6 +176,11 @@ def from_table(df: DataFrame, name: str = "dataset", target: str | None = None,
             return V.as_double(F.col(f"c{i}"), f.dataType)
         return F.lit(None).cast("double")
 
+    def xl_of(i, f):
+        if isinstance(f.dataType, V.INTEGRAL_TYPES):
+            return F.col(f"c{i}").cast("bigint")
+        return F.lit(None).cast("bigint")
+
     def key_of(i, f):
         c = F.col(f"c{i}")
         return F.when(~V.is_missing(c, f.dataType), V.distinct_key(c, f.dataType))
@@ -201,7 +207,7 @@ def from_table(df: DataFrame, name: str = "dataset", target: str | None = None,
     def numeric_long():
         if not numeric:
             return spark.createDataFrame([], "dataset string, ordinal int, x double")
-        st = [F.struct(F.lit(i).alias("ordinal"), x_of(i, f).alias("x")) for i, f in numeric]
+        st = [F.struct(F.lit(i).alias("ordinal"), x_of(i, f).alias("x"), xl_of(i, f).alias("xl")) for i, f in numeric]
         return pos.select(key, F.inline(F.array(*st))).filter(F.col("x").isNotNull())
 
     def column_long(ordinal: int):

@@ -18,15 +18,24 @@ def moments(ds: Dataset) -> DataFrame:
     numeric column (n = 0 and NULL statistics when it has no values)."""
 
     def build():
+        # Moments are taken over value - shift, the shift being each column's
+        # minimum, subtracted in exact 64-bit arithmetic for integer columns.
+        # Large ids (19 digits) are not exactly representable as doubles, and
+        # one-pass moments of large numbers with a small spread lose all
+        # precision; shifted values are small and exact.
+        cells = ds.numeric_cells()
+        shift = cells.groupBy(*ds.keys).agg(F.min("xl").alias("sl"), F.min("x").alias("sd"))
+        xs = F.coalesce(F.try_subtract(F.col("xl"), F.col("sl")).cast("double"), F.col("x") - F.col("sd"))
+        base = F.coalesce(F.col("sl").cast("double"), F.col("sd"))
         x = F.col("x")
-        agg = ds.numeric_cells().groupBy(*ds.keys).agg(
+        agg = cells.join(shift, ds.keys).select(*ds.keys, x, xs.alias("xs"), base.alias("base")).groupBy(*ds.keys).agg(
             F.count(x).alias("n"),
-            F.avg(x).alias("mean"),
-            F.stddev_samp(x).alias("std"),
-            F.var_samp(x).alias("variance"),
+            (F.avg("xs") + F.first("base")).alias("mean"),
+            F.stddev_samp("xs").alias("std"),
+            F.var_samp("xs").alias("variance"),
             F.min(x).alias("min"),
             F.max(x).alias("max"),
-            F.skewness(x).alias("g1"),
+            F.skewness("xs").alias("g1"),
         )
         m = F.col("n").cast("double")
         skew = (

@@ -424,3 +424,19 @@ WHERE r IS NOT NULL AND abs(r) >= 0.15
   AND (SELECT count(DISTINCT quality) FROM wine_samples) >= 2
   AND (SELECT count(*) FROM wine_samples WHERE quality IS NOT NULL) >= 10
 ORDER BY abs(r) DESC, f LIMIT 6"""
+
+
+def table_profile_of(spark: SparkSession, folder: str, name: str = "lineitem") -> DataFrame:
+    """One row per column of a whole table (no row cap): type, null counts,
+    distinct count, and for numeric columns moments, exact quantiles and
+    Tukey outlier counts."""
+    ds = dataset(spark, folder, name)
+    prof = columns.column_profile(ds).select(*ds.keys, "column_name", "dtype", "non_null", "nulls", "null_frac", "n_distinct")
+    mom = stats.moments(ds).select(*ds.keys, "mean", "std", "min", "max", "skew")
+    q = stats.quantiles(ds).select(*ds.keys, *stats.SUMMARY_NAMES)
+    t = stats.tukey(ds).select(*ds.keys, "n_low", "n_high")
+    out = prof.join(mom, ds.keys, "left").join(q, ds.keys, "left").join(t, ds.keys, "left")
+    return out.select(
+        F.col("ordinal").cast("int").alias("ordinal"), "column_name", "dtype", "non_null", "nulls", "null_frac",
+        "n_distinct", "mean", "std", "min", "p05", "q1", "median", "q3", "p95", "max", "skew", "n_low", "n_high",
+    )

@@ -119,9 +119,11 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         F.try_element_at(F.col("fields"), F.col("ordinal") + 1).alias("cell"),
         F.col("types")[F.col("ordinal")].alias("dtype"),
     )
+    xl = F.when((F.col("dtype") == "bigint") & ~U.is_missing_cell(F.col("cell")), F.col("cell").try_cast("bigint"))
     cells = cells.select(
         *by, "record_no", "ordinal", "column_name", "cell",
         x_of(F.col("cell"), F.col("dtype")).alias("x"), key_of(F.col("cell"), F.col("dtype")).alias("key"),
+        xl.alias("xl"),
     )
     fields = F.col("fields")
     vec = F.transform(
@@ -182,9 +184,9 @@ def row_cap(spark: SparkSession, folder: str, cap: int = DEFAULT.row_cap) -> Dat
     out = u.parsed.headers.select("upload_id").join(n, "upload_id", "left").select(
         "upload_id", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")
     ).withColumn("n_kept", F.least(F.col("n_records"), F.lit(cap)).cast("bigint"))
-    last = data.select("upload_id", "record_no", F.col("first_line_no").alias("last_kept_line"))
-    return out.join(last, (out.upload_id == last.upload_id) & (out.n_kept == last.record_no), "left").select(
-        out.upload_id, "n_records", "n_kept", F.col("last_kept_line").cast("bigint").alias("last_kept_line")
+    last = data.select("upload_id", F.col("record_no").alias("n_kept"), F.col("first_line_no").alias("last_kept_line"))
+    return out.join(last, ["upload_id", "n_kept"], "left").select(
+        "upload_id", "n_records", "n_kept", F.col("last_kept_line").cast("bigint").alias("last_kept_line")
     )
 
 
@@ -365,3 +367,11 @@ def quality_scan(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
 
 def upload_quality_scan(spark: SparkSession, folder: str) -> DataFrame:
     return quality_scan(load(spark, folder).dataset).select("upload_id", "rule", "column_name", "value")
+
+
+def upload_chart_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """The charts a report would carry for every uploaded file."""
+    from tablescope.operators import findings
+
+    ds = load(spark, folder).dataset
+    return findings.chart_manifest(ds).select("upload_id", "chart", "position", "kind", "feature", "title")

@@ -31,11 +31,19 @@ def builder(app_name: str = "tablescope", master: str | None = None) -> SparkSes
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder named by ``spark.checkpoint.dir``."""
+    """The shared checkpoint folder: ``spark.checkpoint.dir``, else the
+    SparkContext's checkpoint folder.  Only a local-mode session with neither
+    gets a folder of its own; a cluster session must name a shared one."""
     d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    return d
+    if d:
+        return d
+    sc = spark.sparkContext
+    d = sc.getCheckpointDir() if hasattr(sc, "getCheckpointDir") else None
+    if d:
+        return d
+    if sc.master.startswith("local"):
+        return ensure_checkpoint_dir(spark)
+    raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> str:
