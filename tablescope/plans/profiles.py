@@ -440,3 +440,59 @@ def table_profile_of(spark: SparkSession, folder: str, name: str = "lineitem") -
         F.col("ordinal").cast("int").alias("ordinal"), "column_name", "dtype", "non_null", "nulls", "null_frac",
         "n_distinct", "mean", "std", "min", "p05", "q1", "median", "q3", "p95", "max", "skew", "n_low", "n_high",
     )
+
+# Columns of the subscriber extract with their type names, in table order.
+SUBSCRIBER_COLUMNS = (
+    ("record_id", "bigint"), ("account_id", "bigint"), ("signup_date", "string"), ("last_login", "string"),
+    ("plan", "string"), ("monthly_amount", "double"), ("total_revenue", "double"), ("age", "int"),
+    ("tenure_days", "int"), ("sessions_count", "bigint"), ("avg_usage_minutes", "double"),
+    ("support_minutes", "double"), ("discount_rate", "double"), ("balance", "double"), ("source_system", "string"),
+    ("legacy_score", "double"), ("nps", "int"), ("Churn", "string"), ("notes", "string"), ("exported_at", "timestamp"),
+)
+
+
+def _profile_sql(table: str, cols) -> str:
+    parts = []
+    for i, (c, t) in enumerate(cols):
+        v = f'CASE WHEN isnan("{c}") THEN NULL ELSE "{c}" + 0.0 END' if t == "double" else f'"{c}"'
+        parts.append(
+            f"SELECT {i} AS ordinal, '{c}' AS column_name, '{t}' AS dtype, count(v) AS non_null, count(*) - count(v) AS nulls, "
+            f"CASE WHEN count(*) > 0 THEN (count(*) - count(v)) / count(*) ELSE 0.0 END AS null_frac, "
+            f"count(DISTINCT v) AS n_distinct, count(*) AS n_rows FROM (SELECT {v} AS v FROM {table})"
+        )
+    return " UNION ALL ".join(parts)
+
+
+_SUB_PROFILE = _profile_sql(SUBSCRIBERS, SUBSCRIBER_COLUMNS)
+COLUMN_PROFILE_SQL = f"""
+SELECT CAST(ordinal AS INTEGER) AS ordinal, column_name, dtype, CAST(non_null AS BIGINT) AS non_null,
+       CAST(nulls AS BIGINT) AS nulls, null_frac, CAST(n_distinct AS BIGINT) AS n_distinct
+FROM ({_SUB_PROFILE})"""
+CONSTANT_COLUMNS_SQL = f"""
+SELECT CAST(ordinal AS INTEGER) AS ordinal, column_name, CAST(n_distinct AS BIGINT) AS n_distinct
+FROM ({_SUB_PROFILE}) WHERE n_distinct <= 1"""
+HIGH_MISSING_COLUMNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY null_frac DESC, ordinal) AS INTEGER) AS rank, CAST(ordinal AS INTEGER) AS ordinal,
+       column_name, null_frac
+FROM ({_SUB_PROFILE}) WHERE n_rows > 0 AND null_frac >= 0.3"""
+ID_COLUMNS_SQL = f"""
+SELECT CAST(ordinal AS INTEGER) AS ordinal, column_name, n_distinct / n_rows AS unique_ratio
+FROM ({_SUB_PROFILE}) WHERE n_rows > 0 AND null_frac <= 0.2 AND n_distinct / n_rows >= 0.98"""
+TABLE_OVERVIEW_SQL = "SELECT CAST(count(*) AS BIGINT) AS n_rows, CAST(20 AS INTEGER) AS n_cols, CAST(" + " + ".join(
+    (f'coalesce(strlen("{c}"), 0)' if t == "string" else f'CASE WHEN "{c}" IS NULL THEN 0 ELSE {4 if t == "int" else 8} END')
+    for c, t in SUBSCRIBER_COLUMNS
+).join(["sum(", ")"]) + f" AS BIGINT) AS logical_bytes FROM {SUBSCRIBERS}"
+VALUE_FREQUENCIES_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, \"{c}\" AS value, CAST(count(*) AS BIGINT) AS n FROM {SUBSCRIBERS} "
+    f"WHERE \"{c}\" IS NOT NULL GROUP BY \"{c}\""
+    for c, t in SUBSCRIBER_COLUMNS if t == "string"
+)
+QUANTILE_BINS_SQL = f"""
+WITH v AS (SELECT x FROM (SELECT {_x("alcohol")} AS x FROM {WINE}) WHERE x IS NOT NULL),
+e AS (SELECT list_sort(list_distinct(quantile_cont(x, [0, 0.125, 0.25, 0.375, 0.5, 0.625, 0.75, 0.875, 1]))) AS edges
+      FROM v HAVING count(x) > 0),
+b AS (SELECT i AS bin, edges[i] AS lo, edges[i + 1] AS hi FROM e, range(1, len(e.edges)) t(i)
+      UNION ALL SELECT 1 AS bin, edges[1] AS lo, edges[1] AS hi FROM e WHERE len(edges) = 1)
+SELECT CAST(b.bin AS INTEGER) AS bin, b.lo, b.hi,
+       CAST(count(v.x) FILTER (WHERE (b.bin = 1 AND v.x >= b.lo AND v.x <= b.hi) OR (b.bin > 1 AND v.x > b.lo AND v.x <= b.hi)) AS BIGINT) AS n
+FROM b, v GROUP BY b.bin, b.lo, b.hi"""

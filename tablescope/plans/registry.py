@@ -76,3 +76,12 @@ def upload_registry_merge(spark: SparkSession, folder: str, registry_path: str |
     merge_registry(feed, path)
     merge_registry(feed, path)
     return spark.read.parquet(path).select(*REGISTRY_COLUMNS)
+
+
+UPLOAD_VALIDATION_SQL = """
+SELECT upload_id, file_name, reason IS NULL AS accepted, reason FROM (
+  SELECT upload_id, file_name,
+         CASE WHEN byte_size > 52428800 THEN 'too_large'
+              WHEN file_name = '' THEN 'no_file'
+              WHEN NOT lower(file_name) LIKE '%.csv' THEN 'not_csv' END AS reason
+  FROM (SELECT upload_id, min(file_name) AS file_name, min(byte_size) AS byte_size FROM uploads GROUP BY upload_id))"""

@@ -7,8 +7,9 @@ import duckdb
 import pytest
 
 from tablescope.plans import profiles as P
+from tablescope.plans import registry as G
 
-TABLES = ("wine_samples", "subscriber_extract", "campaign_results")
+TABLES = ("wine_samples", "subscriber_extract", "campaign_results", "uploads")
 
 CASES = [
     ("numeric_summary", P.numeric_summary_of, P.NUMERIC_SUMMARY_SQL, ["column_name"]),
@@ -26,6 +27,14 @@ CASES = [
     ("negative_values", P.negative_values_of, P.NEGATIVE_VALUES_SQL, ["column_name"]),
     ("strongest_driver", P.strongest_driver_of, P.STRONGEST_DRIVER_SQL, []),
     ("target_correlations", P.target_correlations_of, P.TARGET_CORRELATIONS_SQL, ["rank"]),
+    ("column_profile", P.column_profile_of, P.COLUMN_PROFILE_SQL, ["column_name"]),
+    ("constant_columns", P.constant_columns_of, P.CONSTANT_COLUMNS_SQL, ["column_name"]),
+    ("high_missing_columns", P.high_missing_columns_of, P.HIGH_MISSING_COLUMNS_SQL, ["column_name"]),
+    ("id_columns", P.id_columns_of, P.ID_COLUMNS_SQL, ["column_name"]),
+    ("table_overview", P.table_overview_of, P.TABLE_OVERVIEW_SQL, []),
+    ("value_frequencies", P.value_frequencies_of, P.VALUE_FREQUENCIES_SQL, ["column_name", "value"]),
+    ("quantile_bins", P.quantile_bins_of, P.QUANTILE_BINS_SQL, ["bin"]),
+    ("upload_validation", G.upload_validation, G.UPLOAD_VALIDATION_SQL, ["upload_id"]),
 ]
 
 # Columns whose values are 19-digit ids: their moments depend on summation
