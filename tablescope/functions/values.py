@@ -49,7 +49,7 @@ def is_missing(c: Column, dt: T.DataType) -> Column:
 def coerce_number(text: Column) -> Column:
     """Text to double where, trimmed of spaces, it is a plain decimal number."""
     t = F.trim(text)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double") + F.lit(0.0))
 
 
 def is_missing_token(text: Column) -> Column:

@@ -198,8 +198,21 @@ def malformed_records(parsed: U.ParsedUploads) -> DataFrame:
     )
 
 
-def malformed_record_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    return malformed_records(load(spark, folder).parsed)
+def quarantine(parsed: U.ParsedUploads, out_path: str) -> DataFrame:
+    """Write records whose field count differs from their header to
+    ``out_path`` (with their fields, for review) and return the list.  The
+    records stay in the profile: short ones with missing trailing cells, long
+    ones cut to the header width."""
+    bad = malformed_records(parsed)
+    side = bad.join(parsed.records.select("upload_id", "record_no", "fields"), ["upload_id", "record_no"])
+    side.write.mode("overwrite").parquet(out_path)
+    return parsed.records.sparkSession.read.parquet(out_path).select(*bad.columns)
+
+
+def malformed_record_quarantine(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
+    from tablescope.operators.stage import scratch_path
+
+    return quarantine(load(spark, folder).parsed, out_path or scratch_path(spark, "quarantine"))
 
 
 def missing_token_census(spark: SparkSession, folder: str) -> DataFrame:
