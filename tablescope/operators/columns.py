@@ -78,7 +78,7 @@ def top_values(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     ``row_number() <= k`` over the frequency table plans a per-partition group
     limit before the shuffle, so only k candidates per column and partition move.
     """
-    f = frequencies(ds).join(ds.columns.select(*ds.keys, "column_name", "dtype"), ds.keys)
+    f = frequencies(ds).join(ds.small(ds.columns.select(*ds.keys, "column_name", "dtype")), ds.keys)
     f = f.withColumn("value", V.key_text(F.col("key"), F.col("dtype")))
     w = Window.partitionBy(*ds.keys).orderBy(F.col("n").desc(), F.col("value"))
     r = f.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= options.top_values)
@@ -88,7 +88,7 @@ def top_values(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
 def value_frequencies(ds: Dataset) -> DataFrame:
     """by, ordinal, column_name, value, n for every distinct value of every text column."""
     text_cols = ds.columns.filter(F.col("dtype") == "string").select(*ds.keys, "column_name")
-    return frequencies(ds).join(text_cols, ds.keys).select(
+    return frequencies(ds).join(ds.small(text_cols), ds.keys).select(
         *ds.keys, "column_name", F.col("key").alias("value"), F.col("n").cast("bigint").alias("n")
     )
 

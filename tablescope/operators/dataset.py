@@ -49,6 +49,13 @@ class Dataset:
     def numeric_columns(self) -> DataFrame:
         return self.columns.filter("is_numeric").select(*self.by, "ordinal", "column_name")
 
+    def small(self, df: DataFrame) -> DataFrame:
+        """Mark a per-column table for broadcast when its size is bounded by the
+        schema width (a single DataFrame).  For uploads such tables grow with
+        the number of files, and adaptive execution picks the join by the
+        measured size instead."""
+        return F.broadcast(df) if self.static is not None else df
+
     @property
     def keys(self) -> list[str]:
         return [*self.by, "ordinal"]

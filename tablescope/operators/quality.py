@@ -56,7 +56,7 @@ def _negative_values(ds: Dataset, options: ProfileOptions) -> DataFrame:
     checked = ds.numeric_columns.filter(hint)
     counts = (
         ds.numeric_cells()
-        .join(checked.select(*ds.keys), ds.keys, "left_semi")
+        .join(ds.small(checked.select(*ds.keys)), ds.keys, "left_semi")
         .groupBy(*ds.keys)
         .agg(F.sum(F.when(F.col("x") < 0, 1).otherwise(0)).cast("bigint").alias("n_negative"))
     )
@@ -78,7 +78,7 @@ def _datetime_columns(ds: Dataset, options: ProfileOptions, typed_dates: bool) -
     w = Window.partitionBy(*ds.by).orderBy("ordinal")
     text = prof.filter((F.col("dtype") == "string") & (F.col("non_null") > 0))
     text = text.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= options.date_candidates)
-    freq = frequencies(ds).join(text.select(*ds.keys), ds.keys, "left_semi")
+    freq = frequencies(ds).join(ds.small(text.select(*ds.keys)), ds.keys, "left_semi")
     ok = [D.parses(F.col("key"), i) for i in range(len(D.DATE_FORMATS))]
     any_ok = ok[0]
     for o in ok[1:]:

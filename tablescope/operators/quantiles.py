@@ -33,10 +33,13 @@ def exact_quantiles(
     names: list[str],
     value: str = "x",
     options: ProfileOptions = DEFAULT,
+    few_groups: bool = False,
 ) -> DataFrame:
     """keys..., m, <names...>: one row per group that has at least one value.
 
-    ``long`` holds keys and a non-null double ``value`` column.
+    ``long`` holds keys and a non-null double ``value`` column.  ``few_groups``
+    says the number of groups is bounded (e.g. by a schema's width), so the
+    per-group bracket table is broadcast.
     """
     acc = options.quantile_accuracy
     margin = 3.0 / acc
@@ -69,7 +72,8 @@ def exact_quantiles(
         F.array(*r0).alias("r0"), F.array(*r1).alias("r1"), F.array(*frac).alias("frac"),
     )
 
-    j = long.select(*keys, value).join(brackets.select(*keys, "L", "U"), keys)
+    small = brackets.select(*keys, "L", "U")
+    j = long.select(*keys, value).join(F.broadcast(small) if few_groups else small, keys)
     below = j.groupBy(*keys).agg(
         *[F.sum(F.when(x < F.col("L")[i], 1).otherwise(0)).alias(f"b{i}") for i in range(k)]
     )

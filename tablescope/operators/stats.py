@@ -57,7 +57,8 @@ def quantiles(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     """by, ordinal, column_name, p05, q1, median, q3, p95 (exact)."""
 
     def build():
-        q = exact_quantiles(ds.numeric_cells(), ds.keys, SUMMARY_PROBS, SUMMARY_NAMES, options=options)
+        q = exact_quantiles(ds.numeric_cells(), ds.keys, SUMMARY_PROBS, SUMMARY_NAMES, options=options,
+                            few_groups=ds.static is not None)
         return ds.numeric_columns.join(q.drop("m"), ds.keys, "left")
 
     return ds.memo("quantiles", build)
@@ -82,7 +83,7 @@ def tukey(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
         x = F.col("x")
         counts = (
             ds.numeric_cells()
-            .join(fences.select(*ds.keys, "low_fence", "high_fence"), ds.keys)
+            .join(ds.small(fences.select(*ds.keys, "low_fence", "high_fence")), ds.keys)
             .groupBy(*ds.keys)
             .agg(
                 F.count(x).alias("m"),

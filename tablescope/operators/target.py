@@ -54,7 +54,7 @@ def target_summary(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     def build():
         t = targets(ds, options)
         f = frequencies(ds).join(
-            t.select(*ds.by, F.col("target_ordinal").alias("ordinal"), "target_dtype"), ds.keys
+            ds.small(t.select(*ds.by, F.col("target_ordinal").alias("ordinal"), "target_dtype")), ds.keys
         )
         num = number_from_key(F.col("key"), F.col("target_dtype"))
         counts = f.groupBy(*ds.by).agg(
