@@ -39,11 +39,14 @@ def exact_quantiles(
 
     ``long`` holds keys and a non-null double ``value`` column.  ``few_groups``
     says the number of groups is bounded (e.g. by a schema's width), so the
-    per-group bracket table is broadcast.
+    per-group bracket table is broadcast.  A bracket that misses its ranks
+    (possible only if the sketch exceeds its error bound) is redone over the
+    group's full range, so results are always exact.
     """
+    from tablescope.operators.stage import materialize
+
     acc = options.quantile_accuracy
     margin = 3.0 / acc
-    k = len(probs)
     sketch_p = []
     for p in probs:
         sketch_p += [max(p - margin, 0.0), min(p + margin, 1.0)]
@@ -55,30 +58,42 @@ def exact_quantiles(
         F.percentile_approx(x, sketch_p, acc).alias("sk"),
     )
     full = F.col("m") <= F.lit(options.quantile_full_rank_max)
+    picked = _pick(long, stats, keys, probs, value, full, few_groups)
+    picked = materialize(picked, "quantile_picks")
+    missed = picked.filter(F.col("q").isNull()).select(*keys).distinct()
+    redo = _pick(long.join(missed, keys, "left_semi"), stats.join(missed, keys, "left_semi"), keys, probs, value,
+                 F.lit(True), few_groups)
+    picked = picked.filter(F.col("q").isNotNull()).unionByName(redo)
+    wide = picked.groupBy(*keys).agg(
+        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(n) for i, n in enumerate(names)]
+    )
+    return stats.select(*keys, "m").join(wide, keys, "left")
+
+
+def _pick(long: DataFrame, stats: DataFrame, keys, probs, value, full, few_groups) -> DataFrame:
+    """keys, qi, q: the interpolated quantiles from values inside each bracket."""
+    k = len(probs)
+    x = F.col(value)
     lower, upper, r0, r1, frac = [], [], [], [], []
     for i, p in enumerate(probs):
-        lo_i = F.col("lo") if p <= 0 else F.when(full, F.col("lo")).otherwise(F.col("sk")[2 * i])
-        hi_i = F.col("hi") if p >= 1 else F.when(full, F.col("hi")).otherwise(F.col("sk")[2 * i + 1])
-        lower.append(lo_i)
-        upper.append(hi_i)
+        lower.append(F.col("lo") if p <= 0 else F.when(full, F.col("lo")).otherwise(F.col("sk")[2 * i]))
+        upper.append(F.col("hi") if p >= 1 else F.when(full, F.col("hi")).otherwise(F.col("sk")[2 * i + 1]))
         h = (F.col("m") - 1).cast("double") * F.lit(float(p))
         r = F.floor(h)
         r0.append(r)
         r1.append(F.least(r + 1, F.col("m") - 1))
         frac.append(h - r)
     brackets = stats.select(
-        *keys, "m",
+        *keys,
         F.array(*lower).alias("L"), F.array(*upper).alias("U"),
         F.array(*r0).alias("r0"), F.array(*r1).alias("r1"), F.array(*frac).alias("frac"),
     )
-
     small = brackets.select(*keys, "L", "U")
     j = long.select(*keys, value).join(F.broadcast(small) if few_groups else small, keys)
     below = j.groupBy(*keys).agg(
         *[F.sum(F.when(x < F.col("L")[i], 1).otherwise(0)).alias(f"b{i}") for i in range(k)]
     )
     below = below.select(*keys, F.array(*[F.col(f"b{i}") for i in range(k)]).alias("below"))
-
     idx = F.array(*[F.lit(i) for i in range(k)])
     inside = j.select(
         *keys,
@@ -98,14 +113,10 @@ def exact_quantiles(
         F.max(F.when((start <= t1) & (t1 <= end), x)).alias("v1"),
         F.first(F.col("frac")[F.col("qi")]).alias("f"),
     )
-    q = F.when(F.col("f") == 0, F.col("v0")).otherwise(
-        F.col("v0") + F.col("f") * (F.col("v1") - F.col("v0"))
-    )
-    picked = picked.select(*keys, "qi", q.alias("q"))
-    wide = picked.groupBy(*keys).agg(
-        *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(n) for i, n in enumerate(names)]
-    )
-    return stats.select(*keys, "m").join(wide, keys, "left")
+    q = F.when(F.col("f") == 0, F.col("v0")).otherwise(F.col("v0") + F.col("f") * (F.col("v1") - F.col("v0")))
+    # a bracket that missed a rank has no row for that quantile or a NULL pick
+    all_q = brackets.select(*keys, F.explode(idx).alias("qi"))
+    return all_q.join(picked.select(*keys, "qi", q.alias("q")), [*keys, "qi"], "left")
 
 
 def approx_quantiles(

@@ -54,6 +54,8 @@ class ProfileOptions:
     quantile_accuracy: int = 10_000
     # Columns with at most this many values skip the sketch and rank all values.
     quantile_full_rank_max: int = 50_000
+    # Line numbers per block in the running aggregates over a file's lines.
+    line_block: int = 1 << 16
     target_names: tuple = field(default=TARGET_NAMES)
     non_negative_hints: tuple = field(default=NON_NEGATIVE_HINTS)
 

@@ -123,7 +123,7 @@ def dialects(text_lines: DataFrame, options: ProfileOptions = DEFAULT) -> DataFr
     with_len = text_lines.withColumn("_len", F.length("text"))
     pos = running(
         with_len, ["upload_id"], "line_no", sums={"chars": F.col("_len") + 1},
-        keep_block=lambda o: F.col("chars_off") < limit,
+        keep_block=lambda o: F.col("chars_off") < limit, block=options.line_block,
     )
     sample = pos.filter(F.col("chars_before") + F.col("_len") <= limit)
     n_dq = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
@@ -231,7 +231,7 @@ def resolve_names(raw: Column) -> Column:
     return F.aggregate(indexed, F.array().cast("array<string>"), step)
 
 
-def line_states(text: DataFrame, dia: DataFrame) -> DataFrame:
+def line_states(text: DataFrame, dia: DataFrame, block: int = DEFAULT.line_block) -> DataFrame:
     """upload_id, line_no, rec, is_start, end_inside for every line that belongs
     to a record (blank lines outside quotes are dropped).
 
@@ -256,9 +256,10 @@ def line_states(text: DataFrame, dia: DataFrame) -> DataFrame:
     q = s.join(quoted_files, "upload_id", "left_semi")
     is_reset = F.col("f_out") == F.col("f_in")
     flip = ((F.col("f_out") == 1) & (F.col("f_in") == 0)).cast("long")
-    q = materialize(running(q, ["upload_id"], "line_no", sums={"flips": flip}), "line_flips")
+    q = materialize(running(q, ["upload_id"], "line_no", sums={"flips": flip}, block=block), "line_flips")
     g = (F.col("f_out") + F.col("flips_before")) % 2
-    q = running(q, ["upload_id"], "line_no", maxes={"reset": F.when(is_reset, F.struct(F.col("line_no"), g.alias("g")))})
+    q = running(q, ["upload_id"], "line_no", maxes={"reset": F.when(is_reset, F.struct(F.col("line_no"), g.alias("g")))},
+                block=block)
     inside = ((F.coalesce(F.col("reset_before")["g"], F.lit(0)) + F.col("flips_before")) % 2) == 1
     q = q.withColumn("inside", inside)
     end_inside = F.when(is_reset, F.col("f_out") == 1).otherwise(
@@ -269,7 +270,7 @@ def line_states(text: DataFrame, dia: DataFrame) -> DataFrame:
     allv = simple.select(*cols).unionByName(q.select(*cols))
     allv = allv.withColumn("is_start", ~F.col("inside") & ~F.col("blank")).filter(F.col("is_start") | F.col("inside"))
     allv = materialize(allv, "line_states")
-    r = running(allv, ["upload_id"], "line_no", sums={"starts": F.col("is_start").cast("long")})
+    r = running(allv, ["upload_id"], "line_no", sums={"starts": F.col("is_start").cast("long")}, block=block)
     return r.select(
         "upload_id", "line_no", (F.col("starts_before") + F.col("is_start").cast("long")).alias("rec"),
         "is_start", "end_inside",
@@ -283,7 +284,7 @@ def parse_uploads(upload_lines: DataFrame, uploads: DataFrame | None = None, opt
     enc = encodings(lines, uploads)
     text = materialize(decoded_lines(lines, enc), "line_text")
     dia = materialize(dialects(text, options), "dialects")
-    states = line_states(text, dia)
+    states = line_states(text, dia, options.line_block)
     t = text.join(states, ["upload_id", "line_no"])
     one_line = F.col("is_start") & ~F.col("end_inside")
     single = t.filter(one_line).select(
