@@ -268,7 +268,7 @@ def report_of(spark: SparkSession, folder: str, name: str = WINE, as_of=None) ->
     return findings.report(ds, _meta(ds, as_of)).select("line_no", "line")
 
 
-# --- reference SQL (DuckDB) over the same tables, for tests ------------------------
+# --- DuckDB statements of the same results over the same tables, used by the tests ---
 # Numeric columns of the three typed tables, in table order.
 WINE_NUMERIC = (
     "sample_id", "fixed_acidity", "volatile_acidity", "citric_acid", "residual_sugar", "chlorides",
