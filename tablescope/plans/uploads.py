@@ -234,7 +234,7 @@ def upload_overview(spark: SparkSession, folder: str) -> DataFrame:
     out = n_lines.join(u.parsed.headers.select("upload_id", "n_cols"), "upload_id", "left").join(n_rows, "upload_id", "left")
     return out.select(
         "upload_id", "n_lines",
-        F.when(F.col("n_cols").isNotNull(), F.coalesce("n_rows", F.lit(0))).cast("bigint").alias("n_rows"),
+        F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),
         F.col("n_cols").cast("int").alias("n_cols"),
     )
 
