@@ -7,7 +7,8 @@ Every operator is built from Spark SQL expressions, grouped by optional dataset
 keys, so one job can profile one table or thousands of uploaded files at once.
 """
 
-from tablescope.options import ProfileOptions
+from tablescope.api import charts, report
 from tablescope.operators.dataset import Dataset, from_table
+from tablescope.options import ProfileOptions
 
-__all__ = ["ProfileOptions", "Dataset", "from_table"]
+__all__ = ["ProfileOptions", "Dataset", "from_table", "report", "charts"]
