@@ -26,6 +26,42 @@ from pyspark.sql import functions as F
 from tablescope.options import DEFAULT, ProfileOptions
 
 
+def sketch_probs(probs: list[float], options: ProfileOptions = DEFAULT) -> list[float]:
+    margin = 3.0 / options.quantile_accuracy
+    out = []
+    for p in probs:
+        out += [max(p - margin, 0.0), min(p + margin, 1.0)]
+    return out
+
+
+def quantile_stats(long: DataFrame, keys: list[str], probs: list[float], value: str = "x",
+                   options: ProfileOptions = DEFAULT, extra=()) -> DataFrame:
+    """First pass: keys, m, lo, hi, sk (sketch values bracketing each p), plus ``extra`` aggregates."""
+    x = F.col(value)
+    return long.groupBy(*keys).agg(
+        F.count(x).alias("m"),
+        F.min(x).alias("lo"),
+        F.max(x).alias("hi"),
+        F.percentile_approx(x, sketch_probs(probs, options), options.quantile_accuracy).alias("sk"),
+        *extra,
+    )
+
+
+def bracket_bounds(probs: list[float], options: ProfileOptions = DEFAULT):
+    """(L, U) array columns over a quantile_stats row."""
+    full = F.col("m") <= F.lit(options.quantile_full_rank_max)
+    lower, upper = [], []
+    for i, p in enumerate(probs):
+        lower.append(F.col("lo") if p <= 0 else F.when(full, F.col("lo")).otherwise(F.col("sk")[2 * i]))
+        upper.append(F.col("hi") if p >= 1 else F.when(full, F.col("hi")).otherwise(F.col("sk")[2 * i + 1]))
+    return F.array(*lower), F.array(*upper)
+
+
+def below_counts(x, probs) -> list:
+    """Aggregates b0.. counting values under each lower bracket bound (column L)."""
+    return [F.sum(F.when(x < F.col("L")[i], 1).otherwise(0)).alias(f"b{i}") for i in range(len(probs))]
+
+
 def exact_quantiles(
     long: DataFrame,
     keys: list[str],
@@ -34,31 +70,25 @@ def exact_quantiles(
     value: str = "x",
     options: ProfileOptions = DEFAULT,
     few_groups: bool = False,
+    stats: DataFrame | None = None,
+    below: DataFrame | None = None,
 ) -> DataFrame:
     """keys..., m, <names...>: one row per group that has at least one value.
 
     ``long`` holds keys and a non-null double ``value`` column.  ``few_groups``
     says the number of groups is bounded (e.g. by a schema's width), so the
-    per-group bracket table is broadcast.  A bracket that misses its ranks
-    (possible only if the sketch exceeds its error bound) is redone over the
-    group's full range, so results are always exact.
+    per-group bracket table is broadcast.  ``stats`` (from quantile_stats)
+    and ``below`` (keys, below array) may come precomputed from passes that
+    also compute other statistics.  A bracket that misses its ranks (possible
+    only if the sketch exceeds its error bound) is redone over the group's
+    full range, so results are always exact.
     """
     from tablescope.operators.stage import materialize
 
-    acc = options.quantile_accuracy
-    margin = 3.0 / acc
-    sketch_p = []
-    for p in probs:
-        sketch_p += [max(p - margin, 0.0), min(p + margin, 1.0)]
-    x = F.col(value)
-    stats = long.groupBy(*keys).agg(
-        F.count(x).alias("m"),
-        F.min(x).alias("lo"),
-        F.max(x).alias("hi"),
-        F.percentile_approx(x, sketch_p, acc).alias("sk"),
-    )
+    if stats is None:
+        stats = quantile_stats(long, keys, probs, value, options)
     full = F.col("m") <= F.lit(options.quantile_full_rank_max)
-    picked = _pick(long, stats, keys, probs, value, full, few_groups)
+    picked = _pick(long, stats, keys, probs, value, full, few_groups, below)
     picked = materialize(picked, "quantile_picks")
     missed = picked.filter(F.col("q").isNull()).select(*keys).distinct()
     redo = _pick(long.join(missed, keys, "left_semi"), stats.join(missed, keys, "left_semi"), keys, probs, value,
@@ -70,7 +100,7 @@ def exact_quantiles(
     return stats.select(*keys, "m").join(wide, keys, "left")
 
 
-def _pick(long: DataFrame, stats: DataFrame, keys, probs, value, full, few_groups) -> DataFrame:
+def _pick(long: DataFrame, stats: DataFrame, keys, probs, value, full, few_groups, below=None) -> DataFrame:
     """keys, qi, q: the interpolated quantiles from values inside each bracket."""
     k = len(probs)
     x = F.col(value)
@@ -90,10 +120,9 @@ def _pick(long: DataFrame, stats: DataFrame, keys, probs, value, full, few_group
     )
     small = brackets.select(*keys, "L", "U")
     j = long.select(*keys, value).join(F.broadcast(small) if few_groups else small, keys)
-    below = j.groupBy(*keys).agg(
-        *[F.sum(F.when(x < F.col("L")[i], 1).otherwise(0)).alias(f"b{i}") for i in range(k)]
-    )
-    below = below.select(*keys, F.array(*[F.col(f"b{i}") for i in range(k)]).alias("below"))
+    if below is None:
+        below = j.groupBy(*keys).agg(*below_counts(x, probs))
+        below = below.select(*keys, F.array(*[F.col(f"b{i}") for i in range(k)]).alias("below"))
     idx = F.array(*[F.lit(i) for i in range(k)])
     inside = j.select(
         *keys,

@@ -6,49 +6,77 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.dataset import Dataset
-from tablescope.operators.quantiles import approx_quantiles, exact_quantiles
+from tablescope.operators.quantiles import (
+    approx_quantiles,
+    below_counts,
+    bracket_bounds,
+    exact_quantiles,
+    quantile_stats,
+)
 from tablescope.options import DEFAULT, ProfileOptions
 
 SUMMARY_PROBS = [0.05, 0.25, 0.5, 0.75, 0.95]
 SUMMARY_NAMES = ["p05", "q1", "median", "q3", "p95"]
 
 
-def moments(ds: Dataset) -> DataFrame:
-    """by, ordinal, column_name, n, mean, std, min, max, variance, skew for every
-    numeric column (n = 0 and NULL statistics when it has no values)."""
+def _passes(ds: Dataset, options: ProfileOptions = DEFAULT):
+    """The two aggregate passes shared by moments and quantiles.
 
-    def build():
-        # Moments are taken over value - shift, the shift being each column's
-        # minimum, subtracted in exact 64-bit arithmetic for integer columns.
-        # Large ids (19 digits) are not exactly representable as doubles, and
-        # one-pass moments of large numbers with a small spread lose all
-        # precision; shifted values are small and exact.
-        cells = ds.numeric_cells()
-        shift = cells.groupBy(*ds.keys).agg(F.min("xl").alias("sl"), F.min("x").alias("sd"))
+    Pass 1 (per column): count, min, max, minimum exact integer, and the
+    quantile sketch.  Pass 2 joins pass 1 back and computes, in one
+    aggregate, the moments of value - shift and the counts below each
+    quantile bracket.  The shift is the column minimum, subtracted in exact
+    64-bit arithmetic for integer columns: 19-digit ids are not exact as
+    doubles, and one-pass moments of large numbers with a small spread lose
+    all precision, while shifted values are small and exact.
+    """
+
+    def build1():
+        return quantile_stats(ds.numeric_cells(), ds.keys, SUMMARY_PROBS, options=options,
+                              extra=[F.min("xl").alias("sl")])
+
+    p1 = ds.memo("numeric_pass1", build1)
+
+    def build2():
+        lo_hi = bracket_bounds(SUMMARY_PROBS, options)
+        small = p1.select(*ds.keys, "sl", F.col("lo").alias("sd"), lo_hi[0].alias("L"))
+        j = ds.numeric_cells().join(ds.small(small), ds.keys)
         xs = F.coalesce(F.try_subtract(F.col("xl"), F.col("sl")).cast("double"), F.col("x") - F.col("sd"))
         base = F.coalesce(F.col("sl").cast("double"), F.col("sd"))
-        x = F.col("x")
-        agg = cells.join(shift, ds.keys).select(*ds.keys, x, xs.alias("xs"), base.alias("base")).groupBy(*ds.keys).agg(
-            F.count(x).alias("n"),
+        j = j.select(*ds.keys, "x", "L", xs.alias("xs"), base.alias("base"))
+        agg = j.groupBy(*ds.keys).agg(
             (F.avg("xs") + F.first("base")).alias("mean"),
             F.stddev_samp("xs").alias("std"),
             F.var_samp("xs").alias("variance"),
-            F.min(x).alias("min"),
-            F.max(x).alias("max"),
             F.skewness("xs").alias("g1"),
+            *below_counts(F.col("x"), SUMMARY_PROBS),
         )
+        return agg.select(*ds.keys, "mean", "std", "variance", "g1",
+                          F.array(*[F.col(f"b{i}") for i in range(len(SUMMARY_PROBS))]).alias("below"))
+
+    p2 = ds.memo("numeric_pass2", build2)
+    return p1, p2
+
+
+def moments(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
+    """by, ordinal, column_name, n, mean, std, min, max, variance, skew for every
+    numeric column (n = 0 and NULL statistics when it has no values)."""
+
+    def build():
+        p1, p2 = _passes(ds, options)
+        agg = p1.select(*ds.keys, F.col("m").alias("n"), F.col("lo").alias("min"), F.col("hi").alias("max")).join(
+            p2, ds.keys)
         m = F.col("n").cast("double")
         skew = (
             F.when(F.col("n") < 3, F.lit(None).cast("double"))
             .when(F.col("min") == F.col("max"), F.lit(0.0))
             .otherwise(F.col("g1") * F.sqrt(m * (m - 1)) / (m - 2))
         )
-        out = ds.numeric_columns.join(agg, ds.keys, "left").select(
+        return ds.numeric_columns.join(agg, ds.keys, "left").select(
             *ds.keys, "column_name",
             F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"),
             "mean", "std", "variance", "min", "max", skew.alias("skew"),
         )
-        return out
 
     return ds.memo("moments", build)
 
@@ -57,8 +85,9 @@ def quantiles(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     """by, ordinal, column_name, p05, q1, median, q3, p95 (exact)."""
 
     def build():
+        p1, p2 = _passes(ds, options)
         q = exact_quantiles(ds.numeric_cells(), ds.keys, SUMMARY_PROBS, SUMMARY_NAMES, options=options,
-                            few_groups=ds.static is not None)
+                            few_groups=ds.static is not None, stats=p1, below=p2.select(*ds.keys, "below"))
         return ds.numeric_columns.join(q.drop("m"), ds.keys, "left")
 
     return ds.memo("quantiles", build)
