@@ -1,6 +1,7 @@
 """Frequent values as text and approximate results, against pandas computations."""
 
 import os
+from collections import Counter
 
 import pandas as pd
 import pyarrow.parquet as pq
@@ -69,3 +70,56 @@ def test_approx_distinct_within_five_percent(spark, sf001):
             assert r.n_distinct_approx == e
         else:
             assert abs(r.n_distinct_approx - e) <= 0.05 * e, r.column_name
+
+
+def _py_parses(v):
+    """Formats a value parses under, by Python's own calendar check."""
+    import datetime as dt
+    import re
+
+    months = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
+    v = v.strip(" ")
+    pats = [
+        ("yyyy-MM-dd", r"(\d{4})-(\d{2})-(\d{2})", "ymd"),
+        ("yyyy-MM-dd HH:mm:ss", r"(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})", "ymdHMS"),
+        ("yyyy/M/d", r"(\d{4})/(\d{1,2})/(\d{1,2})", "ymd"),
+        ("M/d/yyyy", r"(\d{1,2})/(\d{1,2})/(\d{4})", "mdy"),
+        ("d/M/yyyy", r"(\d{1,2})/(\d{1,2})/(\d{4})", "dmy"),
+        ("d.M.yyyy", r"(\d{1,2})\.(\d{1,2})\.(\d{4})", "dmy"),
+        ("MMM d, yyyy", r"([A-Za-z]{3}) (\d{1,2}), (\d{4})", "bdy"),
+        ("d MMM yyyy", r"(\d{1,2}) ([A-Za-z]{3}) (\d{4})", "dby"),
+    ]
+    hits = []
+    for name, pat, order in pats:
+        m = re.fullmatch(pat, v)
+        if not m:
+            continue
+        parts = dict(zip(order, m.groups()))
+        try:
+            month = months.index(parts["b"].lower()) + 1 if "b" in parts else int(parts["m"])
+            dt.datetime(int(parts["y"]), month, int(parts["d"]), int(parts.get("H", 0)), int(parts.get("M", 0)),
+                        int(parts.get("S", 0)))
+            hits.append(name)
+        except ValueError:
+            pass
+    return hits
+
+
+def test_date_columns_match_python(spark, sf001):
+    from tablescope.plans import profiles as P
+
+    for table in ("subscriber_extract", "wine_samples"):
+        t = pq.read_table(os.path.join(sf001, table + ".parquet"))
+        df = t.to_pandas()
+        text_cols = [f.name for f in t.schema if str(f.type) == "string" and df[f.name].notna().any()][:10]
+        got = {r.column_name: r for r in P.datetime_columns_of(spark, sf001, table).collect()}
+        for c in text_cols:
+            vals = [v for v in df[c] if v is not None]
+            per = [_py_parses(v) for v in vals]
+            rate = sum(bool(h) for h in per) / len(vals)
+            counts = Counter(h for hs in per for h in hs)
+            order = ["yyyy-MM-dd", "yyyy-MM-dd HH:mm:ss", "yyyy/M/d", "M/d/yyyy", "d/M/yyyy", "d.M.yyyy",
+                     "MMM d, yyyy", "d MMM yyyy"]
+            best = max(order, key=lambda f: (counts[f], -order.index(f))) if counts else None
+            assert abs(got[c].parse_rate - rate) < 1e-12 and got[c].format == best, (table, c)
+            assert got[c].is_date == (rate >= 0.9)
