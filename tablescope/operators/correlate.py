@@ -34,6 +34,7 @@ def _numeric_ordinals(ds: Dataset) -> DataFrame:
     return ds.memo(
         "numeric_ordinals",
         lambda: ds.numeric_columns.groupBy(*ds.by).agg(F.array_sort(F.collect_list("ordinal")).alias("nums")),
+        write=False,
     )
 
 
@@ -92,7 +93,7 @@ def correlation_matrix(ds: Dataset) -> DataFrame:
         out = _names(ds, _names(ds, out, "a", "column_a"), "b", "column_b")
         return out.select(*ds.by, "a", "b", "column_a", "column_b", F.col("n").cast("bigint").alias("n"), "r")
 
-    return ds.memo("correlation_matrix", build)
+    return ds.memo("correlation_matrix", build, write=False)
 
 
 def top_correlations(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
@@ -102,7 +103,7 @@ def top_correlations(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFram
         r = cm.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= options.top_n)
         return r.select(*ds.by, F.col("rank").cast("int").alias("rank"), "a", "b", "column_a", "column_b", "n", "r")
 
-    return ds.memo("top_correlations", build)
+    return ds.memo("top_correlations", build, write=False)
 
 
 def target_moments(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
@@ -167,7 +168,7 @@ def target_correlations(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataF
         r = p.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= options.top_n)
         return r.select(*ds.by, F.col("rank").cast("int").alias("rank"), "target", "f", "feature", "n", "r")
 
-    return ds.memo("target_correlations", build)
+    return ds.memo("target_correlations", build, write=False)
 
 
 def strongest_driver(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
@@ -180,7 +181,7 @@ def strongest_driver(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFram
         r = p.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") == 1)
         return r.select(*ds.by, "target", "f", "feature", "n", "r")
 
-    return ds.memo("strongest_driver", build)
+    return ds.memo("strongest_driver", build, write=False)
 
 
 def heatmap_matrix(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:

@@ -60,12 +60,13 @@ class Dataset:
     def keys(self) -> list[str]:
         return [*self.by, "ordinal"]
 
-    def memo(self, name: str, build):
+    def memo(self, name: str, build, write: bool = True):
         """Build a result once per Dataset, so every operator that needs it
-        shares one plan (and one cache entry when ``cache`` is set)."""
+        shares one plan.  On an eager Dataset the result is also written once,
+        unless ``write`` is False (cheap derivations of written results)."""
         if name not in self.extras:
             df = build()
-            if self.extras.get("_materialize"):
+            if write and self.extras.get("_materialize"):
                 from tablescope.operators.stage import materialize
 
                 df = materialize(df, name)

@@ -78,7 +78,7 @@ def moments(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
             "mean", "std", "variance", "min", "max", skew.alias("skew"),
         )
 
-    return ds.memo("moments", build)
+    return ds.memo("moments", build, write=False)
 
 
 def quantiles(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
@@ -90,7 +90,7 @@ def quantiles(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
                             few_groups=ds.static is not None, stats=p1, below=p2.select(*ds.keys, "below"))
         return ds.numeric_columns.join(q.drop("m"), ds.keys, "left")
 
-    return ds.memo("quantiles", build)
+    return ds.memo("quantiles", build, write=False)
 
 
 def approximate_quantiles(ds: Dataset, accuracy: int = 1000) -> DataFrame:
@@ -167,4 +167,4 @@ def top_variance_columns(ds: Dataset, options: ProfileOptions = DEFAULT) -> Data
         r = _ranked(m, ds.by, [F.col("variance").desc_nulls_last(), "ordinal"], options.heatmap_columns)
         return r.select(*ds.by, F.col("rank").cast("int").alias("rank"), "ordinal", "column_name", "variance")
 
-    return ds.memo("top_variance", build)
+    return ds.memo("top_variance", build, write=False)
