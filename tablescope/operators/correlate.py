@@ -119,7 +119,7 @@ def target_moments(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
             t_ord = ds.extras.get("static_target_ordinal")
             feats = [i for i, _, _, num in ds.static if num and i != t_ord]
             lit_f = F.array(*[F.lit(i) for i in feats]) if feats else F.array().cast("array<int>")
-            feats_df = ts.select(*ds.by, lit_f.alias("feats")) if t_ord is not None else ts.select(*ds.by, lit_f.alias("feats")).limit(0)
+            feats_df = ts.select(*ds.by, lit_f.alias("feats"))
             rows = rows.select(*ds.by, "v", "t", lit_f.alias("feats"))
         else:
             feats_df = ds.numeric_columns.join(ts.select(*ds.by, "target_ordinal"), ds.by).filter(

@@ -125,11 +125,15 @@ def run_request_batch(spark: SparkSession, folder: str, out_dir: str, options: P
     """Serve every request once: write a report and a chart list per finished
     request under ``out_dir``, dated by its latest attempt.
 
-    A ledger of served request ids lives in ``out_dir/ledger``.  Requests in
-    the ledger are skipped; reports are written with dynamic partition
-    overwrite, so a run stopped before its ledger update rewrites (never
-    duplicates) those reports.  Missing or rejected uploads only get a status.
+    Each run writes into its own folder ``out_dir/runs/run=<id>``; only after
+    its reports are complete are (request_id, run) rows appended to the
+    ledger ``out_dir/ledger``.  Requests in the ledger are skipped, so a rerun
+    after a stop serves only what is missing; a run stopped before its ledger
+    update leaves an uncommitted folder that readers ignore.  Missing or
+    rejected uploads only get a status and never fail the batch.
     """
+    import uuid
+
     requests, registry, parsed = _inputs(spark, folder, options)
     st = batch_status(requests, registry, parsed, options)
     ledger = os.path.join(out_dir, "ledger")
@@ -138,17 +142,27 @@ def run_request_batch(spark: SparkSession, folder: str, out_dir: str, options: P
         todo = todo.join(spark.read.parquet(ledger).select("request_id"), "request_id", "left_anti")
     todo = todo.cache()
     if todo.count():
+        run = uuid.uuid4().hex
         ds = capped_profile(parsed, todo, "request_id", options)
         names = registry.dropDuplicates(["upload_id"]).select("upload_id", F.col("file_name").alias("dataset_name"))
         meta = todo.join(names, "upload_id", "left").select("request_id", "dataset_name", "as_of")
         lines = findings.report(ds, meta, options)
         charts = findings.chart_manifest(ds, options)
-        write_reports(lines, charts, "request_id", out_dir)
-        todo.select("request_id").write.mode("append").parquet(ledger)
+        write_reports(lines, charts, "request_id", os.path.join(out_dir, "runs", f"run={run}"))
+        todo.select("request_id", F.lit(run).alias("run")).write.mode("append").parquet(ledger)
     todo.unpersist()
     return st
 
 
+def served_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """request_id, line_no, line of every committed report of a batch folder."""
+    ledger = spark.read.parquet(os.path.join(out_dir, "ledger"))
+    runs = spark.read.parquet(os.path.join(out_dir, "runs", "*", "lines")).withColumn(
+        "run", F.regexp_extract(F.input_file_name(), r"/run=([0-9a-f]+)/", 1)
+    )
+    return runs.join(ledger, ["request_id", "run"], "left_semi").select("request_id", "line_no", "line")
+
+
 def upload_findings_table(ds, options: ProfileOptions = DEFAULT) -> DataFrame:
     cols = ["position", "rule", "subject", "value", "message"]
     parts = [

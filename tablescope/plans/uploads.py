@@ -205,7 +205,7 @@ def quarantine(parsed: U.ParsedUploads, out_path: str) -> DataFrame:
     ones cut to the header width."""
     bad = malformed_records(parsed)
     side = bad.join(parsed.records.select("upload_id", "record_no", "fields"), ["upload_id", "record_no"])
-    side.write.mode("overwrite").parquet(out_path)
+    side.write.parquet(out_path)
     return parsed.records.sparkSession.read.parquet(out_path).select(*bad.columns)
 
 

@@ -1,13 +1,14 @@
 """Writing finished reports.
 
-Per key (a table, an upload or a request) the sink writes:
+``write_reports`` writes into a folder that must not exist yet; per key (a
+table, an upload or a request) it holds:
 
 * ``text/<key>=<v>/part-*.txt``: the report lines in order, UTF-8;
 * ``charts/<key>=<v>/part-*.txt``: one JSON array listing its charts;
 * ``lines/`` and ``chart_list/``: the same as Parquet for later queries.
 
-Partitions are overwritten dynamically, so writing a key again replaces its
-report instead of adding a second copy.
+Nothing already on disk is replaced or removed; jobs that run repeatedly give
+each run its own folder and record which run holds a key's report.
 """
 
 from __future__ import annotations
@@ -19,42 +20,28 @@ from pyspark.sql import functions as F
 
 
 def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str) -> None:
-    spark = lines.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        lines.select(key, "line_no", "line").write.mode("overwrite").partitionBy(key).parquet(os.path.join(out_dir, "lines"))
-        (
-            lines.repartition(key)
-            .sortWithinPartitions(key, "line_no")
-            .select(key, "line")
-            .write.mode("overwrite")
-            .partitionBy(key)
-            .option("encoding", "UTF-8")
-            .text(os.path.join(out_dir, "text"))
-        )
-        chart_list = charts.groupBy(key).agg(
-            F.to_json(
-                F.transform(
-                    F.array_sort(F.collect_list(F.struct("position", "chart", "title", "kind", "feature"))),
-                    lambda c: F.struct(c["title"].alias("title"), c["chart"].alias("table"), c["kind"].alias("kind"),
-                                       c["feature"].alias("feature")),
-                )
-            ).alias("json")
-        )
-        keys = lines.select(key).distinct()
-        chart_list = keys.join(chart_list, key, "left").select(key, F.coalesce("json", F.lit("[]")).alias("json"))
-        chart_list.write.mode("overwrite").partitionBy(key).parquet(os.path.join(out_dir, "chart_list"))
-        chart_list.repartition(key).select(key, "json").write.mode("overwrite").partitionBy(key).text(
-            os.path.join(out_dir, "charts")
-        )
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
-def read_report_text(spark, out_dir: str) -> DataFrame:
-    """The written report lines as text rows, with the key folder as a column."""
-    return spark.read.text(os.path.join(out_dir, "text"))
+    lines.select(key, "line_no", "line").write.partitionBy(key).parquet(os.path.join(out_dir, "lines"))
+    (
+        lines.repartition(key)
+        .sortWithinPartitions(key, "line_no")
+        .select(key, "line")
+        .write.partitionBy(key)
+        .option("encoding", "UTF-8")
+        .text(os.path.join(out_dir, "text"))
+    )
+    chart_list = charts.groupBy(key).agg(
+        F.to_json(
+            F.transform(
+                F.array_sort(F.collect_list(F.struct("position", "chart", "title", "kind", "feature"))),
+                lambda c: F.struct(c["title"].alias("title"), c["chart"].alias("table"), c["kind"].alias("kind"),
+                                   c["feature"].alias("feature")),
+            )
+        ).alias("json")
+    )
+    keys = lines.select(key).distinct()
+    chart_list = keys.join(chart_list, key, "left").select(key, F.coalesce("json", F.lit("[]")).alias("json"))
+    chart_list.write.partitionBy(key).parquet(os.path.join(out_dir, "chart_list"))
+    chart_list.repartition(key).select(key, "json").write.partitionBy(key).text(os.path.join(out_dir, "charts"))
 
 
 def report_sink(spark, folder: str, out_dir: str | None = None) -> DataFrame:

@@ -2,8 +2,9 @@
 
 Each micro-batch is reduced to partial value counts per column (one row per
 column and distinct value, plus the count of missing cells); ``foreachBatch``
-writes them to a folder named by the batch id, overwriting on replay, so a
-restarted query never counts a batch twice.  Progress lives in the stream's
+writes them to ``batch=<id>/attempt=<random>``.  A batch replayed after a
+stop may leave a second complete attempt; readers use one attempt per batch,
+so no batch is counted twice and nothing is deleted.  Progress lives in the stream's
 checkpoint.  The profile is the sum of all partial counts, so its size
 depends on the number of distinct values, never on how many batches ran.
 """
@@ -51,7 +52,10 @@ def run_profile_stream(spark: SparkSession, source_path: str, out_path: str, che
     src = read_parquet_stream(spark, source_path, max_files_per_trigger)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        partial_counts(batch).write.mode("overwrite").parquet(os.path.join(out_path, f"batch={batch_id}"))
+        import uuid
+
+        attempt = uuid.uuid4().hex
+        partial_counts(batch).write.parquet(os.path.join(out_path, f"batch={batch_id}", f"attempt={attempt}"))
 
     q = (
         src.writeStream.foreachBatch(write_batch)
@@ -70,7 +74,9 @@ def read_profile(spark: SparkSession, out_path: str, schema) -> DataFrame:
         [(i, f.name, type_name(f.dataType)) for i, f in enumerate(schema.fields)], "ordinal int, column_name string, dtype string"
     )
     try:
-        counts = spark.read.parquet(out_path).select("ordinal", "key", "n")
+        counts = spark.read.parquet(out_path)
+        first = counts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        counts = counts.join(first, ["batch", "attempt"], "left_semi").select("ordinal", "key", "n")
     except Exception:
         counts = spark.createDataFrame([], "ordinal int, key string, n bigint")
     return profile_from_counts(counts, cols)

@@ -86,12 +86,13 @@ def test_request_batch_rerun_writes_nothing_twice(spark, sf0001, tmpdir_run):
     out = os.path.join(tmpdir_run, "batch")
     st = R.run_request_batch(spark, sf0001, out)
     done = {r.request_id for r in st.filter("status = 'done'").collect()}
-    lines = spark.read.parquet(os.path.join(out, "lines"))
+    lines = R.served_reports(spark, out)
     assert {r.request_id for r in lines.select("request_id").distinct().collect()} == done
     n1 = lines.count()
     R.run_request_batch(spark, sf0001, out)
-    lines2 = spark.read.parquet(os.path.join(out, "lines"))
+    lines2 = R.served_reports(spark, out)
     assert lines2.count() == n1
     assert lines2.groupBy("request_id", "line_no").count().filter("count > 1").count() == 0
     ledger = spark.read.parquet(os.path.join(out, "ledger"))
     assert ledger.count() == len(done)
+    assert len(os.listdir(os.path.join(out, "runs"))) == 1
