@@ -54,6 +54,7 @@ def test_same_rows_in_every_dialect(spark, tmpdir_run):
 
 
 def test_latin1_and_bad_last_byte(spark, tmpdir_run):
+    # made-up files for the test: one in Latin-1, one UTF-8 file with a deliberately invalid last byte
     a = os.path.join(tmpdir_run, "a.csv")
     with open(a, "wb") as f:
         f.write("a;b\n1;café\n".encode("latin-1"))
