@@ -3,17 +3,23 @@
 For a column of m values sorted as x[0..m-1] the p-quantile is
 x[r] + (h - r) (x[r+1] - x[r]) with h = (m - 1) p and r = floor(h).
 
-Plan (two scans, small shuffles only):
+Plan (aggregates and small shuffles only):
 
 1. One aggregate per group: count, min, max and a ``percentile_approx`` sketch
    at p +/- 3/accuracy.  The sketch's rank error is at most m/accuracy, so the
    two sketch values bracket ranks r and r + 1.  Groups with at most
    ``quantile_full_rank_max`` values use [min, max] as the bracket instead.
-2. Join the small bracket table back, count the values below each bracket
-   (partial aggregation), and keep only values inside a bracket -- about
-   6 m / accuracy per quantile.  Those are counted per distinct value and
-   ranked with a running sum over (group, quantile), which finds x[r] and
-   x[r+1] exactly.
+2. One aggregate counts, per quantile, the values below the bracket and the
+   values inside it (about 6 m / accuracy).
+3. A bracket holding more than ``quantile_window_max`` values is narrowed:
+   a sketch grid of ``quantile_refine_grid`` points over the values inside
+   it and a histogram of those values per grid bucket give, exactly, the
+   buckets holding ranks r and r + 1, their value range and the count below
+   them.  This reads only in-bracket values and repeats until small.
+4. The values inside each bracket are counted per distinct value and ranked
+   with a running sum per (group, quantile), which finds x[r] and x[r+1]
+   exactly.  A bracket that missed its ranks (only if a sketch exceeded its
+   error bound) is redone over the group's full range.
 """
 
 from __future__ import annotations
@@ -57,9 +63,18 @@ def bracket_bounds(probs: list[float], options: ProfileOptions = DEFAULT):
     return F.array(*lower), F.array(*upper)
 
 
-def below_counts(x, probs) -> list:
-    """Aggregates b0.. counting values under each lower bracket bound (column L)."""
-    return [F.sum(F.when(x < F.col("L")[i], 1).otherwise(0)).alias(f"b{i}") for i in range(len(probs))]
+def bracket_counts(x, probs) -> list:
+    """Aggregates b<i> (values under L[i]) and c<i> (values in [L[i], U[i]])."""
+    out = []
+    for i in range(len(probs)):
+        out.append(F.sum(F.when(x < F.col("L")[i], 1).otherwise(0)).alias(f"b{i}"))
+        out.append(F.sum(F.when((x >= F.col("L")[i]) & (x <= F.col("U")[i]), 1).otherwise(0)).alias(f"c{i}"))
+    return out
+
+
+def count_arrays(k: int) -> list:
+    return [F.array(*[F.col(f"b{i}") for i in range(k)]).alias("below"),
+            F.array(*[F.col(f"c{i}") for i in range(k)]).alias("inside")]
 
 
 def exact_quantiles(
@@ -71,28 +86,39 @@ def exact_quantiles(
     options: ProfileOptions = DEFAULT,
     few_groups: bool = False,
     stats: DataFrame | None = None,
-    below: DataFrame | None = None,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """keys..., m, <names...>: one row per group that has at least one value.
 
     ``long`` holds keys and a non-null double ``value`` column.  ``few_groups``
     says the number of groups is bounded (e.g. by a schema's width), so the
-    per-group bracket table is broadcast.  ``stats`` (from quantile_stats)
-    and ``below`` (keys, below array) may come precomputed from passes that
-    also compute other statistics.  A bracket that misses its ranks (possible
-    only if the sketch exceeds its error bound) is redone over the group's
-    full range, so results are always exact.
+    per-group tables are broadcast.  ``stats`` (from quantile_stats) and
+    ``counts`` (keys, below array, inside array) may come precomputed from
+    passes that also compute other statistics.
     """
     from tablescope.operators.stage import materialize
 
+    k = len(probs)
+    x = F.col(value)
     if stats is None:
         stats = quantile_stats(long, keys, probs, value, options)
-    full = F.col("m") <= F.lit(options.quantile_full_rank_max)
-    picked = _pick(long, stats, keys, probs, value, full, few_groups, below)
-    picked = materialize(picked, "quantile_picks")
+    if counts is None:
+        lower, upper = bracket_bounds(probs, options)
+        small = stats.select(*keys, lower.alias("L"), upper.alias("U"))
+        j = long.select(*keys, value).join(F.broadcast(small) if few_groups else small, keys)
+        counts = j.groupBy(*keys).agg(*bracket_counts(x, probs)).select(*keys, *count_arrays(k))
+    lower, upper = bracket_bounds(probs, options)
+    br = stats.join(counts, keys).select(*keys, "m", lower.alias("L"), upper.alias("U"), "below", "inside")
+    br = _rows(br, keys, probs)
+    br = materialize(br, "quantile_brackets")
+    br = _refine(long, br, keys, value, options, few_groups)
+    picked = materialize(_pick(long, br, keys, value, few_groups), "quantile_picks")
     missed = picked.filter(F.col("q").isNull()).select(*keys).distinct()
-    redo = _pick(long.join(missed, keys, "left_semi"), stats.join(missed, keys, "left_semi"), keys, probs, value,
-                 F.lit(True), few_groups)
+    full = stats.join(missed, keys, "left_semi").select(
+        *keys, "m", F.array(*[F.col("lo")] * k).alias("L"), F.array(*[F.col("hi")] * k).alias("U"),
+        F.array(*[F.lit(0).cast("bigint")] * k).alias("below"), F.array(*[F.col("m")] * k).alias("inside"),
+    )
+    redo = _pick(long.join(missed, keys, "left_semi"), _rows(full, keys, probs), keys, value, few_groups)
     picked = picked.filter(F.col("q").isNotNull()).unionByName(redo)
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(n) for i, n in enumerate(names)]
@@ -100,52 +126,84 @@ def exact_quantiles(
     return stats.select(*keys, "m").join(wide, keys, "left")
 
 
-def _pick(long: DataFrame, stats: DataFrame, keys, probs, value, full, few_groups, below=None) -> DataFrame:
-    """keys, qi, q: the interpolated quantiles from values inside each bracket."""
-    k = len(probs)
-    x = F.col(value)
-    lower, upper, r0, r1, frac = [], [], [], [], []
-    for i, p in enumerate(probs):
-        lower.append(F.col("lo") if p <= 0 else F.when(full, F.col("lo")).otherwise(F.col("sk")[2 * i]))
-        upper.append(F.col("hi") if p >= 1 else F.when(full, F.col("hi")).otherwise(F.col("sk")[2 * i + 1]))
-        h = (F.col("m") - 1).cast("double") * F.lit(float(p))
-        r = F.floor(h)
-        r0.append(r)
-        r1.append(F.least(r + 1, F.col("m") - 1))
-        frac.append(h - r)
-    brackets = stats.select(
-        *keys,
-        F.array(*lower).alias("L"), F.array(*upper).alias("U"),
-        F.array(*r0).alias("r0"), F.array(*r1).alias("r1"), F.array(*frac).alias("frac"),
+def _rows(br: DataFrame, keys, probs) -> DataFrame:
+    """One row per group and quantile: qi, L, U, below, inside, r0, r1, f."""
+    ps = F.array(*[F.lit(float(p)) for p in probs])
+    z = br.select(*keys, "m", F.posexplode(F.arrays_zip("L", "U", "below", "inside")).alias("qi", "z"))
+    h = (F.col("m") - 1).cast("double") * ps[F.col("qi")]
+    r = F.floor(h)
+    return z.select(
+        *keys, F.col("qi").cast("int").alias("qi"), F.col("z.L").alias("L"), F.col("z.U").alias("U"),
+        F.col("z.below").cast("bigint").alias("below"), F.col("z.inside").cast("bigint").alias("inside"),
+        r.cast("bigint").alias("r0"), F.least(r + 1, F.col("m") - 1).cast("bigint").alias("r1"), (h - r).alias("f"),
     )
-    small = brackets.select(*keys, "L", "U")
+
+
+def _inside(long: DataFrame, br: DataFrame, keys, value, few_groups) -> DataFrame:
+    """keys, qi, value for every value inside a bracket."""
+    small = br.select(*keys, "qi", "L", "U")
     j = long.select(*keys, value).join(F.broadcast(small) if few_groups else small, keys)
-    if below is None:
-        below = j.groupBy(*keys).agg(*below_counts(x, probs))
-        below = below.select(*keys, F.array(*[F.col(f"b{i}") for i in range(k)]).alias("below"))
-    idx = F.array(*[F.lit(i) for i in range(k)])
-    inside = j.select(
-        *keys,
-        x,
-        F.explode(F.filter(idx, lambda i: (x >= F.col("L")[i]) & (x <= F.col("U")[i]))).alias("qi"),
-    )
-    freq = inside.groupBy(*keys, "qi", value).agg(F.count(F.lit(1)).alias("c"))
+    x = F.col(value)
+    return j.filter((x >= F.col("L")) & (x <= F.col("U"))).select(*keys, "qi", value)
+
+
+def _refine(long: DataFrame, br: DataFrame, keys, value, options: ProfileOptions, few_groups) -> DataFrame:
+    """Narrow brackets holding more than ``quantile_window_max`` values."""
+    from tablescope.operators.stage import materialize
+
+    g = options.quantile_refine_grid
+    grid_p = [i / g for i in range(1, g)]
+    x = F.col(value)
+    br = br.withColumn("stuck", F.lit(False))
+    for _ in range(options.quantile_refine_rounds):
+        big = br.filter((F.col("inside") > options.quantile_window_max) & ~F.col("stuck"))
+        if big.limit(1).count() == 0:
+            break
+        vals = _inside(long, big, keys, value, few_groups)
+        grid = vals.groupBy(*keys, "qi").agg(F.percentile_approx(x, grid_p, options.quantile_accuracy).alias("_grid"))
+        bucket = F.size(F.filter(F.col("_grid"), lambda v: v <= x))
+        hist = vals.join(grid, [*keys, "qi"]).groupBy(*keys, "qi", bucket.alias("j")).agg(
+            F.count(F.lit(1)).alias("c"), F.min(x).alias("mn"), F.max(x).alias("mx")
+        )
+        w = Window.partitionBy(*keys, "qi").orderBy("j").rowsBetween(Window.unboundedPreceding, -1)
+        hist = hist.withColumn("cb", F.coalesce(F.sum("c").over(w), F.lit(0)))
+        t = hist.join(big.select(*keys, "qi", "below", "r0", "r1", "inside"), [*keys, "qi"])
+        rel0 = F.col("r0") - F.col("below")
+        rel1 = F.col("r1") - F.col("below")
+        a = t.groupBy(*keys, "qi").agg(
+            F.max_by(F.struct("mn", "cb"), F.when(F.col("cb") <= rel0, F.col("j"))).alias("a0"),
+            F.max_by(F.struct("mx", "cb", "c"), F.when(F.col("cb") <= rel1, F.col("j"))).alias("a1"),
+            F.first("below").alias("below"), F.first("inside").alias("old"),
+        )
+        new_inside = F.col("a1.cb") + F.col("a1.c") - F.col("a0.cb")
+        narrowed = a.select(
+            *keys, "qi", F.col("a0.mn").alias("L"), F.col("a1.mx").alias("U"),
+            (F.col("below") + F.col("a0.cb")).cast("bigint").alias("below"), new_inside.cast("bigint").alias("inside"),
+            (new_inside >= F.col("old")).alias("stuck"),
+        )
+        narrowed = narrowed.join(big.select(*keys, "qi", "r0", "r1", "f"), [*keys, "qi"])
+        rest = br.join(big.select(*keys, "qi"), [*keys, "qi"], "left_anti")
+        br = materialize(rest.unionByName(narrowed.select(*rest.columns)), "quantile_brackets")
+    return br.drop("stuck")
+
+
+def _pick(long: DataFrame, br: DataFrame, keys, value, few_groups) -> DataFrame:
+    """keys, qi, q: the interpolated quantiles from values inside each bracket
+    (q NULL when a bracket missed its ranks)."""
+    x = F.col(value)
+    freq = _inside(long, br, keys, value, few_groups).groupBy(*keys, "qi", value).agg(F.count(F.lit(1)).alias("c"))
     w = Window.partitionBy(*keys, "qi").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     freq = freq.withColumn("cum", F.coalesce(F.sum("c").over(w), F.lit(0)))
-    ranked = freq.join(below, keys).join(brackets.select(*keys, "r0", "r1", "frac"), keys)
-    start = F.col("below")[F.col("qi")] + F.col("cum")
+    ranked = freq.join(br.select(*keys, "qi", "below", "r0", "r1"), [*keys, "qi"])
+    start = F.col("below") + F.col("cum")
     end = start + F.col("c") - 1
-    t0 = F.col("r0")[F.col("qi")]
-    t1 = F.col("r1")[F.col("qi")]
     picked = ranked.groupBy(*keys, "qi").agg(
-        F.max(F.when((start <= t0) & (t0 <= end), x)).alias("v0"),
-        F.max(F.when((start <= t1) & (t1 <= end), x)).alias("v1"),
-        F.first(F.col("frac")[F.col("qi")]).alias("f"),
+        F.max(F.when((start <= F.col("r0")) & (F.col("r0") <= end), x)).alias("v0"),
+        F.max(F.when((start <= F.col("r1")) & (F.col("r1") <= end), x)).alias("v1"),
     )
+    out = br.select(*keys, "qi", "f").join(picked, [*keys, "qi"], "left")
     q = F.when(F.col("f") == 0, F.col("v0")).otherwise(F.col("v0") + F.col("f") * (F.col("v1") - F.col("v0")))
-    # a bracket that missed a rank has no row for that quantile or a NULL pick
-    all_q = brackets.select(*keys, F.explode(idx).alias("qi"))
-    return all_q.join(picked.select(*keys, "qi", q.alias("q")), [*keys, "qi"], "left")
+    return out.select(*keys, "qi", q.alias("q"))
 
 
 def approx_quantiles(

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from tablescope.operators.dataset import Dataset
 from tablescope.operators.quantiles import (
     approx_quantiles,
-    below_counts,
     bracket_bounds,
+    bracket_counts,
+    count_arrays,
     exact_quantiles,
     quantile_stats,
 )
@@ -24,8 +25,8 @@ def _passes(ds: Dataset, options: ProfileOptions = DEFAULT):
 
     Pass 1 (per column): count, min, max, minimum exact integer, and the
     quantile sketch.  Pass 2 joins pass 1 back and computes, in one
-    aggregate, the moments of value - shift and the counts below each
-    quantile bracket.  The shift is the column minimum, subtracted in exact
+    aggregate, the moments of value - shift and the counts below and inside
+    each quantile bracket.  The shift is the column minimum, subtracted in exact
     64-bit arithmetic for integer columns: 19-digit ids are not exact as
     doubles, and one-pass moments of large numbers with a small spread lose
     all precision, while shifted values are small and exact.
@@ -39,20 +40,19 @@ def _passes(ds: Dataset, options: ProfileOptions = DEFAULT):
 
     def build2():
         lo_hi = bracket_bounds(SUMMARY_PROBS, options)
-        small = p1.select(*ds.keys, "sl", F.col("lo").alias("sd"), lo_hi[0].alias("L"))
+        small = p1.select(*ds.keys, "sl", F.col("lo").alias("sd"), lo_hi[0].alias("L"), lo_hi[1].alias("U"))
         j = ds.numeric_cells().join(ds.small(small), ds.keys)
         xs = F.coalesce(F.try_subtract(F.col("xl"), F.col("sl")).cast("double"), F.col("x") - F.col("sd"))
         base = F.coalesce(F.col("sl").cast("double"), F.col("sd"))
-        j = j.select(*ds.keys, "x", "L", xs.alias("xs"), base.alias("base"))
+        j = j.select(*ds.keys, "x", "L", "U", xs.alias("xs"), base.alias("base"))
         agg = j.groupBy(*ds.keys).agg(
             (F.avg("xs") + F.first("base")).alias("mean"),
             F.stddev_samp("xs").alias("std"),
             F.var_samp("xs").alias("variance"),
             F.skewness("xs").alias("g1"),
-            *below_counts(F.col("x"), SUMMARY_PROBS),
+            *bracket_counts(F.col("x"), SUMMARY_PROBS),
         )
-        return agg.select(*ds.keys, "mean", "std", "variance", "g1",
-                          F.array(*[F.col(f"b{i}") for i in range(len(SUMMARY_PROBS))]).alias("below"))
+        return agg.select(*ds.keys, "mean", "std", "variance", "g1", *count_arrays(len(SUMMARY_PROBS)))
 
     p2 = ds.memo("numeric_pass2", build2)
     return p1, p2
@@ -87,7 +87,7 @@ def quantiles(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     def build():
         p1, p2 = _passes(ds, options)
         q = exact_quantiles(ds.numeric_cells(), ds.keys, SUMMARY_PROBS, SUMMARY_NAMES, options=options,
-                            few_groups=ds.static is not None, stats=p1, below=p2.select(*ds.keys, "below"))
+                            few_groups=ds.static is not None, stats=p1, counts=p2.select(*ds.keys, "below", "inside"))
         return ds.numeric_columns.join(q.drop("m"), ds.keys, "left")
 
     return ds.memo("quantiles", build, write=False)

@@ -54,6 +54,11 @@ class ProfileOptions:
     quantile_accuracy: int = 10_000
     # Columns with at most this many values skip the sketch and rank all values.
     quantile_full_rank_max: int = 50_000
+    # Largest number of values one exact-rank window may hold; larger brackets
+    # are narrowed first with a sketch grid of ``quantile_refine_grid`` points.
+    quantile_window_max: int = 5_000_000
+    quantile_refine_grid: int = 1000
+    quantile_refine_rounds: int = 4
     # Line numbers per block in the running aggregates over a file's lines.
     line_block: int = 1 << 16
     target_names: tuple = field(default=TARGET_NAMES)

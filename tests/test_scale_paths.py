@@ -35,6 +35,18 @@ def test_bracketed_quantiles_match_numpy(spark, groups):
             assert abs(getattr(got[g], n) - w) <= 1e-9 * max(1.0, abs(w)), (g, n)
 
 
+@settings(max_examples=4, deadline=None)
+@given(st.lists(st.integers(-30, 30), min_size=40, max_size=600))
+def test_refined_brackets_match_numpy(spark, vals):
+    opts = replace(DEFAULT, quantile_accuracy=50, quantile_full_rank_max=0, quantile_window_max=5,
+                   quantile_refine_grid=8)
+    long = spark.createDataFrame([(1, float(v) / 3) for v in vals], "g int, x double")
+    got = exact_quantiles(long, ["g"], PROBS, NAMES, options=opts).collect()[0]
+    want = np.quantile(np.array(vals, dtype=float) / 3, PROBS)
+    for n, w in zip(NAMES, want):
+        assert abs(getattr(got, n) - w) <= 1e-9 * max(1.0, abs(w)), n
+
+
 def test_running_sums_across_blocks(spark):
     rnd = random.Random(7)
     rows = []
