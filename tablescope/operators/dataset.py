@@ -88,9 +88,11 @@ class Dataset:
         them (and a lost executor recomputes from the written tables)."""
         from tablescope.operators.stage import materialize
 
+        # Row counts and per-row vectors are cheap to derive again from the
+        # (already written) input; the column list and the cells are not.
         out = Dataset(
-            self.spark, self.by, materialize(self.columns, "columns"), materialize(self.rows, "rows"),
-            materialize(self.cells, "cells"), materialize(self.vectors, "vectors"), self.static, self.source,
+            self.spark, self.by, materialize(self.columns, "columns"), self.rows,
+            materialize(self.cells, "cells"), self.vectors, self.static, self.source,
         )
         for k, v in self.extras.items():
             if k in ("targets",):
