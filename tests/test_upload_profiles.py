@@ -116,3 +116,81 @@ def test_malformed_and_row_cap(spark, odd):
         assert r.n_records == len(data) and r.n_kept == min(len(data), 200000)
         assert r.last_kept_line == (lines[r.n_kept - 1] if r.n_kept else None)
     assert re.match(r"^\d", "1")
+
+
+TARGETS = ["quality", "target", "label", "outcome", "y", "churn", "converted", "conversion"]
+
+
+def _target(names):
+    for want in TARGETS:
+        hits = [i for i, n in enumerate(names) if n.lower() == want]
+        if hits:
+            return hits[-1]
+    return None
+
+
+def _num(c):
+    if c is None:
+        return None
+    t = c.strip(" ")
+    if re.fullmatch(r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?", t):
+        return float(t) + 0.0
+    return None
+
+
+def test_target_detection_charts_and_correlations(spark, odd):
+    folder, files = odd
+    det = {r.upload_id: (r.target, r.ordinal) for r in U.upload_target_detection(spark, folder).collect()}
+    charts = defaultdict(list)
+    for r in U.upload_target_charts(spark, folder).collect():
+        charts[r.upload_id].append(r)
+    corr = defaultdict(list)
+    for r in U.upload_target_correlations(spark, folder).orderBy("upload_id", "rank").collect():
+        corr[r.upload_id].append((r.feature, r.n, r.r))
+    for u, (names, data, cols, _) in files.items():
+        t = _target(names)
+        assert det[u] == ((names[t], t) if t is not None else (None, None)), u
+        if t is None:
+            assert u not in charts and u not in corr
+            continue
+        ttype = B.infer_type(cols[t])
+        typed = _typed(cols[t], ttype)
+        present = [v for v in typed if v is not None]
+        distinct = set(present)
+        if 1 <= len(distinct) <= 10:
+            got = {r.value: (r.n, r.share) for r in charts[u]}
+            assert all(r.kind == "class" for r in charts[u])
+            assert len(got) == len(distinct)
+            assert sum(n for n, _ in got.values()) == len(present)
+        elif len(distinct) > 10:
+            nums = [v for v in (_num(c) for c in cols[t]) if v is not None]
+            rows = sorted(charts[u], key=lambda r: r.bin)
+            assert all(r.kind == "bin" for r in rows)
+            if nums:
+                assert len(rows) == 20 and sum(r.n for r in rows) == len(nums)
+                counts, _ = np.histogram(nums, bins=20)
+                assert [r.n for r in rows] == list(counts), u
+        # outcome correlations over numeric features
+        y = [_num(c) for c in cols[t]]
+        keep = [i for i, v in enumerate(y) if v is not None]
+        want = []
+        if len({y[i] for i in keep}) >= 2 and len(keep) >= 10:
+            for f, cells in enumerate(cols):
+                ft = B.infer_type(cells)
+                if f == t or ft not in ("bigint", "double"):
+                    continue
+                xs = _typed(cells, ft)
+                pairs = [(float(xs[i]), y[i]) for i in keep if xs[i] is not None]
+                if len(pairs) < 2:
+                    continue
+                a = np.array(pairs)
+                if a[:, 0].std() == 0 or a[:, 1].std() == 0:
+                    continue
+                r = float(np.corrcoef(a[:, 0], a[:, 1])[0, 1])
+                if abs(r) >= 0.15:
+                    want.append((f, names[f], len(pairs), r))
+            want.sort(key=lambda w: (-abs(w[3]), w[0]))
+        got = corr.get(u, [])
+        assert [(g[0], g[1]) for g in got] == [(w[1], w[2]) for w in want[:6]], u
+        for g, w in zip(got, want):
+            assert math.isclose(g[2], w[3], rel_tol=1e-9, abs_tol=1e-12)
