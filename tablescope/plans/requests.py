@@ -108,19 +108,24 @@ def request_overview(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def capped_profile(parsed: U.ParsedUploads, served: DataFrame, key: str, options: ProfileOptions = DEFAULT):
-    """A Dataset keyed by ``key`` over the first ``cap`` records of each served
-    row's upload.  ``served`` holds key, upload_id, cap, target, target_ordinal."""
+def capped_profile(parsed: U.ParsedUploads, served: DataFrame, key, options: ProfileOptions = DEFAULT):
+    """A Dataset keyed by ``key`` (a column or list of columns) over the first
+    ``cap`` records of each served row's upload.  ``served`` holds the key,
+    upload_id, cap, target, target_ordinal."""
+    by = [key] if isinstance(key, str) else list(key)
     recs = parsed.records.filter(F.col("record_no") >= 1)
-    keyed = recs.join(served.select(*dict.fromkeys([key, "upload_id", "cap"])), "upload_id").filter(
-        F.col("record_no") <= F.col("cap")
-    )
-    keyed = keyed.drop("cap")
-    targets = served.filter(F.col("target").isNotNull()).select(key, "target", "target_ordinal")
-    ds, _, _ = typed_dataset(parsed.records.sparkSession, parsed, records=keyed, by=[key], targets=targets, options=options)
+    sel = list(dict.fromkeys([*by, "upload_id", "cap"]))
+    keyed = recs.join(served.select(*sel), "upload_id").filter(F.col("record_no") <= F.col("cap"))
+    if "cap" not in by:
+        keyed = keyed.drop("cap")
+    targets = served.filter(F.col("target").isNotNull()).select(*by, "target", "target_ordinal")
+    ds, _, _ = typed_dataset(parsed.records.sparkSession, parsed, records=keyed, by=by, targets=targets, options=options)
     return ds.materialized().eager()
 
 
+AS_OF = "{as_of}"  # placeholder in a shared report's overview line, filled per request
+
+
 def run_request_batch(spark: SparkSession, folder: str, out_dir: str, options: ProfileOptions = DEFAULT) -> DataFrame:
     """Serve every request once: write a report and a chart list per finished
     request under ``out_dir``, dated by its latest attempt.
@@ -143,11 +148,19 @@ def run_request_batch(spark: SparkSession, folder: str, out_dir: str, options: P
     todo = todo.cache()
     if todo.count():
         run = uuid.uuid4().hex
-        ds = capped_profile(parsed, todo, "request_id", options)
+        # Requests that ask for the same upload, cap and outcome share one
+        # profile; only the date in the overview line differs per request.
+        prof_key = ["upload_id", "cap", "tkey"]
+        todo = todo.withColumn("tkey", F.coalesce(F.col("target_ordinal"), F.lit(-1)))
+        profiles = todo.select(*prof_key, "target", "target_ordinal").distinct()
+        ds = capped_profile(parsed, profiles, prof_key, options)
         names = registry.dropDuplicates(["upload_id"]).select("upload_id", F.col("file_name").alias("dataset_name"))
-        meta = todo.join(names, "upload_id", "left").select("request_id", "dataset_name", "as_of")
-        lines = findings.report(ds, meta, options)
-        charts = findings.chart_manifest(ds, options)
+        meta = profiles.join(names, "upload_id", "left").select(*prof_key, "dataset_name", F.lit(AS_OF).alias("as_of"))
+        shared = findings.report(ds, meta, options)
+        lines = todo.select("request_id", *prof_key, "as_of").join(shared, prof_key).select(
+            "request_id", "line_no", F.replace(F.col("line"), F.lit(AS_OF), F.col("as_of").cast("string")).alias("line")
+        )
+        charts = todo.select("request_id", *prof_key).join(findings.chart_manifest(ds, options), prof_key).drop(*prof_key)
         write_reports(lines, charts, "request_id", os.path.join(out_dir, "runs", f"run={run}"))
         todo.select("request_id", F.lit(run).alias("run")).write.mode("append").parquet(ledger)
     todo.unpersist()

@@ -88,6 +88,9 @@ def test_request_batch_rerun_writes_nothing_twice(spark, sf0001, tmpdir_run):
     done = {r.request_id for r in st.filter("status = 'done'").collect()}
     lines = R.served_reports(spark, out)
     assert {r.request_id for r in lines.select("request_id").distinct().collect()} == done
+    dates = {r.request_id: str(r.as_of) for r in st.collect()}
+    for r in lines.filter("line_no = 2").collect():
+        assert f"Date: {dates[r.request_id]};" in r.line
     n1 = lines.count()
     R.run_request_batch(spark, sf0001, out)
     lines2 = R.served_reports(spark, out)
