@@ -496,3 +496,13 @@ b AS (SELECT i AS bin, edges[i] AS lo, edges[i + 1] AS hi FROM e, range(1, len(e
 SELECT CAST(b.bin AS INTEGER) AS bin, b.lo, b.hi,
        CAST(count(v.x) FILTER (WHERE (b.bin = 1 AND v.x >= b.lo AND v.x <= b.hi) OR (b.bin > 1 AND v.x > b.lo AND v.x <= b.hi)) AS BIGINT) AS n
 FROM b, v GROUP BY b.bin, b.lo, b.hi"""
+
+
+def column_histograms_of(spark: SparkSession, folder: str, name: str = WINE, n_bins: int = 20) -> DataFrame:
+    """Equal-width histogram of every numeric column (the data behind
+    per-column distribution charts): column_name, bin, lo, hi, n.  Bins are
+    [lo, hi) over [min, max], the last closed; all bins are returned."""
+    ds = dataset(spark, folder, name)
+    h = bins.histogram(ds.numeric_cells().select(*ds.keys, "x"), ds.keys, n_bins)
+    names = ds.numeric_columns.select(*ds.keys, "column_name")
+    return h.join(F.broadcast(names), ds.keys).select("column_name", "bin", "lo", "hi", "n")

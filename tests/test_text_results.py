@@ -123,3 +123,17 @@ def test_date_columns_match_python(spark, sf001):
             best = max(order, key=lambda f: (counts[f], -order.index(f))) if counts else None
             assert abs(got[c].parse_rate - rate) < 1e-12 and got[c].format == best, (table, c)
             assert got[c].is_date == (rate >= 0.9)
+
+
+def test_column_histograms_match_numpy(spark, sf001):
+    import numpy as np
+
+    df = pq.read_table(os.path.join(sf001, "wine_samples.parquet")).to_pandas()
+    got = {}
+    for r in P.column_histograms_of(spark, sf001).collect():
+        got.setdefault(r.column_name, {})[r.bin] = r.n
+    assert len(got) == 15
+    for c, bins_ in got.items():
+        x = np.array([float(v) for v in df[c] if v is not None and v == v])
+        counts, _ = np.histogram(x, bins=20)
+        assert [bins_[b] for b in range(1, 21)] == list(counts), c
