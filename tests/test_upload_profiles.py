@@ -194,3 +194,87 @@ def test_target_detection_charts_and_correlations(spark, odd):
         assert [(g[0], g[1]) for g in got] == [(w[1], w[2]) for w in want[:6]], u
         for g, w in zip(got, want):
             assert math.isclose(g[2], w[3], rel_tol=1e-9, abs_tol=1e-12)
+
+
+def _skew(x):
+    m = len(x)
+    if m < 3:
+        return None
+    if x.min() == x.max():
+        return 0.0
+    d = x - x.mean()
+    m2, m3 = (d ** 2).mean(), (d ** 3).mean()
+    return math.sqrt(m * (m - 1)) / (m - 2) * m3 / m2 ** 1.5
+
+
+def test_quality_and_distribution(spark, odd):
+    folder, files = odd
+    scan = defaultdict(dict)
+    for r in U.upload_quality_scan(spark, folder).collect():
+        scan[r.upload_id][(r.rule, r.column_name)] = r.value
+    ins = defaultdict(dict)
+    for r in U.upload_distribution_insights(spark, folder).collect():
+        ins[r.upload_id][(r.rule, r.rank)] = (r.column_name, r.value)
+    for u, (names, data, cols, _) in files.items():
+        types = [B.infer_type(c) for c in cols]
+        typed = [_typed(c, t) for c, t in zip(cols, types)]
+        rows = list(zip(*typed)) if typed else []
+        dups = len(rows) - len(set(rows))
+        assert scan[u].get(("duplicates", None)) == (float(dups) if dups else None), u
+        skews, rates = [], []
+        for i, (t, vals) in enumerate(zip(types, typed)):
+            if t not in ("bigint", "double"):
+                continue
+            x = np.array([float(v) for v in vals if v is not None])
+            s = _skew(x) if len(x) else None
+            if s is not None:
+                skews.append((-abs(s), i, s))
+            if len(x):
+                q1, q3 = np.quantile(x, [0.25, 0.75])
+                lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+                rates.append((-(((x < lo).sum() + (x > hi).sum()) / len(x)), i))
+        want_skew = [(names[i], s) for _, i, s in sorted(skews)[:6] if abs(s) >= 1.0]
+        got_skew = [ins[u][("skew", k)] for k in range(1, 7) if ("skew", k) in ins[u]]
+        assert [g[0] for g in got_skew] == [w[0] for w in want_skew], u
+        for g, w in zip(got_skew, want_skew):
+            assert math.isclose(g[1], w[1], rel_tol=1e-6)
+        want_out = [(names[i], -r) for r, i in sorted(rates)[:6] if -r >= 0.02]
+        got_out = [ins[u][("outliers", k)] for k in range(1, 7) if ("outliers", k) in ins[u]]
+        assert [(g[0], round(g[1], 12)) for g in got_out] == [(w[0], round(w[1], 12)) for w in want_out], u
+
+
+def test_binned_driver(spark, odd):
+    folder, files = odd
+    got = defaultdict(list)
+    for r in U.upload_binned_driver(spark, folder).orderBy("upload_id", "bin").collect():
+        got[r.upload_id].append((r.feature, r.bin, r.n, r.mean_target))
+    for u, (names, data, cols, _) in files.items():
+        t = _target(names)
+        want = []
+        if t is not None:
+            y = [_num(c) for c in cols[t]]
+            if len({v for v in y if v is not None}) >= 2:
+                best = None
+                for f, cells in enumerate(cols):
+                    ft = B.infer_type(cells)
+                    if f == t or ft not in ("bigint", "double"):
+                        continue
+                    xs = _typed(cells, ft)
+                    pairs = np.array([(float(xs[i]), y[i]) for i in range(len(y)) if xs[i] is not None and y[i] is not None])
+                    if len(pairs) < 2 or pairs[:, 0].std() == 0 or pairs[:, 1].std() == 0:
+                        continue
+                    r = abs(float(np.corrcoef(pairs[:, 0], pairs[:, 1])[0, 1]))
+                    if best is None or r > best[0]:
+                        best = (r, f, pairs)
+                if best is not None:
+                    _, f, pairs = best
+                    if len(pairs) >= 30 and len(set(pairs[:, 0])) >= 8:
+                        edges = sorted(set(np.quantile(pairs[:, 0], [i / 8 for i in range(9)])))
+                        b = np.maximum(np.searchsorted(np.array(edges), pairs[:, 0], side="left"), 1)
+                        for k in sorted(set(b)):
+                            sel = pairs[b == k]
+                            want.append((names[f], int(k), len(sel), float(sel[:, 1].mean())))
+        g = got.get(u, [])
+        assert [(a, b_, n) for a, b_, n, _ in g] == [(a, b_, n) for a, b_, n, _ in want], u
+        for x1, x2 in zip(g, want):
+            assert math.isclose(x1[3], x2[3], rel_tol=1e-9, abs_tol=1e-12)
