@@ -349,15 +349,6 @@ def upload_distribution_insights(spark: SparkSession, folder: str) -> DataFrame:
     return distribution_insights(load(spark, folder).dataset).select("upload_id", "rule", "rank", "column_name", "value", "label")
 
 
-def duplicate_records(ds: Dataset) -> DataFrame:
-    """by, n_duplicates over whole typed records (missing equals missing)."""
-    recs = ds.cells.groupBy(*ds.by, "record_no").agg(
-        F.array_sort(F.collect_list(F.struct("ordinal", "key"))).alias("row")
-    )
-    g = recs.groupBy(*ds.by, "row").agg(F.count(F.lit(1)).alias("c"))
-    return g.groupBy(*ds.by).agg(F.sum(F.col("c") - 1).cast("bigint").alias("n_duplicates"))
-
-
 def quality_scan(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     ids = quality.id_columns(ds, options).join(columns.column_profile(ds).select(*ds.keys, "n_distinct"), ds.keys).select(
         *ds.by, F.lit("id").alias("rule"), "ordinal", "column_name", F.col("n_distinct").cast("double").alias("value")
@@ -368,7 +359,9 @@ def quality_scan(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     miss = quality.high_missing_columns(ds, options).select(
         *ds.by, F.lit("high_missing").alias("rule"), "ordinal", "column_name", F.col("null_frac").alias("value")
     )
-    dup = duplicate_records(ds).filter(F.col("n_duplicates") > 0).select(
+    from tablescope.operators.findings import duplicates
+
+    dup = duplicates(ds).filter(F.col("n_duplicates") > 0).select(
         *ds.by, F.lit("duplicates").alias("rule"), F.lit(None).cast("int").alias("ordinal"),
         F.lit(None).cast("string").alias("column_name"), F.col("n_duplicates").cast("double").alias("value"),
     )
