@@ -19,3 +19,41 @@ def test_column_pruning_reaches_scan(spark, sf0001):
     plan = _plan(P.equal_width_bins_of(spark, sf0001))
     scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
     assert scans and all("ReadSchema: struct<support_minutes:double>" in s for s in scans)
+
+
+def _jobs(spark, group, action):
+    sc = spark.sparkContext
+    sc.setJobGroup(group, group)
+    try:
+        action()
+    finally:
+        sc.setLocalProperty("spark.jobGroup.id", None)
+    return len(sc.statusTracker().getJobIdsForGroup(group))
+
+
+def test_job_count_does_not_grow_with_columns(spark):
+    from tablescope.operators import columns, correlate, stats
+    from tablescope.operators.dataset import from_table
+
+    def run(k, tag):
+        rows = [tuple(float((i * (j + 3)) % 17) for j in range(k)) for i in range(200)]
+        df = spark.createDataFrame(rows, ", ".join(f"c{j} double" for j in range(k)))
+        ds = from_table(df, f"t{k}")
+        return _jobs(spark, tag, lambda: (columns.column_profile(ds).collect(), stats.quantiles(ds).collect(),
+                                          correlate.correlation_matrix(ds).collect()))
+
+    assert run(3, "cols3") == run(12, "cols12")
+
+
+def test_windows_are_partitioned(spark, sf0001):
+    """Every window has partition columns: the first item of its spec is a
+    partition column, not a sort key or the frame."""
+    seen = 0
+    for fn in (P.top_values_of, P.numeric_quantiles_of, P.top_correlations_of, U.upload_top_values):
+        for line in _plan(fn(spark, sf0001)).splitlines():
+            for spec in line.split("windowspecdefinition(")[1:]:
+                first = spec.split(",")[0].strip()
+                seen += 1
+                assert not first.startswith("specifiedwindowframe"), line
+                assert not first.endswith(("ASC NULLS FIRST", "DESC NULLS LAST", "ASC", "DESC")), line
+    assert seen > 0
