@@ -101,3 +101,12 @@ def test_report_job_and_api(spark, tmpdir_run):
     rep = tablescope.report(df, "t", as_of="2026-01-02").orderBy("line_no").collect()
     assert rep[0].line == "Dataset overview:" and rep[1].line.startswith("- Name: t; Date: 2026-01-02")
     assert tablescope.charts(df, "t").filter(F.col("chart") == "target").count() == 1
+
+
+def test_command_line(spark, tmpdir_run):
+    p = os.path.join(tmpdir_run, "in.csv")
+    _write(p, ROWS, ",")
+    out = os.path.join(tmpdir_run, "cli")
+    assert jobs.main(["--input", p, "--output", out, "--max-rows", "2"]) == 0
+    text = [r.value for r in spark.read.text(os.path.join(out, "text")).collect()]
+    assert text[0] == "Dataset overview:" and "Shape: 2 rows x 3 columns" in text[1]
