@@ -120,8 +120,9 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         F.col("types")[F.col("ordinal")].alias("dtype"),
     )
     xl = F.when((F.col("dtype") == "bigint") & ~U.is_missing_cell(F.col("cell")), F.col("cell").try_cast("bigint"))
+    # Column names live in the column table; cells carry only the ordinal.
     cells = cells.select(
-        *by, "record_no", "ordinal", "column_name", "cell",
+        *by, "record_no", "ordinal", "cell",
         x_of(F.col("cell"), F.col("dtype")).alias("x"), key_of(F.col("cell"), F.col("dtype")).alias("key"),
         xl.alias("xl"),
     )
