@@ -506,3 +506,16 @@ def column_histograms_of(spark: SparkSession, folder: str, name: str = WINE, n_b
     h = bins.histogram(ds.numeric_cells().select(*ds.keys, "x"), ds.keys, n_bins)
     names = ds.numeric_columns.select(*ds.keys, "column_name")
     return h.join(F.broadcast(names), ds.keys).select("column_name", "bin", "lo", "hi", "n")
+_NUM = r"[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?"
+TARGET_SUMMARY_SQL = f"""
+SELECT 'wine_samples' AS table_name, 'quality' AS target, CAST(count(quality) AS BIGINT) AS non_null,
+       CAST(count(DISTINCT quality) AS BIGINT) AS n_distinct, CAST(count(DISTINCT quality) AS BIGINT) AS n_distinct_numeric
+FROM wine_samples
+UNION ALL
+SELECT 'subscriber_extract', 'Churn', CAST(count("Churn") AS BIGINT), CAST(count(DISTINCT "Churn") AS BIGINT),
+       CAST(count(DISTINCT CASE WHEN regexp_full_match(trim("Churn"), '{_NUM}') THEN CAST(trim("Churn") AS DOUBLE) END) AS BIGINT)
+FROM subscriber_extract
+UNION ALL
+SELECT 'campaign_results', 'Conversion', CAST(count({_x("Conversion")}) AS BIGINT),
+       CAST(count(DISTINCT {_x("Conversion")} + 0.0) AS BIGINT), CAST(count(DISTINCT {_x("Conversion")} + 0.0) AS BIGINT)
+FROM campaign_results"""

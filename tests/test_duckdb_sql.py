@@ -35,6 +35,7 @@ CASES = [
     ("value_frequencies", P.value_frequencies_of, P.VALUE_FREQUENCIES_SQL, ["column_name", "value"]),
     ("quantile_bins", P.quantile_bins_of, P.QUANTILE_BINS_SQL, ["bin"]),
     ("upload_validation", G.upload_validation, G.UPLOAD_VALIDATION_SQL, ["upload_id"]),
+    ("target_summary", P.target_summary_all, P.TARGET_SUMMARY_SQL, ["table_name"]),
 ]
 
 # Columns whose values are 19-digit ids: their moments depend on summation
