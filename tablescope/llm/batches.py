@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +18,7 @@ SLICE_BYTES = 4 << 20
 def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
     """``(start, length)`` of runs of rows holding about ``SLICE_BYTES`` (one row at least)."""
     start = size = 0
-    for i, n in enumerate(pa.compute.binary_length(texts).to_pylist()):
+    for i, n in enumerate(pc.binary_length(texts).to_pylist()):
         size += n or 0
         if size >= SLICE_BYTES:
             yield start, i + 1 - start
