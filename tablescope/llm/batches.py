@@ -32,7 +32,8 @@ def map_texts(df: DataFrame, text: str, fields: list[T.StructField], make: Calla
 
     ``make()`` runs once per task and returns a function from a list of UTF-8
     byte strings (null texts are empty) to one Arrow array per field.  A column
-    of ``df`` that has the name of a new field is replaced.
+    of ``df`` that has the name of a new field is replaced; to keep the text,
+    put it among ``fields``.
     """
     new = {f.name for f in fields}
     keep = [c for c in df.columns if c != text and c not in new]
