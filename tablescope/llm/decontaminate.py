@@ -211,7 +211,7 @@ def find_items(
         part = [(r.i, bytes(r.t)) for r in rows]
         if passes == 1:
             return _search_pass(found, part, text, window, "")
-        found = materialize(_search_pass(found.withColumn("_searched", F.col(text)), part, "_searched", window, str(k)), "searched")
+        found = materialize(_search_pass(found.withColumn("_pass", F.col(text)), part, "_pass", window, str(k)), "searched")
     spans = F.array_sort(F.flatten(F.array(*[f"spans{k}" for k in range(passes)])))
     # Spans of different passes may overlap: walk them in order and join what touches.
     merged = F.aggregate(
@@ -242,8 +242,7 @@ def benchmark_hits(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents in which no benchmark item occurs, unchanged."""
-    benchmark = read_table(spark, folder, "benchmark")
-    held = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col("text"))
-    return find_items(held, benchmark).filter(F.size("spans") == 0).select("row.*")
+    found = find_items(docs.withColumn("_searched", F.col("text")), benchmark, "_searched")
+    return found.filter(F.size("spans") == 0).select(*[F.col(f"`{c}`") for c in docs.columns])
