@@ -98,11 +98,11 @@ def threshold(scores: DataFrame) -> float:
     all_a, all_b = sum(r.a for r in bins), sum(r.b for r in bins)
     if not all_a or not all_b:
         return 0.0
-    best, at, lost, kept = 1.0, bins[0].bin, 0, all_b
+    best, at, lost, kept, last = 1.0, bins[0].bin, 0, all_b, bins[0].bin
     for r in bins:
-        if lost / all_a + kept / all_b < best:
-            best, at = lost / all_a + kept / all_b, r.bin
-        lost, kept = lost + r.a, kept - r.b
+        if lost / all_a + kept / all_b < best:  # halfway between the scores on both sides
+            best, at = lost / all_a + kept / all_b, (last + 1 + r.bin) / 2
+        lost, kept, last = lost + r.a, kept - r.b, r.bin
     return at / _STEPS
 
 

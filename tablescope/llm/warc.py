@@ -7,8 +7,9 @@ them.  Long messages are cut into segments: the record itself and numbered
 segments by origin, puts them in order, checks the total length and undoes the
 chunked framing.
 
-Spark's text source writes and reads the archives, with the line between two
-records as separator.  The writer never produces this line inside a record.
+Spark's text source writes and reads the archives.  It parts them where a record's
+first words stand; a record in which they occur again is put together by its
+length, and the writer never produces them inside a record.
 """
 
 from __future__ import annotations
@@ -27,17 +28,17 @@ SEGMENT, CHUNK = 32 << 10, 8 << 10
 #: Shorter payloads are stored again rather than referred to.
 REVISIT_FROM = 1000
 
-_VERSION, _END, _MARK = b"WARC/1.1", b"\r\n\r\n", b"\r\n\r\nWARC/"
+_VERSION, _END, _MARK = b"WARC/1.1", b"\r\n\r\n", b"WARC/1."
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 _SAME = b"http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
 def chunked(content: bytes, size: int = CHUNK) -> bytes:
-    """``content`` in chunked transfer coding, cut also where it holds the start of a record."""
+    """``content`` in chunked transfer coding, cut also within what would read as the start of a record."""
     cuts = {*range(0, len(content), size), len(content)}
     at = content.find(_MARK)
     while at >= 0:
-        cuts.add(at + len(_END))
+        cuts.add(at + 4)
         at = content.find(_MARK, at + 1)
     places = sorted(cuts)
     parts = (b"%x\r\n%b\r\n" % (b - a, content[a:b]) for a, b in zip(places, places[1:]))
@@ -89,11 +90,7 @@ def page_records(key: int | None, url: str | None, html: bytes, digest: str, res
         yield _record([(b"WARC-Type", b"revisit"), *common, *refers], _HTTP)
         return
     message = _HTTP + chunked(html)
-    places = [0]
-    while len(message) - places[-1] > segment:
-        at = places[-1] + segment
-        places.append(at + message.startswith(b"WARC/", at))
-    parts = [message[a:b] for a, b in zip(places, [*places[1:], None])]
+    parts = [message[i:i + segment] for i in range(0, len(message), segment)]
     yield _record([(b"WARC-Type", b"response"), *common, (b"WARC-Segment-Number", 1 if len(parts) > 1 else None)], parts[0])
     for n, part in enumerate(parts[1:], 2):
         total = len(message) if n == len(parts) else None
@@ -126,17 +123,25 @@ def write_archives(
     records.write.text(path, compression=compression, lineSep=_END.decode())
 
 
-def _parsed(lines: Iterator[bytes]) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
-    """Header fields and block of every record."""
-    for line in lines:
-        head, _, block = line.partition(_END)
+def _parsed(pieces: Iterator[bytes]) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
+    """Header fields and block of every record, from what stands between first words."""
+    for piece in pieces:
+        if not piece.strip():
+            continue
+
+        def more() -> bytes:
+            following = next(pieces, None)
+            if following is None:
+                raise ValueError(f"a record is shorter than its length says: {piece[:200]!r}")
+            return _MARK + following
+
+        while _END not in piece:
+            piece += more()
+        head, _, block = piece.partition(_END)
         fields = {k.lower(): v.strip() for k, _, v in (f.partition(b":") for f in head.split(b"\r\n")[1:])}
         size = int(fields[b"content-length"])
-        while len(block) < size:  # the separator stood inside this record
-            more = next(lines, None)
-            if more is None:
-                raise ValueError(f"record {fields.get(b'warc-record-id')} is shorter than its length says")
-            block += _MARK + more
+        while len(block) < size:
+            block += more()
         yield fields, block[:size]
 
 
@@ -213,8 +218,8 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     write_archives(read_table(spark, folder, "pages"), path)
     found = materialize(read_archives(spark, path).select(
         "record_id", "record_type", "page_id", "refers_to", F.length("payload").cast("long").alias("n"), F.sha1("payload").alias("sha1")), "records")
-    stored = found.filter("record_type = 'response'").dropDuplicates(["record_id"]).select(
-        F.col("record_id").alias("refers_to"), F.col("page_id").alias("to"), F.col("n").alias("to_n"), F.col("sha1").alias("to_sha1"))
+    stored = materialize(found.filter("record_type = 'response'").dropDuplicates(["record_id"]).select(
+        F.col("record_id").alias("refers_to"), F.col("page_id").alias("to"), F.col("n").alias("to_n"), F.col("sha1").alias("to_sha1")), "responses")
     return found.join(stored, "refers_to", "left").select(
         "page_id", F.when(F.col("record_type") == "revisit", F.col("to_n")).otherwise(F.col("n")).alias("payload_bytes"),
         F.when(F.col("record_type") == "revisit", F.col("to_sha1")).otherwise(F.col("sha1")).alias("payload_digest"),
