@@ -33,7 +33,7 @@ from tablescope.sources.tables import read_table
 #: Bytes of the shortest repeat that is removed.
 LENGTH = 100
 #: Bytes of text for each group of digits that a task sorts.
-GROUP_BYTES = 8 << 20
+GROUP_BYTES = 2 << 20
 #: Packs that may share a digit before its windows are dealt out one by one.
 CROWDED = 2000
 #: Windows handled at a time.
