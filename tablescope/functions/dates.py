@@ -12,14 +12,14 @@ MONTHS = ("jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct",
 # (format name, pattern, group order of year, month, day, hour, minute, second).
 # M and d take one or two digits; MMM is a month abbreviation in any case.
 DATE_FORMATS = (
-    ("yyyy-MM-dd", r"^(\d{4})-(\d{2})-(\d{2})$", ("y", "m", "d")),
-    ("yyyy-MM-dd HH:mm:ss", r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$", ("y", "m", "d", "H", "M", "S")),
-    ("yyyy/M/d", r"^(\d{4})/(\d{1,2})/(\d{1,2})$", ("y", "m", "d")),
-    ("M/d/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("m", "d", "y")),
-    ("d/M/yyyy", r"^(\d{1,2})/(\d{1,2})/(\d{4})$", ("d", "m", "y")),
-    ("d.M.yyyy", r"^(\d{1,2})\.(\d{1,2})\.(\d{4})$", ("d", "m", "y")),
-    ("MMM d, yyyy", r"^([A-Za-z]{3}) (\d{1,2}), (\d{4})$", ("b", "d", "y")),
-    ("d MMM yyyy", r"^(\d{1,2}) ([A-Za-z]{3}) (\d{4})$", ("d", "b", "y")),
+    ("yyyy-MM-dd", r"\A(\d{4})-(\d{2})-(\d{2})\z", ("y", "m", "d")),
+    ("yyyy-MM-dd HH:mm:ss", r"\A(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z", ("y", "m", "d", "H", "M", "S")),
+    ("yyyy/M/d", r"\A(\d{4})/(\d{1,2})/(\d{1,2})\z", ("y", "m", "d")),
+    ("M/d/yyyy", r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z", ("m", "d", "y")),
+    ("d/M/yyyy", r"\A(\d{1,2})/(\d{1,2})/(\d{4})\z", ("d", "m", "y")),
+    ("d.M.yyyy", r"\A(\d{1,2})\.(\d{1,2})\.(\d{4})\z", ("d", "m", "y")),
+    ("MMM d, yyyy", r"\A([A-Za-z]{3}) (\d{1,2}), (\d{4})\z", ("b", "d", "y")),
+    ("d MMM yyyy", r"\A(\d{1,2}) ([A-Za-z]{3}) (\d{4})\z", ("d", "b", "y")),
 )
 
 FORMAT_NAMES = [f[0] for f in DATE_FORMATS]

@@ -10,8 +10,8 @@ from tablescope.options import BOOLEAN_TOKENS, MISSING_TOKENS
 
 # A number as text: optional sign, digits with optional fraction (or a fraction
 # alone), optional exponent.
-NUMBER_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
-INTEGER_PATTERN = r"^[+-]?\d+$"
+NUMBER_PATTERN = r"\A[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
+INTEGER_PATTERN = r"\A[+-]?\d+\z"
 
 INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
 FLOATING_TYPES = (T.FloatType, T.DoubleType, T.DecimalType)

@@ -48,6 +48,11 @@ def _pairs_of(nums):
     )
 
 
+def _vectors(ds: Dataset) -> DataFrame:
+    """Values to correlate; a shift of a whole column changes no correlation."""
+    return ds.extras["centred"]() if "centred" in ds.extras else ds.vectors
+
+
 def pair_moments(ds: Dataset) -> DataFrame:
     """by, a, b, n, sxy, sxx, syy for every numeric pair a < b (n = 0 included).
 
@@ -61,11 +66,11 @@ def pair_moments(ds: Dataset) -> DataFrame:
         if ds.static is not None:
             nums = [i for i, _, _, num in ds.static if num]
             lit_nums = F.array(*[F.lit(i) for i in nums]) if nums else F.array().cast("array<int>")
-            rows = ds.vectors.select(*ds.by, "v", lit_nums.alias("nums"))
+            rows = _vectors(ds).select(*ds.by, "v", lit_nums.alias("nums"))
             nums_df = ds.rows.select(*ds.by, lit_nums.alias("nums"))
         else:
             nums_df = _numeric_ordinals(ds)
-            rows = ds.vectors.join(nums_df, ds.by)
+            rows = _vectors(ds).join(nums_df, ds.by)
         rows = rows.select(
             *ds.by,
             F.inline(F.transform(_pairs_of(F.col("nums")), lambda p: F.struct(
@@ -114,7 +119,7 @@ def target_moments(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
         ts = target_summary(ds, options).filter(F.col("target").isNotNull())
         v = F.col("v")
         t = F.col("t")
-        rows = ds.vectors.filter(t.isNotNull())
+        rows = _vectors(ds).filter(t.isNotNull())
         if ds.static is not None:
             t_ord = ds.extras.get("static_target_ordinal")
             feats = [i for i, _, _, num in ds.static if num and i != t_ord]
@@ -126,7 +131,7 @@ def target_moments(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
                 F.col("ordinal") != F.col("target_ordinal")
             ).groupBy(*ds.by).agg(F.array_sort(F.collect_list("ordinal")).alias("feats"))
             rows = rows.join(feats_df, ds.by)
-        n_rows = ds.vectors.filter(t.isNotNull()).groupBy(*ds.by).agg(F.count(F.lit(1)).alias("n_target_rows"))
+        n_rows = _vectors(ds).filter(t.isNotNull()).groupBy(*ds.by).agg(F.count(F.lit(1)).alias("n_target_rows"))
         long = rows.select(
             *ds.by, t.alias("y"),
             F.inline(F.transform(F.col("feats"), lambda f: F.struct(f.alias("f"), v[f].alias("x")))),

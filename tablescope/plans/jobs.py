@@ -30,7 +30,7 @@ def _served(parsed: U.ParsedUploads, names: DataFrame, max_rows: int | None, tar
     """upload_id, cap, target, target_ordinal, dataset_name for files with a header."""
     from tablescope.operators.target import target_priority
 
-    cap = F.lit(max_rows if max_rows else 2**31 - 1)
+    cap = F.lit(max_rows).cast("bigint")
     cols = parsed.headers.select("upload_id", F.posexplode("names").alias("ordinal", "column_name"))
     if target is None:
         c = cols.withColumn("prio", target_priority(F.col("column_name"), options)).filter(F.col("prio").isNotNull())
@@ -68,13 +68,13 @@ def profile_csv_files(spark: SparkSession, paths, out_dir: str, max_rows: int |
 
 def profile_report_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """The report job over every uploaded file in ``folder`` (as the command
-    line would run it per file, with its default 200,000-row cap)."""
+    line would run it per file: all records of each)."""
     from tablescope.operators.stage import scratch_path
 
     lines = read_table(spark, folder, "upload_lines")
     names = read_table(spark, folder, "uploads").dropDuplicates(["upload_id"]).select(
         "upload_id", F.col("file_name").alias("dataset_name"))
-    rep, charts = report_lines(lines, names, DEFAULT.row_cap)
+    rep, charts = report_lines(lines, names)
     out = out_dir or scratch_path(spark, "reports")
     write_reports(rep, charts, "upload_id", out)
     return spark.read.parquet(os.path.join(out, "lines")).select("upload_id", "line_no", "line")

@@ -110,12 +110,12 @@ def request_overview(spark: SparkSession, folder: str) -> DataFrame:
 
 def capped_profile(parsed: U.ParsedUploads, served: DataFrame, key, options: ProfileOptions = DEFAULT):
     """A Dataset keyed by ``key`` (a column or list of columns) over the first
-    ``cap`` records of each served row's upload.  ``served`` holds the key,
+    ``cap`` records, all where it is null, of each served row's upload.  ``served`` holds the key,
     upload_id, cap, target, target_ordinal."""
     by = [key] if isinstance(key, str) else list(key)
     recs = parsed.records.filter(F.col("record_no") >= 1)
     sel = list(dict.fromkeys([*by, "upload_id", "cap"]))
-    keyed = recs.join(served.select(*sel), "upload_id").filter(F.col("record_no") <= F.col("cap"))
+    keyed = recs.join(served.select(*sel), "upload_id").filter(F.col("cap").isNull() | (F.col("record_no") <= F.col("cap")))
     if "cap" not in by:
         keyed = keyed.drop("cap")
     targets = served.filter(F.col("target").isNotNull()).select(*by, "target", "target_ordinal")

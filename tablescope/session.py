@@ -52,8 +52,11 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     ``fallback`` is meant for local runs and tests; on a cluster the folder
     comes from ``spark.checkpoint.dir``.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    d = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not d:
+        if not fallback and not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder shared by the cluster")
         d = fallback or tempfile.mkdtemp(prefix="tablescope-ckpt-")
         spark.conf.set("spark.checkpoint.dir", d)
     spark.sparkContext.setCheckpointDir(d)

@@ -52,14 +52,14 @@ def _field(d: str, q: str) -> str:
 def _ends_outside(d: str, q: str) -> str:
     """A line that starts outside quotes and ends outside them."""
     f = _field(d, q)
-    return rf"\A(?:{f}{_esc(d)})*{f}\z"
+    return rf"\A(?:{f}{_esc(d)})*+{f}\z"
 
 
 def _ends_outside_from_inside(d: str, q: str) -> str:
     """A line that starts inside a quoted field and ends outside quotes."""
     f = _field(d, q)
     dq, qq = _esc(d), _esc(q)
-    return rf"\A[^{qq}]*+(?:{qq}{qq}[^{qq}]*+)*+{qq}[^{dq}]*+(?:{dq}{f})*\z"
+    return rf"\A[^{qq}]*+(?:{qq}{qq}[^{qq}]*+)*+{qq}[^{dq}]*+(?:{dq}{f})*+\z"
 
 
 def _split_pattern(d: str, q: str) -> str:
@@ -104,9 +104,8 @@ def decoded_lines(lines: DataFrame, enc: DataFrame) -> DataFrame:
 
 
 def _count_outside(text: Column, d: str, q: str) -> Column:
-    qq = _esc(q)
-    stripped = F.regexp_replace(text, f"{qq}[^{qq}]*+(?:{qq}{qq}[^{qq}]*+)*+{qq}", "")
-    return F.length(stripped) - F.length(F.replace(stripped, F.lit(d), F.lit("")))
+    """Delimiters between fields; a quote inside an unquoted field opens nothing."""
+    return F.size(F.regexp_extract_all(F.concat(F.lit(d), text), F.lit(_split_pattern(d, q)), F.lit(1))) - 1
 
 
 def dialects(text_lines: DataFrame, options: ProfileOptions = DEFAULT) -> DataFrame:
@@ -131,7 +130,7 @@ def dialects(text_lines: DataFrame, options: ProfileOptions = DEFAULT) -> DataFr
     sample = sample.filter((n_dq % 2 == 0) & (n_sq % 2 == 0))
     cands = "[,;\\t|]"
     wrapped = {
-        q: F.col("text").rlike(f"(^|{cands}){_esc(q)}(?:[^{_esc(q)}]|{_esc(q)}{_esc(q)})*{_esc(q)}({cands}|$)")
+        q: F.col("text").rlike(f"(^|{cands}){_esc(q)}[^{_esc(q)}]*+(?:{_esc(q)}{_esc(q)}[^{_esc(q)}]*+)*+{_esc(q)}({cands}|$)")
         for q in QUOTES
     }
     per_file = sample.groupBy("upload_id").agg(

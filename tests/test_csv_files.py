@@ -93,13 +93,13 @@ def test_report_job_and_api(spark, tmpdir_run):
     out = os.path.join(tmpdir_run, "out")
     lines = jobs.profile_csv_files(spark, [p], out, as_of="2026-01-02")
     text = [r.value for r in spark.read.text(os.path.join(out, "text")).collect()]
-    assert text[0] == "Dataset overview:" and "Name: wine.csv; Date: 2026-01-02" in text[1]
+    assert text[0] == "Table:" and "Name: wine.csv; Date: 2026-01-02" in text[1]
     assert lines.count() == len(text)
     charts = spark.read.text(os.path.join(out, "charts")).collect()
     assert len(charts) == 1 and charts[0].value.startswith("[")
     df = spark.createDataFrame([(float(i), i % 3) for i in range(40)], "x double, quality int")
     rep = tablescope.report(df, "t", as_of="2026-01-02").orderBy("line_no").collect()
-    assert rep[0].line == "Dataset overview:" and rep[1].line.startswith("- Name: t; Date: 2026-01-02")
+    assert rep[0].line == "Table:" and rep[1].line.startswith("- Name: t; Date: 2026-01-02")
     assert tablescope.charts(df, "t").filter(F.col("chart") == "target").count() == 1
 
 
@@ -109,4 +109,4 @@ def test_command_line(spark, tmpdir_run):
     out = os.path.join(tmpdir_run, "cli")
     assert jobs.main(["--input", p, "--output", out, "--max-rows", "2"]) == 0
     text = [r.value for r in spark.read.text(os.path.join(out, "text")).collect()]
-    assert text[0] == "Dataset overview:" and "Shape: 2 rows x 3 columns" in text[1]
+    assert text[0] == "Table:" and "Shape: 2 rows x 3 columns" in text[1]
