@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablescope.functions import values as V
-from tablescope.operators.columns import frequencies
+from tablescope.operators.columns import target_frequencies
 from tablescope.operators.correlate import strongest_driver
 from tablescope.operators.dataset import Dataset
 from tablescope.operators.quantiles import exact_quantiles
-from tablescope.operators.target import target_summary
+from tablescope.operators.target import target_summary, targets
 from tablescope.options import DEFAULT, ProfileOptions
 
 
@@ -20,11 +20,17 @@ def _count_below(edges: Column, x: Column, strict: bool = True) -> Column:
     return F.size(F.filter(edges, lambda e: e <= x))
 
 
-def quantile_edges(long: DataFrame, keys: list[str], n_bins: int, options: ProfileOptions = DEFAULT) -> DataFrame:
+def _per_group(df: DataFrame, few_groups: bool) -> DataFrame:
+    """One row per group, sent to every task where the number of groups is bounded."""
+    return F.broadcast(df) if few_groups else df
+
+
+def quantile_edges(long: DataFrame, keys: list[str], n_bins: int, options: ProfileOptions = DEFAULT,
+                   few_groups: bool = False) -> DataFrame:
     """keys, m, edges: distinct interpolated quantiles at 0, 1/n, ..., 1, ascending."""
     probs = [i / n_bins for i in range(n_bins + 1)]
     names = [f"e{i}" for i in range(n_bins + 1)]
-    q = exact_quantiles(long, keys, probs, names, options=options)
+    q = exact_quantiles(long, keys, probs, names, options=options, few_groups=few_groups)
     return q.select(*keys, "m", F.array_distinct(F.array(*[F.col(n) for n in names])).alias("edges"))
 
 
@@ -47,11 +53,12 @@ def bin_table(edges: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def quantile_bins(long: DataFrame, keys: list[str], options: ProfileOptions = DEFAULT) -> DataFrame:
+def quantile_bins(long: DataFrame, keys: list[str], options: ProfileOptions = DEFAULT, few_groups: bool = False) -> DataFrame:
     """keys, bin, lo, hi, n: equal-frequency bins; repeated edges merge; the
-    first bin is [e0, e1], later ones (lo, hi]; empty bins have n = 0."""
-    edges = quantile_edges(long, keys, options.quantile_bins, options)
-    assigned = long.join(edges.select(*keys, "edges"), keys).select(
+    first bin is [e0, e1], later ones (lo, hi]; empty bins have n = 0.
+    ``few_groups`` says that the number of groups is bounded."""
+    edges = quantile_edges(long, keys, options.quantile_bins, options, few_groups)
+    assigned = long.join(_per_group(edges.select(*keys, "edges"), few_groups), keys).select(
         *keys, F.greatest(_count_below(F.col("edges"), F.col("x")), F.lit(1)).alias("bin")
     )
     counts = assigned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
@@ -60,7 +67,7 @@ def quantile_bins(long: DataFrame, keys: list[str], options: ProfileOptions = DE
     )
 
 
-def equal_width_bins(long: DataFrame, keys: list[str], options: ProfileOptions = DEFAULT) -> DataFrame:
+def equal_width_bins(long: DataFrame, keys: list[str], options: ProfileOptions = DEFAULT, few_groups: bool = False) -> DataFrame:
     """keys, bin, lo, hi, n: ``width_bins`` right-closed equal-width bins, the
     lowest edge moved down by 0.1% of the range (or of |value| when constant)."""
     k = options.width_bins
@@ -73,7 +80,7 @@ def equal_width_bins(long: DataFrame, keys: list[str], options: ProfileOptions =
     raw = [F.lit(i) * step + lo for i in range(k)] + [hi]
     raw[0] = F.when(a == b, raw[0]).otherwise(raw[0] - (b - a) * 0.001)
     edges = rng.select(*keys, F.array(*raw).alias("edges"))
-    assigned = long.join(edges, keys).select(
+    assigned = long.join(_per_group(edges, few_groups), keys).select(
         *keys, F.least(F.greatest(_count_below(F.col("edges"), F.col("x")), F.lit(1)), F.lit(k)).alias("bin")
     )
     counts = assigned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
@@ -87,7 +94,7 @@ def equal_width_bins(long: DataFrame, keys: list[str], options: ProfileOptions =
     )
 
 
-def histogram(long: DataFrame, keys: list[str], n_bins: int = 20) -> DataFrame:
+def histogram(long: DataFrame, keys: list[str], n_bins: int = 20, few_groups: bool = False) -> DataFrame:
     """keys, bin, lo, hi, n: equal-width [lo, hi) bins over [min, max], the last
     closed; a zero range is widened by 0.5 each way.  All bins are returned."""
     rng = long.groupBy(*keys).agg(F.min("x").alias("a"), F.max("x").alias("b"))
@@ -97,7 +104,7 @@ def histogram(long: DataFrame, keys: list[str], n_bins: int = 20) -> DataFrame:
     edges = rng.select(*keys, F.array(*([F.lit(i) * step + a for i in range(n_bins)] + [b])).alias("edges"))
     e = F.col("edges")
     inner = F.slice(e, 1, n_bins)
-    assigned = long.join(edges, keys).select(
+    assigned = long.join(_per_group(edges, few_groups), keys).select(
         *keys, F.least(F.greatest(_count_below(inner, F.col("x"), strict=False), F.lit(1)), F.lit(n_bins)).alias("bin")
     )
     counts = assigned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"))
@@ -116,7 +123,7 @@ def target_classes(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     ts = target_summary(ds, options).filter(
         F.col("target").isNotNull() & F.col("n_distinct").between(1, options.class_limit)
     )
-    f = frequencies(ds).join(
+    f = target_frequencies(ds, targets(ds, options)).join(
         ts.select(*ds.by, F.col("target_ordinal").alias("ordinal"), "target_dtype", "non_null"), ds.keys
     )
     return f.select(
@@ -134,8 +141,8 @@ def target_histogram(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFram
     """by, bin, lo, hi, n over the numeric outcome, for outcomes with more than
     class_limit distinct values."""
     ts = target_summary(ds, options).filter(F.col("n_distinct") > options.class_limit)
-    long = _target_long(ds).join(ts.select(*ds.by), ds.by, "left_semi")
-    return histogram(long, ds.by, options.histogram_bins)
+    long = _target_long(ds).join(ds.small(ts.select(*ds.by)), ds.by, "left_semi")
+    return histogram(long, ds.by, options.histogram_bins, few_groups=ds.static is not None)
 
 
 def binned_pairs(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
@@ -144,20 +151,14 @@ def binned_pairs(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
 
     def build():
         sd = strongest_driver(ds, options).select(*ds.by, "f", "feature")
-        pairs = ds.vectors.join(sd, ds.by).select(
+        pairs = ds.vectors.join(ds.small(sd), ds.by).select(
             *ds.by, "feature", F.col("v")[F.col("f")].alias("x"), F.col("t").alias("y")
         ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
         gate = pairs.groupBy(*ds.by).agg(
-            F.count(F.lit(1)).alias("n_pairs"), F.approx_count_distinct("x").alias("nd_est")
-        )
-        # approx distinct only pre-screens; an exact count confirms when close.
-        exact = pairs.join(gate.filter(F.col("nd_est") < 4 * options.binned_min_distinct), ds.by, "left_semi")
-        exact = exact.groupBy(*ds.by).agg(F.count_distinct(F.col("x") + F.lit(0.0)).alias("nd"))
-        gate = gate.join(exact, ds.by, "left").select(
-            *ds.by, "n_pairs", F.coalesce("nd", F.col("nd_est")).alias("nd")
+            F.count(F.lit(1)).alias("n_pairs"), F.count_distinct(F.col("x") + F.lit(0.0)).alias("nd")
         )
         ok = gate.filter((F.col("n_pairs") >= options.binned_min_pairs) & (F.col("nd") >= options.binned_min_distinct))
-        return pairs.join(ok.select(*ds.by), ds.by, "left_semi")
+        return pairs.join(ds.small(ok.select(*ds.by)), ds.by, "left_semi")
 
     return ds.memo("binned_pairs", build)
 
@@ -167,8 +168,8 @@ def binned_target_mean(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFr
     strongest driver; one row per non-empty bin."""
     pairs = binned_pairs(ds, options)
     keys = [*ds.by, "feature"]
-    edges = quantile_edges(pairs.select(*keys, "x"), keys, options.quantile_bins, options)
-    assigned = pairs.join(edges.select(*keys, "edges"), keys).select(
+    edges = quantile_edges(pairs.select(*keys, "x"), keys, options.quantile_bins, options, few_groups=ds.static is not None)
+    assigned = pairs.join(ds.small(edges.select(*keys, "edges")), keys).select(
         *keys, F.greatest(_count_below(F.col("edges"), F.col("x")), F.lit(1)).alias("bin"), "y"
     )
     means = assigned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean_target"))

@@ -19,12 +19,49 @@ def frequencies(ds: Dataset) -> DataFrame:
     """
     return ds.memo(
         "frequencies",
-        lambda: ds.cells.filter(F.col("key").isNotNull())
-        .groupBy(*ds.keys, "key")
-        .agg(F.count(F.lit(1)).alias("n")),
+        lambda: _counted(ds, ds.cells),
     )
 
 
+def frequencies_of(ds: Dataset, ordinals: DataFrame) -> DataFrame:
+    """As frequencies, for the columns in ``ordinals`` (by, ordinal) only: taken
+    from the counts of all columns where those exist, else counted alone."""
+    if "frequencies" in ds.extras:
+        return frequencies(ds).join(ds.small(ordinals.select(*ds.keys)), ds.keys, "left_semi")
+    return _counted(ds, ds.cells_of(ordinals))
+
+
+def target_frequencies(ds: Dataset, targets: DataFrame) -> DataFrame:
+    """As frequencies, for the outcome columns only."""
+    if "frequencies" in ds.extras:
+        return frequencies(ds)
+    return ds.memo("target_frequencies", lambda: _counted(ds, ds.target_cells(targets)))
+
+
+def _counted(ds: Dataset, cells: DataFrame) -> DataFrame:
+    return cells.filter(F.col("key").isNotNull()).groupBy(*ds.keys, "key").agg(F.count(F.lit(1)).alias("n"))
+
+
+def column_fill(ds: Dataset) -> DataFrame:
+    """by, ordinal, column_name, dtype, n_rows, non_null, null_frac, n_values: how
+    full each column is.  ``n_values`` is its number of distinct values up to 1,
+    and 2 for more.  One aggregate that moves no values."""
+    if "column_profile" in ds.extras:
+        return column_profile(ds).withColumn("n_values", F.least("n_distinct", F.lit(2)).cast("bigint"))
+
+    def build():
+        k = F.col("key")
+        agg = ds.cells.groupBy(*ds.keys).agg(F.count(k).alias("non_null"), F.min(k).alias("_lo"), F.max(k).alias("_hi"))
+        non_null = F.coalesce("non_null", F.lit(0)).cast("bigint")
+        return ds.columns.join(ds.rows, ds.by).join(agg, ds.keys, "left").select(
+            *ds.keys, "column_name", "dtype", "n_rows", non_null.alias("non_null"),
+            F.when(F.col("n_rows") > 0, (F.col("n_rows") - non_null) / F.col("n_rows")).otherwise(0.0).alias("null_frac"),
+            F.when(non_null == 0, 0).when(F.col("_lo") == F.col("_hi"), 1).otherwise(2).cast("bigint").alias("n_values"),
+        )
+
+    return ds.memo("column_fill", build)
+
+
 def column_profile(ds: Dataset) -> DataFrame:
     """by, ordinal, column_name, dtype, non_null, nulls, null_frac, n_distinct."""
 

@@ -97,7 +97,7 @@ class Dataset:
         for k, v in self.extras.items():
             if k in ("targets",):
                 out.extras[k] = materialize(v, k)
-            elif k in ("numeric_long", "column_long"):
+            elif k in ("numeric_long", "column_long", "target_long"):
                 continue
             elif not hasattr(v, "sparkSession") or k in ("logical_bytes",):
                 out.extras[k] = v
@@ -114,6 +114,18 @@ class Dataset:
         xl = F.col("xl") if "xl" in self.cells.columns else F.lit(None).cast("bigint")
         return self.cells.filter(F.col("x").isNotNull()).select(*self.by, "ordinal", "x", xl.alias("xl"))
 
+    def cells_of(self, ordinals: DataFrame) -> DataFrame:
+        """The cells of the columns listed in ``ordinals`` (by, ordinal)."""
+        return self.cells.join(self.small(ordinals.select(*self.keys)), self.keys, "left_semi")
+
+    def target_cells(self, targets: DataFrame) -> DataFrame:
+        """The cells of the outcome columns in ``targets`` (by, target_ordinal);
+        of a single DataFrame only that column is read."""
+        build = self.extras.get("target_long")
+        if build is not None:
+            return build()
+        return self.cells_of(targets.filter(F.col("target_ordinal").isNotNull()).select(*self.by, F.col("target_ordinal").alias("ordinal")))
+
     def column_values(self, ordinal: int) -> DataFrame:
         """by, x: the non-missing values of one numeric column (reads only it)."""
         build = self.extras.get("column_long")
@@ -126,15 +138,16 @@ def _col(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def spread(df: DataFrame) -> DataFrame:
-    """Spread an input read as fewer splits than the cluster has task slots
-    (e.g. one large Parquet row group), so the per-cell expansion and partial
-    aggregation run in parallel.  Inputs with enough splits -- any large
-    table -- are left untouched, so this never adds a shuffle at scale."""
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < slots:
-        return df.repartition(slots)
-    return df
+    """Spread a small input over the task slots, as it may be a single Parquet
+    row group that one task would expand cell by cell.  Only inputs that Spark
+    estimates at no more than ``SPREAD_MAX_BYTES`` move, so the shuffle stays
+    small on any cluster; larger ones keep their splits.  Starts no job."""
+    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    return df.repartition(df.sparkSession.sparkContext.defaultParallelism) if size <= SPREAD_MAX_BYTES else df
 
 
 def detect_target_name(names: list[str], target_names) -> int | None:
@@ -231,8 +244,15 @@ def from_table(df: DataFrame, name: str = "dataset", target: str | None = None,
         v = [F.coalesce(F.try_subtract(f"c{i}", f"m{i}").cast("double"), x_of(i, f)) if i in whole else x_of(i, f) for i, f in enumerate(fields)]
         return (pos.join(F.broadcast(least)) if whole else pos).select(key, F.array(*v).alias("v"), t_expr.alias("t"))
 
+    def target_long():
+        """The cells of the outcome column (none without one)."""
+        own = structs[t_ord:t_ord + 1] if t_ord is not None else structs[:1]
+        found = pos.select(key, F.inline(F.array(*own)))
+        return found if t_ord is not None else found.limit(0)
+
     if structs:
         ds.extras["centred"] = centred
+        ds.extras["target_long"] = target_long
     ds.extras["numeric_long"] = numeric_long
     ds.extras["column_long"] = column_long
     ds.extras["static_target_ordinal"] = t_ord

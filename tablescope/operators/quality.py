@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions import dates as D
-from tablescope.operators.columns import column_profile, frequencies
+from tablescope.operators.columns import column_fill, column_profile, frequencies_of
 from tablescope.operators.dataset import Dataset
 from tablescope.options import DEFAULT, ProfileOptions
 
@@ -23,12 +23,12 @@ def id_columns(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
 
 def constant_columns(ds: Dataset) -> DataFrame:
     """Columns with at most one distinct non-missing value (all-null included)."""
-    return column_profile(ds).filter(F.col("n_distinct") <= 1).select(*ds.keys, "column_name", "n_distinct")
+    return column_fill(ds).filter(F.col("n_values") <= 1).select(*ds.keys, "column_name", F.col("n_values").alias("n_distinct"))
 
 
 def high_missing_columns(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     """Columns with null_frac >= threshold, ranked worst first (ties by ordinal)."""
-    p = column_profile(ds).filter((F.col("n_rows") > 0) & (F.col("null_frac") >= options.missing_threshold))
+    p = column_fill(ds).filter((F.col("n_rows") > 0) & (F.col("null_frac") >= options.missing_threshold))
     w = Window.partitionBy(*ds.by).orderBy(F.col("null_frac").desc(), "ordinal")
     return p.select(
         *ds.keys, "column_name", "null_frac", F.row_number().over(w).cast("int").alias("rank")
@@ -74,11 +74,11 @@ def _datetime_columns(ds: Dataset, options: ProfileOptions, typed_dates: bool) -
     value, plus (when ``typed_dates``) every date or timestamp column.  The
     formats are tested on each distinct value once, weighted by its count.
     """
-    prof = column_profile(ds)
+    prof = column_fill(ds)
     w = Window.partitionBy(*ds.by).orderBy("ordinal")
     text = prof.filter((F.col("dtype") == "string") & (F.col("non_null") > 0))
     text = text.withColumn("pos", F.row_number().over(w)).filter(F.col("pos") <= options.date_candidates)
-    freq = frequencies(ds).join(ds.small(text.select(*ds.keys)), ds.keys, "left_semi")
+    freq = frequencies_of(ds, text)
     ok = [D.parses(F.col("key"), i) for i in range(len(D.DATE_FORMATS))]
     any_ok = ok[0]
     for o in ok[1:]:

@@ -19,7 +19,7 @@ Plan (aggregates and small shuffles only):
 4. The values inside each bracket are counted per distinct value and ranked
    with a running sum per (group, quantile), which finds x[r] and x[r+1]
    exactly.  A bracket that missed its ranks (only if a sketch exceeded its
-   error bound) is redone over the group's full range.
+   error bound) is redone from the group's full range, narrowed the same way.
 """
 
 from __future__ import annotations
@@ -108,22 +108,32 @@ def exact_quantiles(
         j = long.select(*keys, value).join(F.broadcast(small) if few_groups else small, keys)
         counts = j.groupBy(*keys).agg(*bracket_counts(x, probs)).select(*keys, *count_arrays(k))
     lower, upper = bracket_bounds(probs, options)
-    br = stats.join(counts, keys).select(*keys, "m", lower.alias("L"), upper.alias("U"), "below", "inside")
+    small_counts = F.broadcast(counts) if few_groups else counts
+    br = stats.join(small_counts, keys).select(*keys, "m", lower.alias("L"), upper.alias("U"), "below", "inside")
     br = _rows(br, keys, probs)
     br = materialize(br, "quantile_brackets")
     br = _refine(long, br, keys, value, options, few_groups)
     picked = materialize(_pick(long, br, keys, value, few_groups), "quantile_picks")
     missed = picked.filter(F.col("q").isNull()).select(*keys).distinct()
+    if missed.isEmpty():
+        return _wide(stats, picked, keys, names, few_groups)
+    missed = F.broadcast(missed) if few_groups else missed
     full = stats.join(missed, keys, "left_semi").select(
         *keys, "m", F.array(*[F.col("lo")] * k).alias("L"), F.array(*[F.col("hi")] * k).alias("U"),
         F.array(*[F.lit(0).cast("bigint")] * k).alias("below"), F.array(*[F.col("m")] * k).alias("inside"),
     )
-    redo = _pick(long.join(missed, keys, "left_semi"), _rows(full, keys, probs), keys, value, few_groups)
-    picked = picked.filter(F.col("q").isNotNull()).unionByName(redo)
+    again = long.join(missed, keys, "left_semi")
+    whole = _refine(again, materialize(_rows(full, keys, probs), "quantile_brackets"), keys, value, options, few_groups)
+    picked = picked.join(missed, keys, "left_anti").unionByName(_pick(again, whole, keys, value, few_groups))
+    return _wide(stats, picked, keys, names, few_groups)
+
+
+def _wide(stats: DataFrame, picked: DataFrame, keys, names, few_groups) -> DataFrame:
+    """One row per group with its quantiles side by side."""
     wide = picked.groupBy(*keys).agg(
         *[F.max(F.when(F.col("qi") == i, F.col("q"))).alias(n) for i, n in enumerate(names)]
     )
-    return stats.select(*keys, "m").join(wide, keys, "left")
+    return stats.select(*keys, "m").join(F.broadcast(wide) if few_groups else wide, keys, "left")
 
 
 def _rows(br: DataFrame, keys, probs) -> DataFrame:
@@ -155,9 +165,9 @@ def _refine(long: DataFrame, br: DataFrame, keys, value, options: ProfileOptions
     grid_p = [i / g for i in range(1, g)]
     x = F.col(value)
     br = br.withColumn("stuck", F.lit(False))
-    for _ in range(options.quantile_refine_rounds):
+    while True:  # every pass makes a bracket smaller or marks it as stuck on few distinct values
         big = br.filter((F.col("inside") > options.quantile_window_max) & ~F.col("stuck"))
-        if big.limit(1).count() == 0:
+        if big.isEmpty():
             break
         vals = _inside(long, big, keys, value, few_groups)
         grid = vals.groupBy(*keys, "qi").agg(F.percentile_approx(x, grid_p, options.quantile_accuracy).alias("_grid"))

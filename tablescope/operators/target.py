@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.functions import values as V
-from tablescope.operators.columns import frequencies
+from tablescope.operators.columns import target_frequencies
 from tablescope.operators.dataset import Dataset
 from tablescope.options import DEFAULT, ProfileOptions
 
@@ -48,12 +48,12 @@ def target_summary(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     """by, target, target_ordinal, target_dtype, non_null, n_distinct, n_distinct_numeric.
 
     One row per table; tables without an outcome have NULL target and counts.
-    Counts come from the shared frequency table, so no extra scan is needed.
+    Only the outcome columns are counted.
     """
 
     def build():
         t = targets(ds, options)
-        f = frequencies(ds).join(
+        f = target_frequencies(ds, t).join(
             ds.small(t.select(*ds.by, F.col("target_ordinal").alias("ordinal"), "target_dtype")), ds.keys
         )
         num = number_from_key(F.col("key"), F.col("target_dtype"))

@@ -58,7 +58,6 @@ class ProfileOptions:
     # are narrowed first with a sketch grid of ``quantile_refine_grid`` points.
     quantile_window_max: int = 5_000_000
     quantile_refine_grid: int = 1000
-    quantile_refine_rounds: int = 4
     # Line numbers per block in the running aggregates over a file's lines.
     line_block: int = 1 << 16
     target_names: tuple = field(default=TARGET_NAMES)

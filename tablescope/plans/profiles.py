@@ -196,12 +196,12 @@ def _column_values(ds: Dataset, column: str) -> DataFrame:
 
 def quantile_bins_of(spark: SparkSession, folder: str, name: str = WINE, column: str = "alcohol") -> DataFrame:
     ds = dataset(spark, folder, name)
-    return bins.quantile_bins(_column_values(ds, column), ds.by).select("bin", "lo", "hi", "n")
+    return bins.quantile_bins(_column_values(ds, column), ds.by, few_groups=True).select("bin", "lo", "hi", "n")
 
 
 def equal_width_bins_of(spark: SparkSession, folder: str, name: str = SUBSCRIBERS, column: str = "support_minutes") -> DataFrame:
     ds = dataset(spark, folder, name)
-    return bins.equal_width_bins(_column_values(ds, column), ds.by).select("bin", "lo", "hi", "n")
+    return bins.equal_width_bins(_column_values(ds, column), ds.by, few_groups=True).select("bin", "lo", "hi", "n")
 
 
 def binned_target_mean_of(spark: SparkSession, folder: str, name: str = CAMPAIGNS) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.options import DEFAULT, ProfileOptions
-from tablescope.sources.tables import read_table
+from tablescope.sources.tables import exists, read_table
 
 REGISTRY_COLUMNS = ["upload_id", "file_name", "uploaded_at", "ingested_at", "byte_size", "uploader", "source"]
 
@@ -48,7 +48,7 @@ def merge_registry(feed: DataFrame, registry_path: str) -> int:
     number of rows appended."""
     spark = feed.sparkSession
     new = canonical(feed.select(*REGISTRY_COLUMNS))
-    if _exists(spark, registry_path):
+    if exists(spark, registry_path):
         new = new.join(spark.read.parquet(registry_path).select("upload_id"), "upload_id", "left_anti")
     new = new.cache()
     n = new.count()
@@ -58,13 +58,6 @@ def merge_registry(feed: DataFrame, registry_path: str) -> int:
     return n
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p)
-
-
 def upload_registry_merge(spark: SparkSession, folder: str, registry_path: str | None = None) -> DataFrame:
     """Merge the uploads feed into a registry (a fresh one under the
     checkpoint folder unless ``registry_path`` is given) and return it."""

@@ -10,18 +10,18 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablescope.operators import findings
+from tablescope.operators import bins, correlate, findings
 from tablescope.operators.quantiles import union_all
-from tablescope.operators.stage import scratch_path
+from tablescope.operators.stage import materialize, scratch_path
 from tablescope.options import DEFAULT, ProfileOptions
-from tablescope.plans.registry import _exists, validate
-from tablescope.plans.uploads import typed_dataset
+from tablescope.plans.registry import validate
+from tablescope.plans.uploads import target_charts, typed_dataset
 from tablescope.sinks.report import write_reports
 from tablescope.sources import uploads as U
-from tablescope.sources.tables import read_table
+from tablescope.sources.tables import exists, read_table
 
 
 def latest_attempts(requests: DataFrame) -> DataFrame:
@@ -93,9 +93,9 @@ def _inputs(spark: SparkSession, folder: str, options: ProfileOptions = DEFAULT)
     return requests, registry, parsed
 
 
-def profile_request_batch(spark: SparkSession, folder: str) -> DataFrame:
-    requests, registry, parsed = _inputs(spark, folder)
-    st = batch_status(requests, registry, parsed)
+def profile_request_batch(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Serve every open request (see :func:`run_request_batch`); the status of each."""
+    st = run_request_batch(spark, folder, out_dir or scratch_path(spark, "requests"))
     return st.select("request_id", "upload_id", "status", "cap", "n_rows", "n_cols", "target")
 
 
@@ -127,8 +127,9 @@ AS_OF = "{as_of}"  # placeholder in a shared report's overview line, filled per
 
 
 def run_request_batch(spark: SparkSession, folder: str, out_dir: str, options: ProfileOptions = DEFAULT) -> DataFrame:
-    """Serve every request once: write a report and a chart list per finished
-    request under ``out_dir``, dated by its latest attempt.
+    """Serve every request once: write a report, a chart list and the table
+    behind each chart per finished request under ``out_dir``, dated by its
+    latest attempt.
 
     Each run writes into its own folder ``out_dir/runs/run=<id>``; only after
     its reports are complete are (request_id, run) rows appended to the
@@ -143,10 +144,10 @@ def run_request_batch(spark: SparkSession, folder: str, out_dir: str, options: P
     st = batch_status(requests, registry, parsed, options)
     ledger = os.path.join(out_dir, "ledger")
     todo = st.filter(F.col("status") == "done")
-    if _exists(spark, ledger):
+    if exists(spark, ledger):
         todo = todo.join(spark.read.parquet(ledger).select("request_id"), "request_id", "left_anti")
-    todo = todo.cache()
-    if todo.count():
+    todo = materialize(todo, "open_requests")
+    if not todo.isEmpty():
         run = uuid.uuid4().hex
         # Requests that ask for the same upload, cap and outcome share one
         # profile; only the date in the overview line differs per request.
@@ -160,20 +161,61 @@ def run_request_batch(spark: SparkSession, folder: str, out_dir: str, options: P
         lines = todo.select("request_id", *prof_key, "as_of").join(shared, prof_key).select(
             "request_id", "line_no", F.replace(F.col("line"), F.lit(AS_OF), F.col("as_of").cast("string")).alias("line")
         )
-        charts = todo.select("request_id", *prof_key).join(findings.chart_manifest(ds, options), prof_key).drop(*prof_key)
-        write_reports(lines, charts, "request_id", os.path.join(out_dir, "runs", f"run={run}"))
+        of_request = todo.select("request_id", *prof_key)
+        charts = of_request.join(findings.chart_manifest(ds, options), prof_key).drop(*prof_key)
+        data = of_request.join(chart_data(ds, options), prof_key).drop(*prof_key)
+        write_reports(lines, charts, "request_id", os.path.join(out_dir, "runs", f"run={run}"), data)
         todo.select("request_id", F.lit(run).alias("run")).write.mode("append").parquet(ledger)
-    todo.unpersist()
     return st
 
 
-def served_reports(spark: SparkSession, out_dir: str) -> DataFrame:
-    """request_id, line_no, line of every committed report of a batch folder."""
+def chart_data(ds, options: ProfileOptions = DEFAULT) -> DataFrame:
+    """by, chart, x, y, bin, lo, hi, n, value: the numbers drawn in every chart.
+
+    ``target``: classes with their share, or bins; ``heatmap``: r of each pair
+    of columns; ``binned``: mean outcome per bin of the strongest driver."""
+    no_text, no_bin, no_edge = F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit(None).cast("double")
+    return union_all([
+        target_charts(ds, options).select(
+            *ds.by, F.lit("target").alias("chart"), F.col("value").alias("x"), no_text.alias("y"), "bin", "lo", "hi", "n",
+            F.col("share").alias("value")),
+        correlate.heatmap_matrix(ds, options).select(
+            *ds.by, F.lit("heatmap").alias("chart"), F.col("column_a").alias("x"), F.col("column_b").alias("y"),
+            no_bin.alias("bin"), no_edge.alias("lo"), no_edge.alias("hi"), "n", F.col("r").alias("value"),
+            F.count(F.lit(1)).over(Window.partitionBy(*ds.by)).alias("_cells")).filter("_cells > 1").drop("_cells"),
+        bins.binned_target_mean(ds, options).select(
+            *ds.by, F.lit("binned").alias("chart"), F.col("feature").alias("x"), no_text.alias("y"), "bin", "lo", "hi", "n",
+            F.col("mean_target").alias("value")),
+    ])
+
+
+def _served(spark: SparkSession, out_dir: str, part: str) -> DataFrame:
+    """One written table of all finished runs of a batch folder."""
     ledger = spark.read.parquet(os.path.join(out_dir, "ledger"))
-    runs = spark.read.parquet(os.path.join(out_dir, "runs", "*", "lines")).withColumn(
+    runs = spark.read.parquet(os.path.join(out_dir, "runs", "*", part)).withColumn(
         "run", F.regexp_extract(F.input_file_name(), r"/run=([0-9a-f]+)/", 1)
     )
-    return runs.join(ledger, ["request_id", "run"], "left_semi").select("request_id", "line_no", "line")
+    return runs.join(ledger, ["request_id", "run"], "left_semi").drop("run")
+
+
+def served_reports(spark: SparkSession, out_dir: str) -> DataFrame:
+    """request_id, line_no, line of every committed report of a batch folder."""
+    return _served(spark, out_dir, "lines")
+
+
+def request_charts(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Serve every open request; the list of charts written for each served one."""
+    out = out_dir or scratch_path(spark, "requests")
+    st = run_request_batch(spark, folder, out).select("request_id", "upload_id")
+    return _served(spark, out, "chart_list").join(st, "request_id").select(
+        "request_id", "upload_id", "position", "chart", "kind", "feature", "title")
+
+
+def request_chart_data(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Serve every open request; the numbers drawn in each of its charts."""
+    out = out_dir or scratch_path(spark, "requests")
+    run_request_batch(spark, folder, out)
+    return _served(spark, out, "chart_data")
 
 
 def upload_findings_table(ds, options: ProfileOptions = DEFAULT) -> DataFrame:

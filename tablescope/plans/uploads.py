@@ -41,6 +41,19 @@ class Uploads:
         return self._written
 
 
+def with_file_values(records: DataFrame, files: DataFrame, by: list[str], block: int) -> DataFrame:
+    """Records with the columns of ``files``, which has one row per file.
+
+    They meet per block of ``block`` records: a file's row is repeated for each
+    of its blocks.  So a large file is spread over many tasks, in this join and
+    in the aggregates that follow it."""
+    ends = records.groupBy(*by).agg(F.max("record_no").alias("_last"))
+    of_block = files.join(ends, by).withColumn(
+        "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("_last") / block)))
+    ).drop("_last")
+    return records.withColumn("_block", F.floor(F.col("record_no") / block)).join(of_block, [*by, "_block"]).drop("_block")
+
+
 def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFrame | None = None,
                   by: list[str] | None = None, targets: DataFrame | None = None,
                   options: ProfileOptions = DEFAULT) -> tuple[Dataset, DataFrame, DataFrame]:
@@ -53,7 +66,10 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
     by = by or BY
     recs = records if records is not None else parsed.records.filter(F.col("record_no") >= 1)
     hdr = parsed.headers.select("upload_id", "names", "n_cols")
-    r = recs.join(hdr, "upload_id")
+    keys = recs.select(*dict.fromkeys([*by, "upload_id"])).distinct().join(hdr, "upload_id")
+    keys = keys.select(*by, "names", "n_cols")
+    recs = recs.select(*by, "record_no", "fields")
+    r = with_file_values(recs, keys, by, options.line_block)
     raw_cells = r.select(
         *by, "record_no", F.posexplode("names").alias("ordinal", "column_name"), "fields"
     ).select(
@@ -69,7 +85,6 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         F.bool_and(F.when(present, c.rlike(V.NUMBER_PATTERN))).alias("all_num"),
         F.bool_and(F.when(present, V.is_boolean_token(c))).alias("all_bool"),
     )
-    keys = recs.select(*dict.fromkeys([*by, "upload_id"])).distinct().join(hdr, "upload_id")
     cols = keys.select(*by, F.posexplode("names").alias("ordinal", "column_name"))
     n_present = F.coalesce(F.col("n_present"), F.lit(0))
     typ = (
@@ -96,7 +111,7 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "inferred_type"))), lambda s: s["inferred_type"]).alias("types")
     )
     per = type_arr.join(tgt.select(*by, "target_ordinal"), by, "left")
-    tr = recs.join(hdr, "upload_id").join(per, by)
+    tr = with_file_values(recs, keys.join(per, by), by, options.line_block)
 
     def x_of(cell, dtype):
         ok = ~U.is_missing_cell(cell) & dtype.isin(*NUMERIC_TYPES)

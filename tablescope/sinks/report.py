@@ -1,11 +1,11 @@
 """Writing finished reports.
 
-``write_reports`` writes into a folder that must not exist yet; per key (a
-table, an upload or a request) it holds:
+``write_reports`` writes into a folder that must not exist yet:
 
-* ``text/<key>=<v>/part-*.txt``: the report lines in order, UTF-8;
-* ``charts/<key>=<v>/part-*.txt``: one JSON array listing its charts;
-* ``lines/`` and ``chart_list/``: the same as Parquet for later queries.
+* ``lines``, ``chart_list``, ``chart_data``: Parquet tables of all reports, with
+  the key (a table, an upload or a request) as a column;
+* ``text/<key>=<v>/part-*.txt``: the lines of one report in order, UTF-8;
+* ``charts/<key>=<v>/part-*.txt``: one JSON array listing its charts.
 
 Nothing already on disk is replaced or removed; jobs that run repeatedly give
 each run its own folder and record which run holds a key's report.
@@ -19,8 +19,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str) -> None:
-    lines.select(key, "line_no", "line").write.partitionBy(key).parquet(os.path.join(out_dir, "lines"))
+def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str, data: DataFrame | None = None) -> None:
+    """Write reports, their chart lists and, where given, the tables behind the charts."""
+
+    def table(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        df.write.parquet(path)
+        return df.sparkSession.read.parquet(path)
+
+    lines = table(lines.select(key, "line_no", "line"), "lines")
+    charts = table(charts.select(key, "position", "chart", "kind", "feature", "title"), "chart_list")
+    if data is not None:
+        table(data, "chart_data")
     (
         lines.repartition(key)
         .sortWithinPartitions(key, "line_no")
@@ -29,7 +39,7 @@ def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str) -
         .option("encoding", "UTF-8")
         .text(os.path.join(out_dir, "text"))
     )
-    chart_list = charts.groupBy(key).agg(
+    json = charts.groupBy(key).agg(
         F.to_json(
             F.transform(
                 F.array_sort(F.collect_list(F.struct("position", "chart", "title", "kind", "feature"))),
@@ -38,10 +48,8 @@ def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str) -
             )
         ).alias("json")
     )
-    keys = lines.select(key).distinct()
-    chart_list = keys.join(chart_list, key, "left").select(key, F.coalesce("json", F.lit("[]")).alias("json"))
-    chart_list.write.partitionBy(key).parquet(os.path.join(out_dir, "chart_list"))
-    chart_list.repartition(key).select(key, "json").write.partitionBy(key).text(os.path.join(out_dir, "charts"))
+    json = lines.select(key).distinct().join(json, key, "left").select(key, F.coalesce("json", F.lit("[]")).alias("json"))
+    json.repartition(key).write.partitionBy(key).text(os.path.join(out_dir, "charts"))
 
 
 def report_sink(spark, folder: str, out_dir: str | None = None) -> DataFrame:

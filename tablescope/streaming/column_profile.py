@@ -2,9 +2,10 @@
 
 Each micro-batch is reduced to partial value counts per column (one row per
 column and distinct value, plus the count of missing cells); ``foreachBatch``
-writes them to ``batch=<id>/attempt=<random>``.  A batch replayed after a
-stop may leave a second complete attempt; readers use one attempt per batch,
-so no batch is counted twice and nothing is deleted.  Progress lives in the stream's
+writes them to ``counts/batch=<id>/attempt=<random>`` and, once they are all
+there, adds the attempt to the list in ``finished``.  A batch replayed after a
+stop may leave a broken or a second attempt; readers use one finished attempt
+per batch, so no batch is lost or counted twice and nothing is deleted.  Progress lives in the stream's
 checkpoint.  The profile is the sum of all partial counts, so its size
 depends on the number of distinct values, never on how many batches ran.
 """
@@ -16,9 +17,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablescope.streaming.source import read_parquet_stream
-
 from tablescope.operators.dataset import from_table
+from tablescope.sources.tables import exists
+from tablescope.streaming.source import read_parquet_stream
 
 
 def partial_counts(batch: DataFrame) -> DataFrame:
@@ -54,8 +55,10 @@ def run_profile_stream(spark: SparkSession, source_path: str, out_path: str, che
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         import uuid
 
-        attempt = uuid.uuid4().hex
-        partial_counts(batch).write.parquet(os.path.join(out_path, f"batch={batch_id}", f"attempt={attempt}"))
+        attempt = f"a{uuid.uuid4().hex}"
+        partial_counts(batch).write.parquet(os.path.join(out_path, "counts", f"batch={batch_id}", f"attempt={attempt}"))
+        done = spark.createDataFrame([(batch_id, attempt)], "batch bigint, attempt string")
+        done.coalesce(1).write.mode("append").parquet(os.path.join(out_path, "finished"))
 
     q = (
         src.writeStream.foreachBatch(write_batch)
@@ -73,11 +76,11 @@ def read_profile(spark: SparkSession, out_path: str, schema) -> DataFrame:
     cols = spark.createDataFrame(
         [(i, f.name, type_name(f.dataType)) for i, f in enumerate(schema.fields)], "ordinal int, column_name string, dtype string"
     )
-    try:
-        counts = spark.read.parquet(out_path)
-        first = counts.groupBy("batch").agg(F.min("attempt").alias("attempt"))
-        counts = counts.join(first, ["batch", "attempt"], "left_semi").select("ordinal", "key", "n")
-    except Exception:
+    if exists(spark, os.path.join(out_path, "finished")):
+        used = spark.read.parquet(os.path.join(out_path, "finished")).groupBy("batch").agg(F.min("attempt").alias("attempt"))
+        counts = spark.read.parquet(os.path.join(out_path, "counts"))
+        counts = counts.join(used, ["batch", "attempt"], "left_semi").select("ordinal", "key", "n")
+    else:  # no batch has run yet
         counts = spark.createDataFrame([], "ordinal int, key string, n bigint")
     return profile_from_counts(counts, cols)
 

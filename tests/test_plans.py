@@ -57,3 +57,31 @@ def test_windows_are_partitioned(spark, sf0001):
                 assert not first.startswith("specifiedwindowframe"), line
                 assert not first.endswith(("ASC NULLS FIRST", "DESC NULLS LAST", "ASC", "DESC")), line
     assert seen > 0
+
+
+def test_wrapping_a_table_starts_no_job(spark, sf0001):
+    from tablescope.operators.dataset import from_table
+    from tablescope.sources.tables import read_table
+
+    df = read_table(spark, sf0001, P.WINE).groupBy("color").count()
+    assert _jobs(spark, "wrap", lambda: from_table(df, "colours")) == 0
+
+
+def test_outcome_counts_read_only_the_outcome(spark, sf0001):
+    from tablescope.operators.dataset import from_table
+    from tablescope.operators.target import target_summary
+    from tablescope.sources.tables import read_table
+
+    plan = _plan(target_summary(from_table(read_table(spark, sf0001, P.SUBSCRIBERS), "s")))
+    scans = [line for line in plan.splitlines() if "FileScan parquet" in line]
+    assert scans and all("ReadSchema: struct<>" in s or "ReadSchema: struct<Churn:string>" in s for s in scans)
+
+
+def test_no_cross_join_of_rows_and_edges(spark, sf0001):
+    """Also where Spark believes that no side is small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for fn in (P.quantile_bins_of, P.equal_width_bins_of, P.target_histogram_of, P.binned_target_mean_of):
+            assert "CartesianProduct" not in _plan(fn(spark, sf0001)), fn
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
