@@ -53,3 +53,24 @@ def test_batch_status(spark, sf001):
             t = hits[-1] if hits else None
         assert (g.status, g.cap, g.n_rows, g.n_cols) == ("done", cap, min(len(recs) - 1, cap), len(names)), rid
         assert g.target == (names[t] if t is not None else None), rid
+
+
+def test_chart_tables_of_served_requests(spark, sf0001, tmpdir_run):
+    """Every listed chart but that of a text outcome has its numbers, and they add up."""
+    out = os.path.join(tmpdir_run, "batch")
+    charts = R.request_charts(spark, sf0001, out).collect()
+    data = defaultdict(list)
+    for r in R.request_chart_data(spark, sf0001, out).collect():
+        data[r.request_id, r.chart].append(r)
+    listed = {(c.request_id, c.chart): c for c in charts}
+    assert len(listed) == len(charts) and set(data) <= set(listed)
+    for key, c in listed.items():
+        rows = data[key]
+        assert rows or (c.chart, c.kind) == ("target", "histogram"), key
+        if c.kind == "classes":
+            assert abs(sum(r.value for r in rows) - 1) < 1e-9
+        if c.chart == "heatmap":
+            cells = {(r.x, r.y): (r.n, r.value) for r in rows}
+            assert all(cells[y, x] == v for (x, y), v in cells.items())
+        if c.chart == "binned":
+            assert {r.x for r in rows} == {c.feature}
