@@ -2,7 +2,8 @@
 
 Toxic documents, near-duplicates, passages that stand earlier in the corpus and
 benchmark questions go; what is left is encoded.  Every stage works on all
-documents that the one before it kept, and all but the last return documents.
+documents that the one before it kept, and all but the last return documents;
+the last has their token ids in place of the text.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablescope.llm import bpe, decontaminate, repeats, simhash, toxicity
 from tablescope.operators.stage import materialize
@@ -38,7 +40,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Token ids of every document and, to check them, a digest of the decoded text."""
-    return bpe.document_token_ids(docs, bpe.read_definition())
+    coded = bpe.encode(docs, bpe.read_definition(), decoded="decoded")
+    return coded.withColumn("decoded_sha256", F.sha2(F.col("decoded").cast("binary"), 256)).drop("decoded")
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [

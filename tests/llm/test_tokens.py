@@ -1,8 +1,10 @@
 """Token ids and counts against the libraries that own the vocabularies."""
 
 import os
+from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
 from tablescope.llm import bpe, token_counts
 
@@ -44,3 +46,12 @@ def test_counts_equal_the_library(texts):
 
 def test_empty_table(spark, texts):
     assert bpe.encode(texts.limit(0), bpe.read_definition()).collect() == []
+
+
+def test_the_cleaned_corpus_holds_token_ids(spark, texts):
+    import corpus_pipeline
+
+    codec = bpe.Codec(bpe.read_definition())
+    got = corpus_pipeline.encode(spark, texts.drop("ids").withColumn("lang", F.lit("en")), "").collect()
+    assert {r.doc_id: (r.lang, list(r.ids)) for r in got} == {i: ("en", codec.encode(t or "")) for i, t in enumerate(TEXTS)}
+    assert all(r.decoded_sha256 == sha256(codec.decode(r.ids).encode()).hexdigest() for r in got)
