@@ -4,8 +4,8 @@ Command line::
 
     python -m tablescope.plans.jobs --input data/*.csv --output out/ [--max-rows N] [--target NAME]
 
-writes, per input file, the report text and its chart list (see
-:mod:`tablescope.sinks.report`).  Without ``--max-rows`` every row is profiled.
+writes, per input file, the report text, its chart list and the table behind
+each chart (see :mod:`tablescope.sinks.report`).  Without ``--max-rows`` every row is profiled.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tablescope.operators import findings
 from tablescope.options import DEFAULT, ProfileOptions
-from tablescope.plans.requests import capped_profile
+from tablescope.plans.requests import capped_profile, chart_data
 from tablescope.sinks.report import write_reports
 from tablescope.sources import uploads as U
 from tablescope.sources.csv_files import read_csv_lines
@@ -45,14 +45,14 @@ def _served(parsed: U.ParsedUploads, names: DataFrame, max_rows: int | None, tar
 
 
 def report_lines(lines: DataFrame, names: DataFrame, max_rows: int | None = None, target: str | None = None,
-                 as_of=None, options: ProfileOptions = DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """(report lines, charts) per upload_id for files given as raw lines."""
+                 as_of=None, options: ProfileOptions = DEFAULT) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(report lines, charts, chart tables) per upload_id for files given as raw lines."""
     parsed = U.parse_uploads(lines, None, options)
     served = _served(parsed, names, max_rows, target, options)
     ds = capped_profile(parsed, served, "upload_id", options)
     when = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     meta = served.select("upload_id", "dataset_name", when.alias("as_of"))
-    return findings.report(ds, meta, options), findings.chart_manifest(ds, options)
+    return findings.report(ds, meta, options), findings.chart_manifest(ds, options), chart_data(ds, options)
 
 
 def profile_csv_files(spark: SparkSession, paths, out_dir: str, max_rows: int | None = None,
@@ -61,8 +61,8 @@ def profile_csv_files(spark: SparkSession, paths, out_dir: str, max_rows: int |
     tables and the report, write both under ``out_dir``; returns the lines."""
     lines, files = read_csv_lines(spark, paths)
     names = files.select("upload_id", F.col("file_name").alias("dataset_name"))
-    rep, charts = report_lines(lines, names, max_rows, target, as_of, options)
-    write_reports(rep, charts, "upload_id", out_dir)
+    rep, charts, data = report_lines(lines, names, max_rows, target, as_of, options)
+    write_reports(rep, charts, "upload_id", out_dir, data)
     return spark.read.parquet(os.path.join(out_dir, "lines"))
 
 
@@ -74,9 +74,9 @@ def profile_report_job(spark: SparkSession, folder: str, out_dir: str | None = N
     lines = read_table(spark, folder, "upload_lines")
     names = read_table(spark, folder, "uploads").dropDuplicates(["upload_id"]).select(
         "upload_id", F.col("file_name").alias("dataset_name"))
-    rep, charts = report_lines(lines, names)
+    rep, charts, data = report_lines(lines, names)
     out = out_dir or scratch_path(spark, "reports")
-    write_reports(rep, charts, "upload_id", out)
+    write_reports(rep, charts, "upload_id", out, data)
     return spark.read.parquet(os.path.join(out, "lines")).select("upload_id", "line_no", "line")
 
 

@@ -103,6 +103,18 @@ def test_report_job_and_api(spark, tmpdir_run):
     assert tablescope.charts(df, "t").filter(F.col("chart") == "target").count() == 1
 
 
+def test_report_jobs_write_the_table_behind_each_chart(spark, sf0001, tmpdir_run):
+    p = os.path.join(tmpdir_run, "wine.csv")
+    _write(p, [["alcohol", "ph", "quality"]] + [[str(9 + i % 7), str(3 + (i % 5) / 10), str(3 + i % 6)] for i in range(60)], ",")
+    one, all_uploads = os.path.join(tmpdir_run, "one"), os.path.join(tmpdir_run, "all")
+    jobs.profile_csv_files(spark, [p], one)
+    jobs.profile_report_job(spark, sf0001, all_uploads)
+    for out in (one, all_uploads):
+        listed, drawn = ({tuple(r) for r in spark.read.parquet(os.path.join(out, name)).select("upload_id", "chart").distinct().collect()}
+                         for name in ("chart_list", "chart_data"))
+        assert listed and listed == drawn
+
+
 def test_command_line(spark, tmpdir_run):
     p = os.path.join(tmpdir_run, "in.csv")
     _write(p, ROWS, ",")
