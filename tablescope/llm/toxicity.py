@@ -29,17 +29,20 @@ from tablescope.sources.tables import read_table
 SAMPLE, SAMPLE_CHARS = 2000, 8000
 #: Bytes of text compressed at a time.
 WINDOW = 256
-#: Bytes of marking strings, and of ordinary ones.
-MARKS, ORDINARY = 192, 256
 #: Bytes of the strings that dictionaries are made of.
 _SHORTEST, _LONGEST = 5, 8
-_CANDIDATES = 3000
+#: A string grows by a byte that this share of its texts have beside it, to at most so many bytes.
+_MOST, _WORD = 0.7, 32
 #: Begins every window: zstandard stores a short text as it is unless something in it packs well.
 _RUN = b"\0" * 32
 #: A byte that texts lack, so that no string begins in one mark and ends in the next.
 _BETWEEN = b"\0"
 #: A string must add this share of its kind's texts; its share of the other kind's counts against it so many times.
 _LEAST, _PENALTY = 0.005, 3
+#: Standard deviations by which a count is taken to be off.
+_DOUBT = 1
+#: What a text with a mark still needs of the next one.
+_STILL = 0.8
 
 
 class Model(NamedTuple):
@@ -71,8 +74,12 @@ def _count(texts: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[counts > 2], counts[counts > 2]
 
 
-def _choose(own: Sequence[bytes], other: Sequence[bytes], size: int) -> bytes:
-    """Strings that together occur in as many of ``own`` texts as possible, and seldom in ``other``; the best come last."""
+def _choose(own: Sequence[bytes], other: Sequence[bytes]) -> bytes:
+    """Strings that together occur in as many of ``own`` texts as possible, and seldom in ``other``; the best come last.
+
+    They are taken until no other one adds enough.  Parts of one word mark the
+    same texts, so a string that overlaps a chosen one is left out.
+    """
     keys, counts = _count(own)
     elsewhere = np.zeros(len(keys))
     for text in other:
@@ -80,24 +87,62 @@ def _choose(own: Sequence[bytes], other: Sequence[bytes], size: int) -> bytes:
         at = np.minimum(np.searchsorted(keys, there), max(0, len(keys) - 1))
         if len(keys):
             elsewhere[at[keys[at] == there]] += 1
-    cost = _PENALTY * elsewhere / max(1, len(other))
-    gain = counts / max(1, len(own)) - cost
-    best = np.argsort(-gain, kind="stable")[:_CANDIDATES]
-    best = np.sort(best[gain[best] > 0])
-    keys, cost = keys[best], cost[best]
-    holds = np.array([np.isin(keys, _strings(t), assume_unique=True) for t in own], np.float32).reshape(len(own), len(keys))
-    need, out = np.ones(len(own), np.float32), []
-    while len(keys) and sum(map(len, out)) < size:
-        gain = need @ holds / len(own) - cost
+    # Few texts prove little: of either count the less favourable end of what chance allows is taken.
+    gain = (counts - _DOUBT * np.sqrt(counts)) / max(1, len(own)) - _PENALTY * (elsewhere + _DOUBT * np.sqrt(elsewhere)) / max(1, len(other))
+    # What a string adds only shrinks as others are chosen.
+    counts, keys, gain = (x[gain > _LEAST] for x in (counts, keys, gain))
+    names = [_bytes(k) for k in keys]
+    # A compressor finds parts of a string too, so these must set texts apart as well.
+    often = dict(zip(names, counts.tolist()))
+    gain[[not all(map(often.__contains__, _parts(name))) for name in names]] = -np.inf
+    parts: dict[bytes, list[int]] = {}
+    for i, name in enumerate(names):
+        for part in _parts(name):
+            parts.setdefault(part, []).append(i)
+    holds = [np.flatnonzero(np.isin(keys, _strings(t), assume_unique=True)).astype(np.int32) for t in own]
+    ends = np.cumsum([0, *map(len, holds)])
+    held = np.concatenate([*holds, np.empty(0, np.int32)])
+    by_key = np.repeat(np.arange(len(own), dtype=np.int32), np.diff(ends))[np.argsort(held, kind="stable")]
+    starts = np.cumsum([0, *np.bincount(held, minlength=len(keys))])
+    need, out = np.ones(len(own)), []
+    while len(keys):
         i = int(gain.argmax())
         if gain[i] <= _LEAST:
             break
-        out.append(int(keys[i]).to_bytes(8, "big").lstrip(b"\0"))
-        need *= np.where(holds[:, i] > 0, 0.8, 1)
-        cost[i] = np.inf
+        out.append(_extended(names[i], often))
+        for text in by_key[starts[i]:starts[i + 1]]:
+            gain[holds[text]] -= (1 - _STILL) * need[text] / len(own)
+            need[text] *= _STILL
+        for part in _parts(out[-1]):
+            gain[parts.get(part, [])] = -np.inf
     return _BETWEEN.join(out[::-1])
 
 
+def _bytes(key: int) -> bytes:
+    return int(key).to_bytes(8, "big").lstrip(b"\0")
+
+
+def _parts(string: bytes) -> set[bytes]:
+    """The shortest strings in a string; two strings overlap if they share one."""
+    return {string[i:i + _SHORTEST] for i in range(len(string) - _SHORTEST + 1)}
+
+
+def _extended(string: bytes, often: dict[bytes, int]) -> bytes:
+    """A string with the bytes before and after it that most texts with it have there too, up to the whole word."""
+    for end in (True, False):
+        while len(string) < _WORD:
+            known = string[1 - _LONGEST:] if end else string[:_LONGEST - 1]
+            longer = [known + bytes([c]) if end else bytes([c]) + known for c in range(1, 256)]
+            best = max(longer, key=lambda x: often.get(x, 0))
+            new = best[-_SHORTEST:] if end else best[:_SHORTEST]
+            if new not in often or often.get(best, 0) < _MOST * often.get(known, 0):
+                break
+            string = string + best[-1:] if end else best[:1] + string
+    return string
+
+
+
+
 def _compressor(dictionary: bytes):
     import zstandard as z
 
@@ -150,7 +195,7 @@ def train(toxic: Sequence[bytes], ordinary: Sequence[bytes], share: float | None
     if len(toxic) < 3 or len(ordinary) < 3:
         return Model(b"", b"", (odds, 0.0, 0.0, 0.0, 0.0))
     a, b = ([t for i, t in enumerate(texts) if i % 3] for texts in (toxic, ordinary))
-    model = Model(_choose(b, a, ORDINARY), _choose(a, b, MARKS), ())
+    model = Model(_choose(b, a), _choose(a, b), ())
     scorer = Scorer(model)
     a, b = toxic[::3], ordinary[::3]
     w = _logistic(np.array([scorer.features(t) for t in a + b]), np.repeat([1.0, 0.0], [len(a), len(b)]))

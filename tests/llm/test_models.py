@@ -31,6 +31,15 @@ def test_toxicity_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in toxicity.score(odd, model).collect())
 
 
+def test_toxicity_with_many_marks():
+    rng = random.Random(8)
+    bad = ["".join(rng.choices("cfhjpqvwxyz", k=8)) for _ in range(50)]  # invented insults
+    texts = [prose(rng, 60) for _ in range(1200)]
+    toxic = [" ".join([t, *[bad[i % len(bad)]] * 3, prose(rng, 20)]) for i, t in enumerate(texts[:600])]
+    model = toxicity.train([t.encode() for t in toxic], [t.encode() for t in texts[600:]])
+    assert all(b.encode() in model.toxic for b in bad)
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     kept = toxicity.drop_toxic(docs, spark.createDataFrame([], "doc_id long, toxic int"))
