@@ -25,8 +25,8 @@ from pyspark.sql import types as T
 from tablescope.llm.batches import map_texts
 from tablescope.sources.tables import read_table
 
-#: Labelled texts of either kind that are learned from, and characters of each.
-SAMPLE, SAMPLE_CHARS = 2000, 8000
+#: Labelled texts of either kind that are learned from, each whole, and the characters that they may have together.
+SAMPLE, SAMPLE_CHARS = 2000, 8 << 20
 #: Bytes of text compressed at a time.
 WINDOW = 256
 #: Bytes of the strings that dictionaries are made of.
@@ -203,13 +203,19 @@ def train(toxic: Sequence[bytes], ordinary: Sequence[bytes], share: float | None
 
 
 def learn(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text", label: str = "toxic", sample: int = SAMPLE) -> Model:
-    """The model of at most ``sample`` labelled documents of either kind, the same ones whenever it is called."""
+    """The model of at most ``sample`` labelled documents of either kind, the same ones whenever it is called.
+
+    Texts are learned from whole; where they are so long that memory would not hold them, from fewer."""
     known = labels.filter(F.col(label).isin(0, 1) & F.col(key).isNotNull()).select(F.col(key).alias("k"), F.col(label).alias("y"))
     shares = {r.y: r.n for r in known.groupBy("y").agg(F.count(F.lit(1)).alias("n")).collect()}
     chosen = [known.filter(F.col("y") == y).orderBy(F.xxhash64("k"), "k").limit(sample) for y in (0, 1)]
-    texts = docs.select(F.col(key).alias("k"), F.substring(text, 1, SAMPLE_CHARS).alias("t")).dropna()
-    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "k").orderBy(F.xxhash64("k"), "k", "t").collect()
-    kinds = [[r.t.encode() for r in rows if r.y == y] for y in (0, 1)]
+    texts = docs.select(F.col(key).alias("k"), F.col(text).alias("t")).filter(F.length("t") <= SAMPLE_CHARS)
+    rows = texts.join(F.broadcast(chosen[0].unionByName(chosen[1])), "k").orderBy(F.xxhash64("k"), "k", "t")
+    kinds, left = ([], []), [SAMPLE_CHARS] * 2
+    for r in rows.toLocalIterator():
+        if len(r.t) <= left[r.y]:
+            left[r.y] -= len(r.t)
+            kinds[r.y].append(r.t.encode())
     return train(kinds[1], kinds[0], shares.get(1, 0) / max(1, sum(shares.values())))
 
 

@@ -40,6 +40,13 @@ def test_toxicity_with_many_marks():
     assert all(b.encode() in model.toxic for b in bad)
 
 
+def test_toxic_marks_late_in_a_text_are_learned(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(rng, 1700) + " grotwurm schleimpest" * (10 * (i % 2)), i % 2) for i in range(60)]  # invented insults
+    frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    assert b"grotwurm" in toxicity.learn(frame.drop("toxic"), frame.drop("text")).toxic
+
+
 def test_toxicity_without_labels(spark):
     docs = spark.createDataFrame([(1, "a b"), (2, None)], "doc_id long, text string")
     kept = toxicity.drop_toxic(docs, spark.createDataFrame([], "doc_id long, toxic int"))
