@@ -133,13 +133,18 @@ def near_duplicates(
     Repeated rows stay repeated.  A row with a null key takes the component of
     its fingerprint, which is null if no row there has a key.
     """
-    prints = materialize(fingerprints(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), "_text", "f", shingle), "prints")
+    found = _grouped(docs.select(F.col(key).alias("_key"), F.col(text).alias("_text")), shingle, distance)
+    return found.select(F.col("_key").alias(key), F.col("f").alias("fingerprint"), "component_id")
+
+
+def _grouped(rows: DataFrame, shingle: int, distance: int) -> DataFrame:
+    """``rows`` with their fingerprint f, the root of their group and its component_id in place of ``_text``."""
+    prints = materialize(fingerprints(rows, "_text", "f", shingle), "prints")
     least = prints.groupBy("f").agg(F.min("_key").alias("least"))
     roots = components(near_links(prints, "f", distance)).withColumnRenamed("node", "f")
     rooted = materialize(least.join(roots, "f", "left").withColumn("root", F.coalesce("root", "f")), "groups")
     groups = rooted.groupBy("root").agg(F.min("least").alias("component_id"))
-    named = rooted.join(groups, "root").select("f", "component_id")
-    return prints.join(named, "f").select(F.col("_key").alias(key), F.col("f").alias("fingerprint"), "component_id")
+    return prints.join(rooted.join(groups, "root").select("f", "root", "component_id"), "f")
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
@@ -151,10 +156,13 @@ def document_groups(spark: SparkSession, folder: str) -> DataFrame:
 def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = SHINGLE, distance: int = DISTANCE) -> DataFrame:
     """The document with the smallest key of every near-duplicate group, unchanged; the others go.
 
-    Of rows that repeat a key one stays.  Rows without a key can't be told
-    apart and all stay.
+    Where rows of one group repeat that key, the one with the smallest hash of
+    its columns stays; rows of other groups stay beside it.  Rows without a key
+    can't be told apart and all stay.
     """
-    groups = near_duplicates(docs, text, key, shingle, distance)
-    kept = groups.filter(F.col(key) == F.col("component_id")).select(key)
-    named = docs.filter(F.col(key).isNotNull()).dropDuplicates([key]).join(kept, key, "left_semi")
-    return named.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.filter(F.col(key).isNull()))
+    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
+    keyed = docs.filter(F.col(key).isNotNull()).withColumn("_row", F.xxhash64(*hashed))
+    rows = keyed.select(F.col(key).alias("_key"), "_row", F.col(text).alias("_text"))
+    first = _grouped(rows, shingle, distance).groupBy("root").agg(F.min(F.struct("_key", "_row")).alias("m"))
+    kept = keyed.join(first.select(F.col("m._key").alias(key), "m._row"), [key, "_row"], "left_semi").dropDuplicates([key, "_row"])
+    return kept.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.filter(F.col(key).isNull()))

@@ -50,6 +50,15 @@ def test_equals_all_pairs(spark):
     assert near_duplicates(frame.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_key_stay(spark):
+    rng = random.Random(5)
+    a, b, c = (" ".join(f"w{rng.randrange(10**6)}" for _ in range(60)) for _ in range(3))
+    rows = [(1, a, "x"), (1, b, "x"), (1, b, "y"), (1, b, "y"), (2, a, "x"), (3, c, "x"), (None, a, "x")]
+    kept = [keep_one_of_each(spark.createDataFrame(r, "doc_id long, text string, source string").repartition(3)).collect() for r in (rows, rows[::-1])]
+    assert sorted((r.doc_id or 0, r.text) for r in kept[0]) == sorted([(0, a), (1, a), (1, b), (3, c)])
+    assert set(kept[0]) == set(kept[1])
+
+
 def test_a_list_is_connected_with_few_links():
     import numpy as np
 
