@@ -13,6 +13,7 @@ put among the blocks, so that the labeller also learns from text and surrounding
 from __future__ import annotations
 
 import re
+from bisect import bisect
 from collections.abc import Sequence
 from functools import lru_cache
 from html import unescape
@@ -39,8 +40,27 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""",
 _UNSEEN = frozenset("script style title textarea noscript template iframe svg select".split())
 _EMPTY = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo br cite code data dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-#: Elements that end where the next of their kind begins.
-_CLOSED_BY_NEXT = frozenset("p li dt dd tr td th option".split())
+_APART = "table td th caption article aside blockquote footer form header main nav section"
+#: Elements that may lack an end tag: what such an element ends by beginning, and the elements that it doesn't look beyond.
+_ENDS = {name: (old.split(), within.split()) for names, old, within in (
+    ("li", "li", f"ul ol menu {_APART}"),
+    ("dt dd", "dt dd", f"dl {_APART}"),
+    ("td th", "td th caption", "tr table"),
+    ("tr", "tr caption colgroup", "table"),
+    ("tbody thead tfoot", "tbody thead tfoot tr caption colgroup", "table"),
+    ("option", "option", "select datalist optgroup"),
+    ("optgroup", "option optgroup", "select datalist"),
+) for name in names.split()}
+#: Elements that end an open paragraph by beginning, and those that a paragraph's end isn't looked for beyond.
+_ENDS_P = frozenset((
+    "address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 "
+    "header hgroup hr li main menu nav ol p pre search section summary table ul").split())
+_HOLDS_P = "td th caption table button object marquee".split()
+#: What the element of an end tag isn't looked for beyond: its table for parts of one, nothing for these three, and the cell for all others.
+_WITHIN = {**dict.fromkeys("tbody thead tfoot tr td th caption".split(), ("table",)), **dict.fromkeys(("table", "body", "html"), ())}
+_CELL = ("td", "th", "caption", "table")
+#: How an element is named; what else stands between angle brackets, such as a mail address, is none.
+_ELEMENT = re.compile("[a-z][a-z0-9-]*").fullmatch
 #: Names of elements, classes and ids that tell what is inside.
 _MAIN = frozenset("article main".split())
 _FURNITURE = (
@@ -51,6 +71,8 @@ _OTHER = frozenset(_FURNITURE)
 
 
 class Block(NamedTuple):
+    """A text, the names of the elements around it, each once and the innermost last, and the share of it in links."""
+
     text: str
     path: tuple[str, ...]
     linked: float
@@ -60,6 +82,7 @@ def blocks(html: str) -> list[Block]:
     """The text blocks of a page in order; broken markup is read as far as it goes."""
     out: list[Block] = []
     stack: list[tuple[str, tuple[str, ...]]] = []
+    places: dict[str, list[int]] = {}
     parts: list[str] = []
     at = in_link = linked = 0
     hidden = None
@@ -68,10 +91,18 @@ def blocks(html: str) -> list[Block]:
         nonlocal linked
         text = " ".join("".join(parts).split())
         if text:
-            out.append(Block(text, tuple(n for _, names in stack for n in names), min(1.0, linked / len(text))))
+            out.append(Block(text, stack[-1][1] if stack else (), min(1.0, linked / len(text))))
         parts.clear()
         linked = 0
 
+    def last(*names: str) -> int:
+        """The place of the innermost open element of these names, or -1."""
+        return max((places[n][-1] for n in names if places.get(n)), default=-1)
+
+    def end(place: int) -> None:
+        while len(stack) > place:
+            places[stack.pop()[0]].pop()
+
     for m in _TAG.finditer(html):
         if m.start() < at:
             continue
@@ -86,30 +117,36 @@ def blocks(html: str) -> list[Block]:
         name, ends = name.lower(), m[1]
         if name in _UNSEEN:
             if not ends and not m[3].endswith("/"):
-                end = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
-                at = end.end() if end else len(html)
+                over = re.compile(rf"</{name}\b[^>]*>", re.I).search(html, at)
+                at = over.end() if over else len(html)
             continue
         if name == "a":
             in_link = not ends
-        if name in _INLINE:
+        if name in _INLINE or not _ELEMENT(name):
             if name == "br":
                 parts.append(" ")
             continue
         close()
+        if ends:
+            place = last(name)
+            if place > last(*_WITHIN.get(name, _CELL)):
+                end(place)
+            continue
+        if name in _ENDS_P and (place := last("p")) > last(*_HOLDS_P):
+            end(place)
+        if name in _ENDS:
+            old, within = _ENDS[name]
+            beyond = last(*within)
+            open_ones = [places[n][bisect(places[n], beyond)] for n in old if places.get(n) and places[n][-1] > beyond]
+            if open_ones:
+                end(min(open_ones))
         if name in _EMPTY:
             continue
-        if ends:
-            for i in range(len(stack) - 1, max(-1, len(stack) - 40), -1):
-                if stack[i][0] == name:
-                    del stack[i:]
-                    break
-        else:
-            if name in _CLOSED_BY_NEXT and stack and stack[-1][0] == name:
-                stack.pop()
-            said = " ".join(_NAMES.findall(m[3])).lower() if m[3] else ""
-            stack.append((name, (name, *re.findall(r"[a-z]+", said))))
-            if len(stack) > 200:
-                del stack[100]
+        said = " ".join(_NAMES.findall(m[3])).lower() if m[3] else ""
+        own = dict.fromkeys((name, *re.findall(r"[a-z]+", said)))
+        around = stack[-1][1] if stack else ()
+        places.setdefault(name, []).append(len(stack))
+        stack.append((name, (*(n for n in around if n not in own), *own)))
     if at < len(html):
         piece = html[at:]
         parts.append(unescape(piece))

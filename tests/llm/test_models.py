@@ -79,6 +79,19 @@ def test_blocks_of_markup():
     assert main_text.train(["<p>no names that tell</p>"]) is None
 
 
+@pytest.mark.parametrize("rows", [
+    "<table>" + "<tr><td>a<td>b" * 300 + "</table>", "<dl>" + "<dt>a<dd><p>b" * 300 + "</dl>", "<ul>" + "<li><div>a" * 300 + "</ul>", "<section>" * 300])
+def test_furniture_ends_after_elements_left_open(rows):
+    read = main_text.blocks(f"<body><nav>{rows}</nav><p>text")
+    assert read[-1] == ("text", ("body", "p"), 0.0)
+    assert all(main_text.known_label(b.path) == 0 for b in read[:-1])
+
+
+def test_cells_end_where_the_next_begins():
+    read = main_text.blocks("<table><tr><td class=ad>a<table><tr><td>b</table>c<td>d<tr><td>e</div></table>f")
+    assert [(b.text, "ad" in b.path) for b in read] == [("a", True), ("b", True), ("c", True), ("d", False), ("e", False), ("f", False)]
+
+
 @pytest.mark.parametrize("url, host, path, rule, verdict", [
     ("http://A.Example.ORG/es/1?q", "a.example.org", "/es/1", "example.org/es/", "block"),
     ("x://example.org/en/17#a", "example.org", "/en/17", "example.org/en/1", "block"),
