@@ -22,15 +22,17 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.llm.batches import map_texts
 from tablescope.sources.tables import read_table
 
-#: Pages in the training sample, and characters of each.
-SAMPLE, SAMPLE_CHARS = 400, 50_000
+#: Pages in the training sample, each whole, and the characters that they may have together.
+SAMPLE, SAMPLE_CHARS = 400, 20_000_000
+#: Blocks, with padding, that are learned from at a time.
+_STEP_BLOCKS = 100_000
 _PATHS, _WORDS, _HIDDEN = 128, 32, 16
 _SIZE = _PATHS + _WORDS + 4
 
@@ -246,11 +248,16 @@ class Labeller:
     def train(self, pages: Sequence[np.ndarray], labels: Sequence[np.ndarray], rate: float = 0.02) -> None:
         """One round of Adam steps; blocks with a label that is not a number don't count."""
         m, v = ([np.zeros_like(w) for w in self.weights] for _ in range(2))
-        for step, i in enumerate(range(0, len(pages), 32), 1):
-            part = pages[i:i + 32]
+        i = step = 0
+        while i < len(pages):
+            n = 32
+            while n > 1 and n * max(map(len, pages[i:i + n])) > _STEP_BLOCKS:
+                n //= 2
+            part, known_labels = pages[i:i + n], labels[i:i + n]
+            i, step = i + n, step + 1
             size, x, y, ka, kb, both, p = self._all(part)
             want = np.full(p.shape, np.nan)
-            for k, known in enumerate(labels[i:i + 32]):
+            for k, known in enumerate(known_labels):
                 want[: len(known), k] = known
             d = np.nan_to_num(p - want).astype(np.float32)[..., None] / max(1, np.isfinite(want).sum()) * 32
             d_both = d @ self.weights[2][:-1].T
@@ -298,9 +305,13 @@ def train(pages: Sequence[str], rounds: int = 8) -> list[np.ndarray] | None:
 
 
 def learn(pages: DataFrame, html: str = "html", sample: int = SAMPLE) -> list[np.ndarray] | None:
-    """Weights learned from at most ``sample`` pages, the same ones whenever it is called."""
+    """Weights learned from at most ``sample`` whole pages, the same ones whenever it is called.
+
+    Where memory would not hold them all, the longest are left out.
+    """
     part = pages.select(F.col(html).alias("h")).dropna().orderBy(F.xxhash64("h")).limit(sample)
-    return train([r.h for r in part.select(F.substring("h", 1, SAMPLE_CHARS).alias("h")).collect()])
+    so_far = F.sum(F.length("h")).over(Window.orderBy(F.length("h"), "h").rowsBetween(Window.unboundedPreceding, 0))
+    return train([r.h for r in part.withColumn("n", so_far).filter(F.col("n") <= SAMPLE_CHARS).orderBy(F.xxhash64("h")).collect()])
 
 
 def extract(df: DataFrame, weights: list[np.ndarray] | None, html: str = "html", out: str = "text") -> DataFrame:

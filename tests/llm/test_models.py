@@ -73,6 +73,12 @@ def test_main_text_of_other_pages(spark):
     assert [got[i] for i, _ in odd if i != 102] == [""] * 4
 
 
+def test_whole_pages_are_learned_from(spark, monkeypatch):
+    page = "<article>" + "<p>text</p>" * 6000 + "</article><footer>end</footer>"
+    monkeypatch.setattr(main_text, "train", list)
+    assert main_text.learn(spark.createDataFrame([(page,), (None,)], "html string")) == [page]
+
+
 def test_blocks_of_markup():
     read = main_text.blocks("<p title='a>b'>one<br>two&nbsp;&lt;b&gt;<!-- <p>no --><p>three<style>p{}</style><i>!</i>")
     assert [b.text for b in read] == ["one two <b>", "three!"]
