@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tablescope.llm.vectors import as_matrix, quantised
 from tablescope.operators.stage import materialize
 from tablescope.sources.tables import read_table
 
@@ -31,21 +32,6 @@ _SLACK = 1e-6
 _CHUNK = 256
 
 
-def quantised(vector: Column, levels: int = 256) -> Column:
-    """Every component times ``levels``, rounded down; null where a component is null or not finite."""
-    wrong = F.exists(vector, lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == F.lit(float("inf"))))
-    whole = F.transform(vector, lambda x: F.floor(F.lit(float(levels)) * x.cast("double")).cast("double"))
-    return F.when(~wrong, whole)
-
-
-def _matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Vectors as rows; shorter ones are filled up with zeros."""
-    size = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), width))
-    out[np.arange(width) < size[:, None]] = vectors.flatten().to_numpy()
-    return out
-
-
 def _distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     squares = (a * a).sum(1)[:, None] + (b * b).sum(1)[None] - 2 * a @ b.T
     return np.sqrt(np.maximum(squares, 0))
@@ -61,7 +47,7 @@ def _cells(df: DataFrame, pivots: np.ndarray, width: int, square: float) -> Data
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            rows = _matrix(b.column("v"), width)
+            rows = as_matrix(b.column("v"), width)
             asks = b.column("is_query").to_numpy(zero_copy_only=False)
             lifted = np.where(asks[:, None], np.column_stack([rows, np.zeros(len(rows))]), _lift(rows, square))
             far = _distances(lifted, pivots)
@@ -104,7 +90,7 @@ def _solve(queries: pa.Table, data: pa.Table, width: int, k: int) -> pa.Table:
     def by_id(t: pa.Table):
         t = t.combine_chunks().sort_by("id")
         ids = t.column("id").to_numpy()
-        rows = _matrix(t.column("v").combine_chunks(), width) if len(ids) else np.zeros((0, width))
+        rows = as_matrix(t.column("v").combine_chunks(), width) if len(ids) else np.zeros((0, width))
         starts = np.flatnonzero(np.concatenate([[True], ids[1:] != ids[:-1]])) if len(ids) else ids
         return ids[starts], rows, starts
 
@@ -159,7 +145,7 @@ def top_matches(
     if not n:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     sample = rows.orderBy(F.xxhash64("id"), "id").select("v").limit(pivots).toArrow()
-    centres = np.unique(_lift(_matrix(sample.column("v").combine_chunks(), width), square), axis=0)
+    centres = np.unique(_lift(as_matrix(sample.column("v").combine_chunks(), width), square), axis=0)
     asked = rows.filter("q").select("id", F.lit(True).alias("is_query"), "v")
     placed = _cells(rows.select("id", F.lit(False).alias("is_query"), "v").unionByName(asked), centres, width, square)
     placed = materialize(placed, "cells")

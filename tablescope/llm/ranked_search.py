@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tablescope.llm.batches import map_texts
+from tablescope.llm.vectors import best_of
 from tablescope.operators.stage import materialize
 from tablescope.sources.tables import read_table
 
@@ -105,16 +106,6 @@ def item_scores(graph: Graph, terms: np.ndarray, places: np.ndarray, added: np.n
     return np.add.reduceat(sums[graph.parts], graph.starts, axis=0)
 
 
-def _best(item: np.ndarray, doc: np.ndarray, score: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The ``k`` highest scores of every item, equal ones by document."""
-    order = np.lexsort((doc, -score, item))
-    item = item[order]
-    first = np.flatnonzero(np.concatenate([[True], item[1:] != item[:-1]])) if len(item) else order
-    nth = np.arange(len(item)) - np.repeat(first, np.diff(np.append(first, len(item))))
-    kept = order[nth < k]
-    return item[nth < k], doc[kept], score[kept]
-
-
 def _search(graph: Graph, ids: pa.Array, weights: np.ndarray, documents: int, words: int, k: int):
     """A function over batches of (doc, n, terms, times) that returns the best documents of every item."""
     together = max(1, _NUMBERS // (graph.size + len(graph.parts)))
@@ -135,7 +126,7 @@ def _search(graph: Graph, ids: pa.Array, weights: np.ndarray, documents: int, wo
                 item, place = np.nonzero(scores >= floor[:, None])
                 if len(item):
                     new = (item, doc[place], scores[item, place])
-                    best = _best(*(np.concatenate(x) for x in zip(best, new)), k)
+                    best = best_of(*(np.concatenate(x) for x in zip(best, new)), k)
                     full = np.flatnonzero(np.bincount(best[0], minlength=len(ids)) == k)
                     floor[full] = best[2][np.searchsorted(best[0], full, "right") - 1]
         yield pa.RecordBatch.from_arrays([ids.take(pa.array(best[0])), *map(pa.array, best[1:])], names=["item", "doc", "score"])

@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tablescope.llm.nearest import quantised, top_matches
+from tablescope.llm.nearest import top_matches
+from tablescope.llm.vectors import quantised
 
 
 def expected(rows, k):
