@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.llm.batches import slices
+from tablescope.llm.batches import number_of, numbered, renamed_as, slices
 from tablescope.operators.stage import materialize
 from tablescope.sources.tables import read_table
 
@@ -37,40 +37,43 @@ GROUP_BYTES = 2 << 20
 #: Packs that may share a digit before its windows are dealt out one by one.
 CROWDED = 2000
 #: Windows handled at a time.
-_SLICE = 1 << 20
+_SLICE = 1 << 18
+#: Windows whose bytes are compared at a time.
+_COMPARED = 1 << 15
+#: Bytes of text in a pack.
+PACK_BYTES = 4 << 20
 
 _BASE, _MIX = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xD6E8FEB86659FD93)
 _LAST = np.uint64(2**64 - 1)
 
 
-def _powers(n: int, known=[np.empty(0, np.uint64)] * 2) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of an odd number modulo 2**64, and of its inverse; a task reckons them once."""
-    if len(known[0]) < n:
-        for i, base in enumerate((int(_BASE), pow(int(_BASE), -1, 1 << 64))):
-            powers = np.full(n, base, np.uint64)
-            powers[0] = 1
-            known[i] = np.multiply.accumulate(powers)
-    return known[0][:n], known[1][:n]
-
-
 def _mix(h: np.ndarray) -> np.ndarray:
     h = (h ^ (h >> np.uint64(32))) * _MIX
     return h ^ (h >> np.uint64(29))
 
 
-class Hashes:
-    """Hashes of all strings of a given length in ``data``."""
-
-    def __init__(self, data: np.ndarray):
-        up, self.down = _powers(len(data) + 1)
-        self.sums = np.zeros(len(data) + 1, np.uint64)
-        np.cumsum((data.astype(np.uint64) + np.uint64(1)) * up[:-1], out=self.sums[1:])
-
-    def all(self, length: int) -> np.ndarray:
-        return _mix((self.sums[length:] - self.sums[:-length]) * self.down[: len(self.sums) - length])
-
-    def at(self, starts: np.ndarray, length: int) -> np.ndarray:
-        return _mix((self.sums[starts + length] - self.sums[starts]) * self.down[starts])
+def string_hashes(data: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of all strings of ``length`` bytes in ``data``, put together from strings half as long, and so on."""
+    if len(data) < length:
+        return np.empty(0, np.uint64)
+    part, n = data.astype(np.uint64) + np.uint64(1), 1  # hashes of strings of n bytes
+    out, done = np.zeros(len(data) + 1, np.uint64), 0  # and of those that make up the rest of ``length``
+    while True:
+        if length & n:
+            size = len(data) + 1 - done - n
+            out, done = part[:size] * np.uint64(pow(int(_BASE), done, 1 << 64)) + out[n:n + size], done + n
+        if done == length:
+            return _mix(out)
+        part, n = part[:-n] * np.uint64(pow(int(_BASE), n, 1 << 64)) + part[n:], 2 * n
+
+
+def hashes_at(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
+    """Hashes of the strings of ``length`` bytes at ``starts``, worked out a slice of ``data`` at a time."""
+    out, part = np.zeros(len(starts), np.uint64), starts // _SLICE
+    for k in np.unique(part).tolist():
+        mine = np.flatnonzero(part == k)
+        out[mine] = string_hashes(data[k * _SLICE:(k + 1) * _SLICE + length - 1], length)[starts[mine] - k * _SLICE]
+    return out
 
 
 def _extreme(of: np.ufunc, h: np.ndarray, width: int) -> np.ndarray:
@@ -87,7 +90,7 @@ def first_digits(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
     out = np.full(len(data), _LAST)
     for i in range(0, max(0, len(data) - length + 1), _SLICE):
         part = data[i:i + _SLICE + length - 1]
-        found = _extreme(np.minimum, Hashes(part).all(gram), length - gram + 1)
+        found = _extreme(np.minimum, string_hashes(part, gram), length - gram + 1)
         out[i:i + len(found)] = np.minimum(found, _LAST - np.uint64(1))
     begin = np.concatenate([[0], ends[:-1]])
     outside = np.maximum(ends - length + 1, begin)
@@ -101,33 +104,57 @@ def first_digits(data: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
 def _digit_strings(data: np.ndarray, digits: np.ndarray, length: int) -> np.ndarray:
     """The digits, sorted, once for every string that gives a window its digit."""
     gram = max(1, length // 3)
-    if len(data) < length:
-        return np.empty(0, np.uint64)
-    h = np.minimum(Hashes(data).all(gram), _LAST - np.uint64(1))
-    none = np.zeros(length - gram, np.uint64)
-    around = np.concatenate([none, np.where(digits == _LAST, np.uint64(0), digits)[: len(h)]])
-    return np.sort(h[_extreme(np.maximum, around, length - gram + 1) == h])
+    reach, found = length - gram, []  # a string may give its digit to windows that begin up to ``reach`` bytes before it
+    for i in range(0, len(data) - length + 1 + reach if len(data) >= length else 0, _SLICE):
+        h = np.minimum(string_hashes(data[i:i + _SLICE + gram - 1], gram), _LAST - np.uint64(1))
+        around = digits[max(0, i - reach):i + len(h)]
+        around = np.concatenate([np.zeros(len(h) + reach - len(around), np.uint64), np.where(around == _LAST, np.uint64(0), around)])
+        found.append(h[_extreme(np.maximum, around, reach + 1) == h])
+    return np.sort(np.concatenate(found)) if found else np.empty(0, np.uint64)
 
 
 def later_copies(data: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
     """Places in ``starts`` of windows that equal one named before them.
 
     Each pass sorts by the next digit, half a window, within the groups so far
-    and drops windows that are alone in their group.
+    and drops windows that are alone in their group.  The digits are hashes, so
+    the bytes of neighbours in the last groups are compared.
     """
     left, group = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
-    hashes, half, order, same = Hashes(data), -(-length // 2), np.empty(0, np.int64), np.empty(0, bool)
+    half, order, same = -(-length // 2), np.empty(0, np.int64), np.empty(0, bool)
     for offset in (0, length - half):
-        group = _mix(group * _BASE + hashes.at(starts[left] + offset, half))
+        group = _mix(group * _BASE + hashes_at(data, starts[left] + offset, half))
         order = np.argsort(group, kind="stable")
         same = group[order[1:]] == group[order[:-1]]
         if not offset and length > half:
             alone = np.ones(len(left), bool)
             alone[order[1:][same]] = alone[order[:-1][same]] = False
             left, group = left[~alone], group[~alone]
+    later = np.flatnonzero(same) + 1
+    wrong = later[~_equal(data, starts[left[order[later]]], starts[left[order[later - 1]]], length)]
+    if len(wrong):  # different windows in one group: go by their bytes
+        mixed = np.flatnonzero(np.isin(group[order], group[order[wrong]]))
+        seen: set[bytes] = set()
+        for i in mixed.tolist():
+            at = int(starts[left[order[i]]])
+            window = data[at:at + length].tobytes()
+            if i:
+                same[i - 1] = window in seen
+            seen.add(window)
     return left[order[1:][same]]
 
 
+def _equal(data: np.ndarray, one: np.ndarray, other: np.ndarray, length: int) -> np.ndarray:
+    """Whether the windows at ``one`` and ``other`` have the same bytes."""
+    out = np.ones(len(one), bool)
+    if len(one):
+        windows = np.lib.stride_tricks.sliding_window_view(data, length)
+        for i in range(0, len(one), _COMPARED):
+            part = slice(i, i + _COMPARED)
+            out[part] = (windows[one[part]] == windows[other[part]]).all(axis=1)
+    return out
+
+
 def _runs(joined: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Begin and end of runs, where ``joined`` says which items belong with the one before."""
     begin = np.flatnonzero(~joined)
@@ -229,7 +256,7 @@ def _windows(batches: Iterator[pa.RecordBatch], length: int, groups: int) -> Ite
             route = route[at]
             many = np.isin(route, _joined(row[3], np.uint64))
             if many.any():
-                route[many] = Hashes(p.data).at(at[many], length)
+                route[many] = hashes_at(p.data, at[many], length)
             begin, end = _runs((np.diff(at, prepend=-2) == 1) & (np.diff(route, prepend=_LAST) == 0))
             text = np.searchsorted(p.end, at[begin], "right")
             keys = pc.fill_null(p.rows.column("_key"), -(2**63)).to_numpy()
@@ -288,7 +315,7 @@ def remove_repeats(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
-            for start, n in slices(b.column("_text")):
+            for start, n in slices(b.column("_text"), PACK_BYTES):
                 part = b.slice(start, n)
                 size = pc.sum(pc.binary_length(part.column("_text"))).as_py()
                 yield _batch([(size, Pack.make(part))], ("size", pa.int64()), ("blob", pa.binary()))
@@ -341,8 +368,13 @@ def document_repeats(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` counted anew."""
-    cut = remove_repeats(docs, as_string=True)
+    """``docs`` with repeated passages cut from ``text``, and ``n_chars`` counted anew; other columns stay, whatever they are called.
+
+    A null text becomes an empty one.  Of rows that repeat a document, one keeps
+    its text.
+    """
+    text = number_of(docs, "text")
+    cut = remove_repeats(numbered(docs), number_of(docs, "doc_id"), text, as_string=True)
     if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return cut.select(*[F.col(f"`{c}`") for c in docs.columns])
+        cut = cut.withColumn(number_of(docs, "n_chars"), F.length(text).cast(docs.schema["n_chars"].dataType))
+    return renamed_as(cut, docs)

@@ -1,10 +1,11 @@
 """SimHash fingerprints of documents and the groups of near-duplicates they form.
 
 Fingerprints of 64 bits that differ in at most ``distance`` bits agree in at
-least ``8 - distance`` of their eight bytes.  An inverted index therefore lists
-every fingerprint under each choice of that many byte positions with the bytes
-found there.  Fingerprints that meet in a list are tallied: a pair that shares
-enough positional bytes is verified by counting its differing bits.
+least ``8 - distance`` of their eight bytes.  An inverted index lists every
+fingerprint under each choice of one position fewer, with the bytes found there.
+For fingerprints that meet in a list the bytes they share in all positions are
+tallied: pairs below the guaranteed number are dropped, the others verified by
+counting their differing bits.
 
 Equal fingerprints count as one throughout, and a list yields just enough links
 to connect its members, never all their pairs, so that thousands of copies cost
@@ -22,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.llm.batches import map_texts
+from tablescope.llm.batches import map_texts, number_of, numbered, renamed_as
 from tablescope.llm.components import components
 from tablescope.operators.stage import materialize
 from tablescope.sources.tables import read_table
@@ -70,7 +71,9 @@ def _near(one: np.uint64, others: np.ndarray, distance: int) -> np.ndarray:
     """Which of ``others`` share enough positional bytes with ``one`` and differ in ``distance`` bits at most."""
     differing = others ^ one
     shared = (differing.view(np.uint8).reshape(-1, 8) == 0).sum(axis=1)
-    return (shared >= 8 - distance) & (np.bitwise_count(differing) <= distance)
+    near = shared >= 8 - distance
+    near[near] = np.bitwise_count(differing[near]) <= distance
+    return near
 
 
 def connect(members: np.ndarray, distance: int) -> list[tuple[int, int]]:
@@ -117,7 +120,7 @@ def near_links(prints: DataFrame, fingerprint: str = "fingerprint", distance: in
     if not 0 <= distance < 8:
         raise ValueError("distance must be below 8: fingerprints have eight bytes")
     one = F.col(fingerprint)
-    masks = [sum(0xFF << 8 * p for p in chosen) for chosen in combinations(range(8), 8 - distance)]
+    masks = [sum(0xFF << 8 * p for p in chosen) for chosen in combinations(range(8), max(1, 7 - distance))]
     signed = [m - (1 << 64) if m >> 63 else m for m in masks]
     lists = F.array(*[F.xxhash64(F.lit(k), one.bitwiseAND(F.lit(m))) for k, m in enumerate(signed)])
     index = prints.select(one).distinct().select(F.explode(lists).alias("k"), one.alias("f"))
@@ -160,9 +163,11 @@ def keep_one_of_each(docs: DataFrame, key: str = "doc_id", text: str = "text", s
     its columns stays; rows of other groups stay beside it.  Rows without a key
     can't be told apart and all stay.
     """
-    hashed = [F.col(f"`{f.name}`") for f in docs.schema if "map<" not in f.dataType.simpleString()]
-    keyed = docs.filter(F.col(key).isNotNull()).withColumn("_row", F.xxhash64(*hashed))
-    rows = keyed.select(F.col(key).alias("_key"), "_row", F.col(text).alias("_text"))
-    first = _grouped(rows, shingle, distance).groupBy("root").agg(F.min(F.struct("_key", "_row")).alias("m"))
-    kept = keyed.join(first.select(F.col("m._key").alias(key), "m._row"), [key, "_row"], "left_semi").dropDuplicates([key, "_row"])
-    return kept.select(*[F.col(f"`{c}`") for c in docs.columns]).unionByName(docs.filter(F.col(key).isNull()))
+    rows = numbered(docs)
+    own, words = number_of(docs, key), number_of(docs, text)
+    hashed = [f.name for f in rows.schema if "map<" not in f.dataType.simpleString()]
+    keyed = rows.filter(F.col(own).isNotNull()).withColumn("row", F.xxhash64(*hashed))
+    grouped = _grouped(keyed.select(F.col(own).alias("_key"), "row", F.col(words).alias("_text")), shingle, distance)
+    first = grouped.groupBy("root").agg(F.min(F.struct("_key", "row")).alias("m"))
+    kept = keyed.join(first.select(F.col("m._key").alias(own), "m.row"), [own, "row"], "left_semi").dropDuplicates([own, "row"])
+    return renamed_as(kept.drop("row").unionByName(rows.filter(F.col(own).isNull())), docs)

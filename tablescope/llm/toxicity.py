@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tablescope.llm.batches import map_texts
+from tablescope.llm.batches import map_texts, number_of, numbered, renamed_as
 from tablescope.sources.tables import read_table
 
 #: Labelled texts of either kind that are learned from, each whole, and the characters that they may have together.
@@ -141,8 +141,6 @@ def _extended(string: bytes, often: dict[bytes, int]) -> bytes:
     return string
 
 
-
-
 def _compressor(dictionary: bytes):
     import zstandard as z
 
@@ -231,8 +229,7 @@ def score(df: DataFrame, model: Model, text: str = "text", out: str = "score", k
         s = _scorer(model)
         return lambda texts: [pa.array([s.score(t) for t in texts], pa.float64())]
 
-    df = df.withColumn("_scored", F.col(text)) if keep_text else df
-    return map_texts(df, "_scored" if keep_text else text, [T.StructField(out, T.DoubleType())], make)
+    return map_texts(df, text, [T.StructField(out, T.DoubleType())], make, keep_text)
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,6 +241,9 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """Documents that are not found toxic, unchanged."""
-    scored = score(docs, learn(docs, labels), out="_toxicity", keep_text=True)
-    return scored.filter(F.col("_toxicity") < 0.5).select(*[F.col(f"`{c}`") for c in docs.columns])
+    """Documents that are not found toxic, unchanged, whatever their columns are called.
+
+    A null text is scored as an empty one; repeated rows all stay or all go.
+    """
+    scored = score(numbered(docs), learn(docs, labels), number_of(docs, "text"), keep_text=True)
+    return renamed_as(scored.filter(F.col("score") < 0.5), docs)

@@ -2,9 +2,10 @@
 
 import random
 
+import numpy as np
 import pytest
 
-from tablescope.llm.repeats import cut_repeats, remove_repeats
+from tablescope.llm.repeats import cut_repeats, later_copies, remove_repeats
 
 
 def scan(docs, length):
@@ -41,3 +42,12 @@ def test_documents_keep_their_columns(spark):
     assert got.columns == docs.columns
     assert sorted(map(tuple, got.collect()))[1:] == [(2, "b", None, 1), (3, "", "y", 0)]
     assert cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_windows_with_equal_hashes_are_told_apart_by_their_bytes(monkeypatch):
+    data = np.frombuffer(b"abcdefgh" * 3 + b"xabcdefgx" + bytes(range(40)), np.uint8)
+    starts = np.arange(len(data) - 7)
+    want = [i for i in starts.tolist() if data[i:i + 8].tobytes() in {data[j:j + 8].tobytes() for j in range(i)}]
+    assert sorted(later_copies(data, starts, 8).tolist()) == want
+    monkeypatch.setattr("tablescope.llm.repeats.string_hashes", lambda d, n: (d[: len(d) - n + 1] % 3).astype(np.uint64))
+    assert sorted(later_copies(data, starts, 8).tolist()) == want
