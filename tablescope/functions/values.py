@@ -40,6 +40,19 @@ def as_double(c: Column, dt: T.DataType) -> Column:
     return d
 
 
+def finite(x: Column) -> Column:
+    """A double, or NULL where it is infinite."""
+    return F.when(F.abs(x) < F.lit(float("inf")), x)
+
+
+def less(x: Column, whole: Column, shift: Column, all_values: bool = True) -> Column:
+    """The value ``x`` less about ``shift``: in 64-bit arithmetic where it is the whole number ``whole``.
+
+    Other values are rounded by this; they stay as they are unless ``all_values`` is set."""
+    exact = F.try_subtract(whole, shift.try_cast("bigint")).cast("double")
+    return F.coalesce(F.when(whole.isNotNull(), exact), x - F.coalesce(shift, F.lit(0.0)) if all_values else x)
+
+
 def is_missing(c: Column, dt: T.DataType) -> Column:
     if isinstance(dt, (T.FloatType, T.DoubleType)):
         return c.isNull() | F.isnan(c)

@@ -1,8 +1,8 @@
 """Pearson correlations between numeric columns and against the outcome.
 
-r = sxy / sqrt(sxx * syy) over the rows where both values are present, from
-Spark's ``regr_*`` aggregates (stable co-moments, NULL-aware).  r is NULL when
-fewer than two rows remain or either side is constant; it never raises.
+r = sxy / sqrt(sxx * syy) over the rows where both values are present and
+finite.  r is NULL when fewer than two rows remain or either side is constant;
+it never raises.
 """
 
 from __future__ import annotations
@@ -11,10 +11,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.operators.dataset import Dataset
+from tablescope.operators.products import pair_sums
+from tablescope.operators.stage import materialize
 from tablescope.operators.stats import moments, top_variance_columns
 from tablescope.operators.target import target_summary
 from tablescope.options import DEFAULT, ProfileOptions
 
+
 def _r(n: Column, sxy: Column, sxx: Column, syy: Column) -> Column:
     r = sxy / F.sqrt(sxx * syy)
     return F.when((n >= 2) & (sxx > 0) & (syy > 0), F.least(F.lit(1.0), F.greatest(F.lit(-1.0), r)))
@@ -48,38 +51,57 @@ def _pairs_of(nums):
     )
 
 
-def _vectors(ds: Dataset) -> DataFrame:
-    """Values to correlate; a shift of a whole column changes no correlation."""
-    return ds.extras["centred"]() if "centred" in ds.extras else ds.vectors
+def _vectors(ds: Dataset, near_zero: bool = False) -> DataFrame:
+    """Values to correlate; a shift of a whole column changes no correlation.
+
+    Whole numbers are shifted so far that doubles hold them; with ``near_zero``
+    so are all others, for sums of squares."""
+    return ds.extras["centred"](near_zero) if "centred" in ds.extras else ds.vectors
+
+
+#: Share of a sum of squares below which the spread in it is lost to rounding.
+_LOST = 1e-4
+
+
+def _row_by_row(vectors: DataFrame, by: list[str], pairs: DataFrame) -> DataFrame:
+    """by, a, b, n, sxy, sxx, syy of the few ``pairs`` (by, a, b) that sums can't tell from constant ones."""
+    v = F.col("v")
+    of_table = pairs.groupBy(*by).agg(F.collect_list(F.struct("a", "b")).alias("pairs"))
+    rows = vectors.join(of_table, by).select(
+        *by, F.inline(F.transform("pairs", lambda p: F.struct(p["a"].alias("a"), p["b"].alias("b"), v[p["a"]].alias("x"), v[p["b"]].alias("y")))))
+    finite = [F.abs(c) < F.lit(float("inf")) for c in ("x", "y")]
+    return rows.filter(finite[0] & finite[1]).groupBy(*by, "a", "b").agg(*_moment_aggs(F.col("y"), F.col("x")))
 
 
 def pair_moments(ds: Dataset) -> DataFrame:
     """by, a, b, n, sxy, sxx, syy for every numeric pair a < b (n = 0 included).
 
-    Each row is expanded into its numeric pairs and aggregated with four small
-    aggregates per group (partial aggregation runs before the shuffle); this
-    keeps generated code small however many columns a table has.
-    """
+    They come from sums over values near zero.  Where both columns of a pair
+    are present only in rows in which one of them hardly varies, its spread may
+    be lost in these sums; such pairs are worked out again row by row."""
 
     def build():
-        v = F.col("v")
+        keys = [*ds.by, "a", "b"]
+        sums = materialize(pair_sums(_vectors(ds, near_zero=True), ds.by), "pair_sums")
+
+        def spread(s: str, square: str) -> Column:
+            return F.col(square) - F.col(s) * F.col(s) / F.col("n")
+
+        close = (spread("sx", "sxx") < _LOST * F.col("sxx")) | (spread("sy", "syy") < _LOST * F.col("syy"))
+        found = sums.filter(~close).select(
+            *keys, "n", (F.col("sxy") - F.col("sx") * F.col("sy") / F.col("n")).alias("sxy"),
+            spread("sx", "sxx").alias("sxx"), spread("sy", "syy").alias("syy"))
+        lost = sums.filter(close).select(*keys)
+        if not lost.isEmpty():
+            found = found.unionByName(_row_by_row(_vectors(ds), ds.by, lost))
         if ds.static is not None:
             nums = [i for i, _, _, num in ds.static if num]
-            lit_nums = F.array(*[F.lit(i) for i in nums]) if nums else F.array().cast("array<int>")
-            rows = _vectors(ds).select(*ds.by, "v", lit_nums.alias("nums"))
-            nums_df = ds.rows.select(*ds.by, lit_nums.alias("nums"))
+            nums_df = ds.rows.select(*ds.by, F.array(*[F.lit(i) for i in nums]).cast("array<int>").alias("nums"))
         else:
             nums_df = _numeric_ordinals(ds)
-            rows = _vectors(ds).join(nums_df, ds.by)
-        rows = rows.select(
-            *ds.by,
-            F.inline(F.transform(_pairs_of(F.col("nums")), lambda p: F.struct(
-                p["a"].alias("a"), p["b"].alias("b"), v[p["a"]].alias("x"), v[p["b"]].alias("y")))),
-        ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-        agg = rows.groupBy(*ds.by, "a", "b").agg(*_moment_aggs(F.col("y"), F.col("x")))
         pairs = nums_df.select(*ds.by, F.inline(_pairs_of(F.col("nums"))))
-        out = pairs.join(agg, [*ds.by, "a", "b"], "left")
-        return out.select(*ds.by, "a", "b", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "sxy", "sxx", "syy")
+        out = pairs.join(found, keys, "left")
+        return out.select(*keys, F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "sxy", "sxx", "syy")
 
     return ds.memo("pair_moments", build)
 

@@ -237,12 +237,11 @@ def from_table(df: DataFrame, name: str = "dataset", target: str | None = None,
         f = fields[ordinal]
         return pos.select(key, x_of(ordinal, f).alias("x")).filter(F.col("x").isNotNull())
 
-    def centred():
-        """``vectors`` with whole-number columns less their minimum, exactly, for sums that doubles would round."""
-        whole = [i for i, f in enumerate(fields) if isinstance(f.dataType, T.LongType)]
-        least = pos.agg(F.count(F.lit(1)).alias("_rows"), *[F.min(f"c{i}").alias(f"m{i}") for i in whole])
-        v = [F.coalesce(F.try_subtract(f"c{i}", f"m{i}").cast("double"), x_of(i, f)) if i in whole else x_of(i, f) for i, f in enumerate(fields)]
-        return (pos.join(F.broadcast(least)) if whole else pos).select(key, F.array(*v).alias("v"), t_expr.alias("t"))
+    def centred(all_values: bool):
+        """``vectors`` less about the mean of each column: of whole numbers, exactly, or of all values."""
+        means = pos.agg(F.count(F.lit(1)).alias("_rows"), *[F.avg(V.finite(x_of(i, f))).alias(f"m{i}") for i, f in numeric])
+        shifted = [V.less(x_of(i, f), xl_of(i, f), F.col(f"m{i}"), all_values) if V.is_numeric_type(f.dataType) else x_of(i, f) for i, f in enumerate(fields)]
+        return pos.join(F.broadcast(means)).select(key, F.array(*shifted).alias("v"), t_expr.alias("t"))
 
     def target_long():
         """The cells of the outcome column (none without one)."""

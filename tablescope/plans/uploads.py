@@ -64,7 +64,7 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
     that subset.  ``targets`` (by, target, target_ordinal) overrides detection.
     """
     by = by or BY
-    recs = records if records is not None else parsed.records.filter(F.col("record_no") >= 1)
+    recs = records if records is not None else parsed.records.filter(F.col("record_no") >= 1)  # before the headers, which then come from them
     hdr = parsed.headers.select("upload_id", "names", "n_cols")
     keys = recs.select(*dict.fromkeys([*by, "upload_id"])).distinct().join(hdr, "upload_id")
     keys = keys.select(*by, "names", "n_cols")
@@ -84,6 +84,7 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         F.bool_and(F.when(present, c.rlike(V.INTEGER_PATTERN))).alias("all_int"),
         F.bool_and(F.when(present, c.rlike(V.NUMBER_PATTERN))).alias("all_num"),
         F.bool_and(F.when(present, V.is_boolean_token(c))).alias("all_bool"),
+        F.avg(F.when(present & c.rlike(V.NUMBER_PATTERN), V.finite(c.try_cast("double")))).alias("mean"),
     )
     cols = keys.select(*by, F.posexplode("names").alias("ordinal", "column_name"))
     n_present = F.coalesce(F.col("n_present"), F.lit(0))
@@ -96,7 +97,7 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
     )
     types = cols.join(agg, [*by, "ordinal"], "left").select(
         *by, F.col("ordinal").cast("int").alias("ordinal"), "column_name", typ.alias("inferred_type"),
-        F.coalesce(F.col("n_missing"), F.lit(0)).cast("bigint").alias("n_missing"),
+        F.coalesce(F.col("n_missing"), F.lit(0)).cast("bigint").alias("n_missing"), "mean",
     )
     columns_df = types.select(
         *by, "ordinal", "column_name", F.col("inferred_type").alias("dtype"),
@@ -107,9 +108,8 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         columns_df.select(*by, F.col("ordinal").alias("target_ordinal"), F.col("dtype").alias("target_dtype")),
         [*by, "target_ordinal"], "left",
     ).select(*by, "target", "target_ordinal", "target_dtype")
-    type_arr = types.groupBy(*by).agg(
-        F.transform(F.array_sort(F.collect_list(F.struct("ordinal", "inferred_type"))), lambda s: s["inferred_type"]).alias("types")
-    )
+    in_order = F.array_sort(F.collect_list(F.struct("ordinal", "inferred_type", "mean")))
+    type_arr = types.groupBy(*by).agg(in_order["inferred_type"].alias("types"), in_order["mean"].alias("means"))
     per = type_arr.join(tgt.select(*by, "target_ordinal"), by, "left")
     tr = with_file_values(recs, keys.join(per, by), by, options.line_block)
 
@@ -134,31 +134,40 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         F.try_element_at(F.col("fields"), F.col("ordinal") + 1).alias("cell"),
         F.col("types")[F.col("ordinal")].alias("dtype"),
     )
-    xl = F.when((F.col("dtype") == "bigint") & ~U.is_missing_cell(F.col("cell")), F.col("cell").try_cast("bigint"))
+    def xl_of(cell, dtype):
+        return F.when((dtype == "bigint") & ~U.is_missing_cell(cell), cell.try_cast("bigint"))
+
     # Column names live in the column table; cells carry only the ordinal.
     cells = cells.select(
         *by, "record_no", "ordinal", "cell",
         x_of(F.col("cell"), F.col("dtype")).alias("x"), key_of(F.col("cell"), F.col("dtype")).alias("key"),
-        xl.alias("xl"),
+        xl_of(F.col("cell"), F.col("dtype")).alias("xl"),
     )
     fields = F.col("fields")
-    vec = F.transform(
-        F.sequence(F.lit(0), F.col("n_cols") - 1),
-        lambda i: x_of(F.try_element_at(fields, i + 1), F.col("types")[i]),
-    )
     t_cell = F.try_element_at(fields, F.col("target_ordinal") + 1)
-    vectors = tr.select(*by, vec.alias("v"), F.when(F.col("target_ordinal").isNotNull(), V.coerce_number(t_cell)).alias("t"))
+    t = F.when(F.col("target_ordinal").isNotNull(), V.coerce_number(t_cell)).alias("t")
+
+    def vectors_of(value) -> DataFrame:
+        every = F.sequence(F.lit(0), F.col("n_cols") - 1)
+        return tr.select(*by, F.transform(every, lambda i: value(F.try_element_at(fields, i + 1), F.col("types")[i], i)).alias("v"), t)
+
+    vectors = vectors_of(lambda cell, dtype, i: x_of(cell, dtype))
     n_rec = recs.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
     rows = keys.select(*by).join(n_rec, by, "left").select(*by, F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
     ds = Dataset(spark, by, columns_df, rows, cells, vectors)
     ds.extras["targets"] = tgt
-    return ds, raw_cells, types
+    ds.extras["centred"] = lambda all_values: vectors_of(
+        lambda cell, dtype, i: V.less(x_of(cell, dtype), xl_of(cell, dtype), F.col("means")[i], all_values))
+    return ds, raw_cells, types.drop("mean")
+
+
+def parsed_files(spark: SparkSession, folder: str, options: ProfileOptions = DEFAULT) -> U.ParsedUploads:
+    """The uploaded files of a folder, of which only what is used is parsed."""
+    return U.parse_uploads(read_table(spark, folder, "upload_lines"), read_table(spark, folder, "uploads"), options)
 
 
 def load(spark: SparkSession, folder: str, options: ProfileOptions = DEFAULT) -> Uploads:
-    lines = read_table(spark, folder, "upload_lines")
-    registry = read_table(spark, folder, "uploads")
-    parsed = U.parse_uploads(lines, registry, options)
+    parsed = parsed_files(spark, folder, options)
     ds, raw_cells, types = typed_dataset(spark, parsed, options=options)
     return Uploads(parsed, raw_cells, types, ds)
 
@@ -171,18 +180,15 @@ def csv_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_encoding_detect(spark: SparkSession, folder: str) -> DataFrame:
-    lines = U.distinct_lines(read_table(spark, folder, "upload_lines"))
-    return U.encodings(lines, read_table(spark, folder, "uploads"))
+    return parsed_files(spark, folder).encodings
 
 
 def csv_dialect_detect(spark: SparkSession, folder: str) -> DataFrame:
-    u = load(spark, folder)
-    return u.parsed.dialects
+    return parsed_files(spark, folder).dialects
 
 
 def csv_header_names(spark: SparkSession, folder: str) -> DataFrame:
-    u = load(spark, folder)
-    h = u.parsed.headers
+    h = parsed_files(spark, folder).headers
     return h.select(
         "upload_id", F.posexplode(F.arrays_zip(F.col("raw_names").alias("raw_name"), F.col("names").alias("column_name"))).alias("ordinal", "z")
     ).select("upload_id", F.col("ordinal").cast("int").alias("ordinal"), F.col("z.raw_name").alias("raw_name"), F.col("z.column_name").alias("column_name"))
@@ -193,11 +199,11 @@ def csv_type_inference(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def row_cap(spark: SparkSession, folder: str, cap: int = DEFAULT.row_cap) -> DataFrame:
-    u = load(spark, folder)
-    recs = u.parsed.records
-    data = recs.filter(F.col("record_no") >= 1)
+    """How many records of each file a row cap keeps, and on which line it cuts; no field is split for it."""
+    parsed = parsed_files(spark, folder)
+    data = parsed.record_starts.filter(F.col("record_no") >= 1)
     n = data.groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_records"))
-    out = u.parsed.headers.select("upload_id").join(n, "upload_id", "left").select(
+    out = parsed.record_starts.filter(F.col("record_no") == 0).select("upload_id").join(n, "upload_id", "left").select(
         "upload_id", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records")
     ).withColumn("n_kept", F.least(F.col("n_records"), F.lit(cap)).cast("bigint"))
     last = data.select("upload_id", F.col("record_no").alias("n_kept"), F.col("first_line_no").alias("last_kept_line"))
@@ -207,6 +213,7 @@ def row_cap(spark: SparkSession, folder: str, cap: int = DEFAULT.row_cap) -> Dat
 
 
 def malformed_records(parsed: U.ParsedUploads) -> DataFrame:
+    """Data records whose number of fields differs from their header's."""
     r = parsed.records.filter(F.col("record_no") >= 1).join(parsed.headers.select("upload_id", "n_cols"), "upload_id")
     return r.filter(F.col("n_fields") != F.col("n_cols")).select(
         "upload_id", F.col("record_no").cast("bigint").alias("record_no"), F.col("first_line_no").cast("bigint").alias("first_line_no"),
@@ -228,7 +235,7 @@ def quarantine(parsed: U.ParsedUploads, out_path: str) -> DataFrame:
 def malformed_record_quarantine(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     from tablescope.operators.stage import scratch_path
 
-    return quarantine(load(spark, folder).parsed, out_path or scratch_path(spark, "quarantine"))
+    return quarantine(parsed_files(spark, folder), out_path or scratch_path(spark, "quarantine"))
 
 
 def missing_token_census(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,10 +251,10 @@ def numeric_coerce(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upload_overview(spark: SparkSession, folder: str) -> DataFrame:
-    u = load(spark, folder)
-    n_lines = u.parsed.lines.groupBy("upload_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
-    n_rows = u.parsed.records.filter(F.col("record_no") >= 1).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = n_lines.join(u.parsed.headers.select("upload_id", "n_cols"), "upload_id", "left").join(n_rows, "upload_id", "left")
+    parsed = parsed_files(spark, folder)
+    n_lines = parsed.lines.groupBy("upload_id").agg(F.count(F.lit(1)).cast("bigint").alias("n_lines"))
+    n_rows = parsed.record_starts.filter(F.col("record_no") >= 1).groupBy("upload_id").agg(F.count(F.lit(1)).alias("n_rows"))
+    out = n_lines.join(parsed.headers.select("upload_id", "n_cols"), "upload_id", "left").join(n_rows, "upload_id", "left")
     return out.select(
         "upload_id", "n_lines",
         F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"),

@@ -24,7 +24,7 @@ orders a whole file in one task:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,62 +103,64 @@ def decoded_lines(lines: DataFrame, enc: DataFrame) -> DataFrame:
     return j.select("upload_id", "line_no", text.alias("text"))
 
 
-def _count_outside(text: Column, d: str, q: str) -> Column:
-    """Delimiters between fields; a quote inside an unquoted field opens nothing."""
-    return F.size(F.regexp_extract_all(F.concat(F.lit(d), text), F.lit(_split_pattern(d, q)), F.lit(1))) - 1
+def _quoted_field(q: str) -> str:
+    """A quoted field of a line whose delimiter isn't known yet.
 
+    It opens at the line's start or after any candidate and closes before any
+    candidate or the line's end; other quotes inside it are text."""
+    edge, q = "[" + "".join(map(_esc, DELIMITERS)) + "]", _esc(q)
+    close = rf"(?={edge}|\r?\z)"
+    return rf"(?:\A|(?<={edge})){q}[^{q}]*+(?:{q}(?!{edge}|\r?\z){q}?+[^{q}]*+)*+{q}{close}"
 
-def dialects(text_lines: DataFrame, options: ProfileOptions = DEFAULT) -> DataFrame:
-    """upload_id, delimiter, quote for every file that has lines.
 
-    Sample: whole lines within the first ``dialect_sample_chars`` characters,
-    leaving out lines with an odd number of either quote.  The quote is the
-    double quote when some sample field is wrapped in it, else the single
-    quote when one is, else the double quote.  A delimiter qualifies when one
-    nonzero per-line count (outside quoted fields) is shared by 90% of sample
-    lines; the largest share wins, ties in the order , TAB ; |.
-    """
+def first_lines(text_lines: DataFrame, options: ProfileOptions = DEFAULT) -> DataFrame:
+    """The whole lines within the first ``dialect_sample_chars`` characters of each file.
+
+    Where a line stands follows from the lengths of those before it, so only
+    numbers are ordered; the texts of later lines go nowhere."""
     limit = options.dialect_sample_chars
-    with_len = text_lines.withColumn("_len", F.length("text"))
-    pos = running(
-        with_len, ["upload_id"], "line_no", sums={"chars": F.col("_len") + 1},
+    lengths = text_lines.groupBy("upload_id", "line_no").agg(F.min(F.length("text")).alias("_len"))
+    placed = running(
+        lengths, ["upload_id"], "line_no", sums={"chars": F.col("_len") + 1},
         keep_block=lambda o: F.col("chars_off") < limit, block=options.line_block,
     )
-    sample = pos.filter(F.col("chars_before") + F.col("_len") <= limit)
-    n_dq = F.length("text") - F.length(F.replace(F.col("text"), F.lit('"'), F.lit("")))
-    n_sq = F.length("text") - F.length(F.replace(F.col("text"), F.lit("'"), F.lit("")))
-    sample = sample.filter((n_dq % 2 == 0) & (n_sq % 2 == 0))
-    cands = "[,;\\t|]"
-    wrapped = {
-        q: F.col("text").rlike(f"(^|{cands}){_esc(q)}[^{_esc(q)}]*+(?:{_esc(q)}{_esc(q)}[^{_esc(q)}]*+)*+{_esc(q)}({cands}|$)")
-        for q in QUOTES
-    }
+    heads = placed.filter(F.col("chars_before") + F.col("_len") <= limit).select("upload_id", "line_no")
+    return text_lines.join(heads, ["upload_id", "line_no"]).dropDuplicates(["upload_id", "line_no"])
+
+
+def dialects(text_lines: DataFrame, options: ProfileOptions = DEFAULT) -> DataFrame:
+    """upload_id, delimiter, quote for every file that has lines.
+
+    Sample: the first lines of each file, leaving out those with an odd number
+    of either quote.  The quote is the single quote when sample fields are
+    wrapped in it but none in the double quote.  Every candidate is counted
+    outside fields in that quote; it qualifies when one nonzero per-line count
+    is shared by 90% of sample lines.  The largest share wins, ties in the order
+    , TAB ; |.
+    """
+    sample = first_lines(text_lines, options)
+    for q in QUOTES:
+        sample = sample.filter((F.length("text") - F.length(F.replace("text", F.lit(q), F.lit("")))) % 2 == 0)
     per_file = sample.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
-        F.max(wrapped['"'].cast("int")).alias("has_dq"),
-        F.max(wrapped["'"].cast("int")).alias("has_sq"),
+        *[F.bool_or(F.col("text").rlike(_quoted_field(q))).alias(name) for q, name in zip(QUOTES, ("double", "single"))],
     )
-    quote = F.when(F.col("has_dq") == 1, F.lit('"')).when(F.col("has_sq") == 1, F.lit("'")).otherwise(F.lit('"'))
+    quote = F.when(F.col("single") & ~F.col("double"), F.lit("'")).otherwise(F.lit('"'))
     per_file = per_file.select("upload_id", "n_lines", quote.alias("quote"))
-    counts = sample.select(
-        "upload_id",
-        F.inline(
-            F.array(
-                *[
-                    F.struct(F.lit(q).alias("q"), F.lit(d).alias("delimiter"), F.lit(i).alias("pref"), _count_outside(F.col("text"), d, q).alias("cnt"))
-                    for q in QUOTES
-                    for i, d in enumerate(DELIMITERS)
-                ]
-            )
-        ),
+    outside = F.when(F.col("quote") == "'", F.regexp_replace("text", _quoted_field("'"), "")).otherwise(
+        F.regexp_replace("text", _quoted_field('"'), ""))
+    counts = sample.join(per_file, "upload_id").withColumn("outside", outside).select(
+        "upload_id", "quote", "n_lines",
+        F.inline(F.array(*[
+            F.struct(F.lit(d).alias("delimiter"), F.lit(i).alias("pref"),
+                     (F.length("outside") - F.length(F.replace("outside", F.lit(d), F.lit("")))).alias("cnt"))
+            for i, d in enumerate(DELIMITERS)
+        ])),
     )
     votes = (
         counts.filter(F.col("cnt") > 0)
-        .groupBy("upload_id", "q", "delimiter", "pref", "cnt")
-        .agg(F.count(F.lit(1)).alias("k"))
-        .join(per_file, "upload_id")
-        .filter(F.col("q") == F.col("quote"))
-        .withColumn("share", F.col("k") / F.col("n_lines"))
+        .groupBy("upload_id", "n_lines", "delimiter", "pref", "cnt")
+        .agg((F.count(F.lit(1)) / F.col("n_lines")).alias("share"))
         .filter(F.col("share") >= 0.9)
     )
     best = votes.groupBy("upload_id").agg(
@@ -174,17 +176,70 @@ def dialects(text_lines: DataFrame, options: ProfileOptions = DEFAULT) -> DataFr
     )
 
 
-@dataclass
 class ParsedUploads:
-    """Parsed files.  ``records``: upload_id, record_no (0 = header),
-    first_line_no, fields (unquoted texts), n_fields.  ``headers``: upload_id,
-    raw_names, names (unique, resolved), n_cols."""
-
-    lines: DataFrame
-    encodings: DataFrame
-    dialects: DataFrame
-    records: DataFrame
-    headers: DataFrame
+    """Uploaded files, parsed as far as is asked for.
+
+    Each stage is worked out when it is first used, and written to the session's
+    checkpoint folder where later ones read it more than once.  Dialects need
+    the first lines of the files; the places of records need the quotes of all
+    lines, but none of their text again; headers split the first record of each
+    file.  Only ``records`` splits every record, and writes the result."""
+
+    def __init__(self, upload_lines: DataFrame, uploads: DataFrame | None = None, options: ProfileOptions = DEFAULT):
+        self._given, self._uploads, self._options = upload_lines.select("upload_id", "line_no", "raw"), uploads, options
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """upload_id, line_no, raw: every line once."""
+        return distinct_lines(self._given)
+
+    @cached_property
+    def encodings(self) -> DataFrame:
+        """upload_id, encoding."""
+        return materialize(encodings(self._given, self._uploads), "encodings")
+
+    @cached_property
+    def dialects(self) -> DataFrame:
+        """upload_id, delimiter, quote."""
+        return materialize(dialects(decoded_lines(self._given, self.encodings), self._options), "dialects")
+
+    @cached_property
+    def record_lines(self) -> DataFrame:
+        """upload_id, line_no, record_no (0 = header), is_start, end_inside for every line of a record."""
+        text = decoded_lines(self._given, self.encodings)
+        return materialize(line_states(text, self.dialects, self._options.line_block), "record_lines")
+
+    @cached_property
+    def record_starts(self) -> DataFrame:
+        """upload_id, record_no, first_line_no."""
+        return self.record_lines.filter("is_start").select("upload_id", "record_no", F.col("line_no").alias("first_line_no"))
+
+    def _split(self, lines: DataFrame) -> DataFrame:
+        """The records that ``lines`` (as ``record_lines``) make up, with their fields."""
+        t = decoded_lines(self.lines, self.encodings).join(lines, ["upload_id", "line_no"])
+        one_line = F.col("is_start") & ~F.col("end_inside")
+        single = t.filter(one_line).select(
+            "upload_id", "record_no", F.col("line_no").alias("first_line_no"), F.col("text").alias("record")
+        )
+        in_order = F.array_sort(F.collect_list(F.struct("line_no", "text")))
+        multi = t.filter(~one_line).groupBy("upload_id", "record_no").agg(
+            F.min("line_no").alias("first_line_no"), F.array_join(F.transform(in_order, lambda x: x["text"]), "\n").alias("record"))
+        recs = single.unionByName(multi).join(self.dialects, "upload_id")
+        recs = recs.withColumn("record", F.regexp_replace("record", "\r\\z", ""))
+        return recs.select("upload_id", "record_no", "first_line_no", split_fields(F.col("record")).alias("fields")).withColumn("n_fields", F.size("fields"))
+
+    @cached_property
+    def records(self) -> DataFrame:
+        """upload_id, record_no (0 = header), first_line_no, fields (unquoted texts), n_fields."""
+        return materialize(self._split(self.record_lines), "records")
+
+    @cached_property
+    def headers(self) -> DataFrame:
+        """upload_id, raw_names, names (unique, resolved), n_cols."""
+        first = self.records.filter("record_no = 0") if "records" in self.__dict__ else self._split(self.record_lines.filter("record_no = 0"))
+        return materialize(first.select(
+            "upload_id", F.col("fields").alias("raw_names"), resolve_names(F.col("fields")).alias("names"), F.col("n_fields").alias("n_cols"),
+        ), "headers")
 
 
 def _unquote(f: Column, q: str) -> Column:
@@ -231,8 +286,9 @@ def resolve_names(raw: Column) -> Column:
 
 
 def line_states(text: DataFrame, dia: DataFrame, block: int = DEFAULT.line_block) -> DataFrame:
-    """upload_id, line_no, rec, is_start, end_inside for every line that belongs
-    to a record (blank lines outside quotes are dropped).
+    """upload_id, line_no, record_no, is_start, end_inside for every line that
+    belongs to a record (blank lines outside quotes are dropped).  Repeated lines
+    count once.
 
     Each line maps the state at its start (outside or inside a quoted field)
     to the state at its end.  Lines whose end state does not depend on the
@@ -246,7 +302,8 @@ def line_states(text: DataFrame, dia: DataFrame, block: int = DEFAULT.line_block
     f_in = F.when(_by_dialect(lambda d, q: F.col("text").rlike(_ends_outside_from_inside(d, q))), 0).otherwise(1)
     blank = F.regexp_replace(F.col("text"), "\r$", "") == ""
     s = materialize(
-        t.select("upload_id", "line_no", f_out.alias("f_out"), f_in.alias("f_in"), blank.alias("blank")), "line_moves"
+        t.select("upload_id", "line_no", f_out.alias("f_out"), f_in.alias("f_in"), blank.alias("blank"))
+        .dropDuplicates(["upload_id", "line_no"]), "line_moves"
     )
     quoted_files = s.groupBy("upload_id").agg(F.max("f_out").alias("mx")).filter(F.col("mx") == 1).select("upload_id")
     simple = s.join(quoted_files, "upload_id", "left_anti").withColumn("inside", F.lit(False)).withColumn(
@@ -271,46 +328,14 @@ def line_states(text: DataFrame, dia: DataFrame, block: int = DEFAULT.line_block
     allv = materialize(allv, "line_states")
     r = running(allv, ["upload_id"], "line_no", sums={"starts": F.col("is_start").cast("long")}, block=block)
     return r.select(
-        "upload_id", "line_no", (F.col("starts_before") + F.col("is_start").cast("long")).alias("rec"),
+        "upload_id", "line_no", (F.col("starts_before") + F.col("is_start").cast("long") - 1).alias("record_no"),
         "is_start", "end_inside",
     )
 
 
 def parse_uploads(upload_lines: DataFrame, uploads: DataFrame | None = None, options: ProfileOptions = DEFAULT) -> ParsedUploads:
-    """Parse every uploaded file; intermediate tables are written to the
-    session's checkpoint folder."""
-    lines = distinct_lines(upload_lines)
-    enc = encodings(lines, uploads)
-    text = materialize(decoded_lines(lines, enc), "line_text")
-    dia = materialize(dialects(text, options), "dialects")
-    states = line_states(text, dia, options.line_block)
-    t = text.join(states, ["upload_id", "line_no"])
-    one_line = F.col("is_start") & ~F.col("end_inside")
-    single = t.filter(one_line).select(
-        "upload_id", "rec", F.col("line_no").alias("first_line_no"), F.col("text").alias("record")
-    )
-    multi = (
-        t.filter(~one_line)
-        .groupBy("upload_id", "rec")
-        .agg(
-            F.min("line_no").alias("first_line_no"),
-            F.array_join(
-                F.transform(F.array_sort(F.collect_list(F.struct("line_no", "text"))), lambda x: x["text"]), "\n"
-            ).alias("record"),
-        )
-    )
-    recs = single.unionByName(multi).join(dia, "upload_id")
-    recs = recs.withColumn("record", F.regexp_replace("record", "\r\\z", ""))
-    recs = recs.select(
-        "upload_id", (F.col("rec") - 1).alias("record_no"), "first_line_no",
-        split_fields(F.col("record")).alias("fields"),
-    ).withColumn("n_fields", F.size("fields"))
-    recs = materialize(recs, "records")
-    headers = recs.filter(F.col("record_no") == 0).select(
-        "upload_id", F.col("fields").alias("raw_names"), resolve_names(F.col("fields")).alias("names"),
-        F.col("n_fields").alias("n_cols"),
-    )
-    return ParsedUploads(lines, enc, dia, recs, headers)
+    """The given files; nothing is read before a part of the result is used."""
+    return ParsedUploads(upload_lines, uploads, options)
 
 
 def cells(parsed: ParsedUploads) -> DataFrame:

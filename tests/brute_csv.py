@@ -37,15 +37,32 @@ def sniff(text, limit=50000):
     lines = [l for l in lines if l.count('"') % 2 == 0 and l.count("'") % 2 == 0]
     if not lines:
         return ",", '"'
-    cands = "[,;\t|]"
 
-    def wrapped(q):
-        return any(re.search(f"(^|{cands}){q}(?:[^{q}]|{q}{q})*{q}({cands}|$)", l) for l in lines)
+    def outside(line, q):
+        """The line without its fields in quote q, and how many there are."""
+        line, out, i, n = line.removesuffix("\r"), [], 0, 0
+        while i < len(line):
+            end = None
+            if line[i] == q and (i == 0 or line[i - 1] in DELIMS):
+                j = i + 1
+                while j < len(line) and end is None:
+                    if line[j] == q and (j + 1 == len(line) or line[j + 1] in DELIMS):
+                        end = j + 1
+                    elif line[j] == q and line[j + 1] == q:
+                        j += 1
+                    j += 1
+            if end is None:
+                out.append(line[i])
+                i += 1
+            else:
+                i, n = end, n + 1
+        return "".join(out), n
 
-    quote = '"' if wrapped('"') else ("'" if wrapped("'") else '"')
+    found = {q: any(outside(l, q)[1] for l in lines) for q in "\"'"}
+    quote = "'" if found["'"] and not found['"'] else '"'
     best = None
     for pref, d in enumerate(DELIMS):
-        counts = Counter(re.sub(f"{quote}(?:[^{quote}]|{quote}{quote})*{quote}", "", l).count(d) for l in lines)
+        counts = Counter(outside(l, quote)[0].count(d) for l in lines)
         nz = [(k, c) for c, k in counts.items() if c > 0]
         if not nz:
             continue

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 import brute_csv as B
 from tablescope.plans import uploads as U
+from tablescope.sources.uploads import parse_uploads
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +70,19 @@ def test_scan_row_count(loaded, expected):
     for u, (_, _, _, recs) in expected.items():
         if recs:
             assert n.get(u, 0) == (len(recs) - 1) * len(recs[0][0]), u
+
+
+def test_delimiter_beside_quoted_fields(spark):
+    files = {
+        1: ['id;"price, EUR";name', '7;"1,7";"x"', '8;"2,5";"y, z"'],
+        2: ["a|'b|c'|d", "1|'x'|2", "3|'it's'|4\r"],
+        3: ['a,"b;c;d"', '1,"2;3;4"', 'say "x;y;z",5'],
+        4: ['"a""\t;"\t"b"', '""\t"c;"'],
+    }
+    rows = [(u, n, line.encode()) for u, lines in files.items() for n, line in enumerate(lines)]
+    parsed = parse_uploads(spark.createDataFrame(rows + rows[:3], "upload_id long, line_no long, raw binary"))
+    got = {r.upload_id: (r.delimiter, r.quote) for r in parsed.dialects.collect()}
+    assert got == {u: B.sniff("\n".join(lines) + "\n") for u, lines in files.items()}
+    assert got[1] == (";", '"') and got[2] == ("|", "'")
+    assert [r.n_cols for r in parsed.headers.orderBy("upload_id").collect()] == [3, 3, 2, 2]
+    assert "records" not in vars(parsed)  # neither of them splits the other records
