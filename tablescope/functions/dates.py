@@ -25,8 +25,8 @@ DATE_FORMATS = (
 FORMAT_NAMES = [f[0] for f in DATE_FORMATS]
 
 
-def parses(text: Column, fmt_index: int) -> Column:
-    """True when the trimmed text matches the format and is a valid date-time."""
+def read(text: Column, fmt_index: int) -> Column:
+    """The date-time that the trimmed text names in the format; NULL if it doesn't match or there is no such time."""
     _, pat, order = DATE_FORMATS[fmt_index]
     t = F.trim(text)
     parts = {name: F.regexp_extract(t, pat, i + 1) for i, name in enumerate(order)}
@@ -41,5 +41,15 @@ def parses(text: Column, fmt_index: int) -> Column:
         parts["S"].try_cast("int") if "S" in parts else F.lit(0),
     ]
     norm = F.format_string("%04d-%02d-%02d %02d:%02d:%02d", *fields)
-    valid = F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss")).isNotNull()
-    return F.coalesce(t.rlike(pat) & (month > 0) & valid, F.lit(False))
+    return F.when(t.rlike(pat) & (month > 0), F.try_to_timestamp(norm, F.lit("yyyy-MM-dd HH:mm:ss")))
+
+
+def parses(text: Column, fmt_index: int) -> Column:
+    """True when the trimmed text matches the format and is a valid date-time."""
+    return read(text, fmt_index).isNotNull()
+
+
+def read_any(text: Column, fmt: Column) -> Column:
+    """The date-time in the format named ``fmt``; if it doesn't parse in it, in the first format in which it does."""
+    own = [F.when(fmt == name, read(text, i)) for i, name in enumerate(FORMAT_NAMES)]
+    return F.coalesce(*own, *[read(text, i) for i in range(len(FORMAT_NAMES))])

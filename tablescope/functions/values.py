@@ -155,6 +155,11 @@ def distinct_key(c: Column, dt: T.DataType) -> Column:
     return c.cast("string")
 
 
+def row_digest(keys: Column) -> Column:
+    """A digest of fixed width that is equal for rows with equal ``keys``, an array of texts and NULLs."""
+    return F.unhex(F.sha2(F.to_json(keys).cast("binary"), 256))
+
+
 def key_text(key: Column, dtype: Column) -> Column:
     """Canonical text from a distinct key, given the column's type name."""
     return (

@@ -5,8 +5,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tablescope.functions import dates as D
+from tablescope.functions import values as V
 from tablescope.operators.columns import column_fill, column_profile, frequencies_of
 from tablescope.operators.dataset import Dataset
 from tablescope.options import DEFAULT, ProfileOptions
@@ -37,9 +39,20 @@ def high_missing_columns(ds: Dataset, options: ProfileOptions = DEFAULT) -> Data
 
 def duplicate_rows(df: DataFrame) -> DataFrame:
     """n_duplicates = rows - distinct rows over all columns (NULL = NULL, NaN = NaN)."""
-    cols = ["`" + c.replace("`", "``") + "`" for c in df.columns]
-    g = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("c"))
-    return g.agg(F.coalesce(F.sum(F.col("c") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"))
+    fields = df.schema.fields
+    rows = df.toDF(*[f"c{i}" for i in range(len(fields))])
+    exact = [
+        F.col(f"c{i}").cast("string") if isinstance(f.dataType, T.DecimalType) else V.distinct_key(F.col(f"c{i}"), f.dataType)
+        for i, f in enumerate(fields)
+    ]
+    digests = rows.select(V.row_digest(F.array(*exact) if exact else F.array().cast("array<string>")).alias("row"))
+    return repeats(digests, []).select("n_duplicates")
+
+
+def repeats(digests: DataFrame, by: list[str]) -> DataFrame:
+    """by, n_duplicates: rows less distinct ones, from the digest ``row`` of each."""
+    g = digests.groupBy(*by, "row").agg(F.count(F.lit(1)).alias("n"))
+    return g.groupBy(*by).agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).cast("bigint").alias("n_duplicates"))
 
 
 def negative_values(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:

@@ -253,7 +253,7 @@ def accepted_uploads(registry: DataFrame, parsed: U.ParsedUploads, options: Prof
 
 
 def upload_reports(spark: SparkSession, folder: str, as_of=None, options: ProfileOptions = DEFAULT):
-    """(lines, charts) of every accepted upload, at most ``row_cap`` records each."""
+    """(lines, charts, chart tables) of every accepted upload, at most ``row_cap`` records each."""
     lines = read_table(spark, folder, "upload_lines")
     registry = read_table(spark, folder, "uploads")
     parsed = U.parse_uploads(lines, registry, options)
@@ -261,13 +261,22 @@ def upload_reports(spark: SparkSession, folder: str, as_of=None, options: Profil
     ds = capped_profile(parsed, served, "upload_id", options)
     when = F.current_date() if as_of is None else F.lit(as_of).cast("date")
     meta = served.select("upload_id", F.col("file_name").alias("dataset_name"), when.alias("as_of"))
-    return findings.report(ds, meta, options), findings.chart_manifest(ds, options)
+    return findings.report(ds, meta, options), findings.chart_manifest(ds, options), chart_data(ds, options)
+
+
+def upload_report_lines(spark: SparkSession, folder: str, options: ProfileOptions = DEFAULT) -> DataFrame:
+    """The report of every accepted upload over all its records, line by line, with what each line is about."""
+    registry = read_table(spark, folder, "uploads")
+    parsed = U.parse_uploads(read_table(spark, folder, "upload_lines"), registry, options)
+    served = accepted_uploads(registry, parsed, options).withColumn("cap", F.lit(None).cast("bigint"))
+    ds = capped_profile(parsed, served, "upload_id", options)
+    return findings.report_rows(ds, served.select("upload_id", F.col("file_name").alias("dataset_name")), options)
 
 
 def web_report_job(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
     """Upload flow for every registered upload: validate, profile at most
-    ``row_cap`` rows, render the report, persist it with its chart list."""
-    lines, charts = upload_reports(spark, folder)
+    ``row_cap`` rows, render the report, persist it with its charts and the table behind each."""
+    lines, charts, data = upload_reports(spark, folder)
     out = out_dir or scratch_path(spark, "web_reports")
-    write_reports(lines, charts, "upload_id", out)
+    write_reports(lines, charts, "upload_id", out, data)
     return spark.read.parquet(os.path.join(out, "lines")).select("upload_id", "line_no", "line")

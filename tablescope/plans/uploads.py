@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablescope.functions import values as V
@@ -54,6 +54,24 @@ def with_file_values(records: DataFrame, files: DataFrame, by: list[str], block:
     return records.withColumn("_block", F.floor(F.col("record_no") / block)).join(of_block, [*by, "_block"]).drop("_block")
 
 
+def x_of(cell: Column, dtype: Column) -> Column:
+    """A cell of a numeric column as a double."""
+    ok = ~U.is_missing_cell(cell) & dtype.isin(*NUMERIC_TYPES)
+    return F.when(ok, cell.try_cast("double"))
+
+
+def key_of(cell: Column, dtype: Column) -> Column:
+    """A text that is equal for cells that denote the same value of the column's type."""
+    as_long = cell.try_cast("bigint").cast("string")
+    k = (
+        F.when(dtype == "bigint", F.coalesce(as_long, cell))
+        .when(dtype == "double", (cell.try_cast("double") + F.lit(0.0)).cast("string"))
+        .when(dtype == "boolean", F.lower(cell))
+        .otherwise(cell)
+    )
+    return F.when(~U.is_missing_cell(cell), k)
+
+
 def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFrame | None = None,
                   by: list[str] | None = None, targets: DataFrame | None = None,
                   options: ProfileOptions = DEFAULT) -> tuple[Dataset, DataFrame, DataFrame]:
@@ -113,20 +131,6 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
     per = type_arr.join(tgt.select(*by, "target_ordinal"), by, "left")
     tr = with_file_values(recs, keys.join(per, by), by, options.line_block)
 
-    def x_of(cell, dtype):
-        ok = ~U.is_missing_cell(cell) & dtype.isin(*NUMERIC_TYPES)
-        return F.when(ok, cell.try_cast("double"))
-
-    def key_of(cell, dtype):
-        as_long = cell.try_cast("bigint").cast("string")
-        k = (
-            F.when(dtype == "bigint", F.coalesce(as_long, cell))
-            .when(dtype == "double", (cell.try_cast("double") + F.lit(0.0)).cast("string"))
-            .when(dtype == "boolean", F.lower(cell))
-            .otherwise(cell)
-        )
-        return F.when(~U.is_missing_cell(cell), k)
-
     cells = tr.select(
         *by, "record_no", F.posexplode("names").alias("ordinal", "column_name"), "fields", "types"
     ).select(
@@ -156,6 +160,8 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
     rows = keys.select(*by).join(n_rec, by, "left").select(*by, F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
     ds = Dataset(spark, by, columns_df, rows, cells, vectors)
     ds.extras["targets"] = tgt
+    ds.extras["row_digests"] = lambda: tr.select(*by, V.row_digest(F.transform(
+        F.sequence(F.lit(0), F.col("n_cols") - 1), lambda i: key_of(F.try_element_at(fields, i + 1), F.col("types")[i]))).alias("row"))
     ds.extras["centred"] = lambda all_values: vectors_of(
         lambda cell, dtype, i: V.less(x_of(cell, dtype), xl_of(cell, dtype), F.col("means")[i], all_values))
     return ds, raw_cells, types.drop("mean")

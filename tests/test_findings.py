@@ -50,3 +50,13 @@ def test_quality_findings_name_the_sparse_column(spark):
     notes = findings.quality_findings(ds).collect()
     assert any(r.subject and "gap" in r.subject for r in notes)
     assert [r.position for r in sorted(notes, key=lambda r: r.position)] == list(range(1, len(notes) + 1))
+
+
+def test_repeated_rows_of_every_type(spark):
+    """Also in a table with a column called c; a missing value is not an empty text."""
+    nan = float("nan")
+    rows = [(1, "a", 0.0, "1.10", [1]), (1, "a", -0.0, "1.10", [1]), (2, None, nan, None, None), (2, None, nan, None, None),
+            (2, "", nan, None, None), (2, "null", nan, None, None), (2, None, None, None, None), (1, "a", 0.0, "1.10", [1, 2])]
+    df = spark.createDataFrame(rows, "c int, row string, x double, d string, l array<int>").selectExpr("c", "row", "x", "cast(d as decimal(30,2)) d", "l")
+    assert quality.duplicate_rows(df).first().n_duplicates == 2
+    assert quality.duplicate_rows(df.limit(0)).first().n_duplicates == 0
