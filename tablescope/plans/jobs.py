@@ -76,7 +76,7 @@ def profile_report_job(spark: SparkSession, folder: str, out_dir: str | None = N
         "upload_id", F.col("file_name").alias("dataset_name"))
     rep, charts, data = report_lines(lines, names)
     out = out_dir or scratch_path(spark, "reports")
-    write_reports(rep, charts, "upload_id", out, data)
+    write_reports(rep, charts, "upload_id", out, data, packed=True)
     return spark.read.parquet(os.path.join(out, "lines")).select("upload_id", "line_no", "line")
 
 

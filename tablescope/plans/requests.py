@@ -164,7 +164,7 @@ def run_request_batch(spark: SparkSession, folder: str, out_dir: str, options: P
         of_request = todo.select("request_id", *prof_key)
         charts = of_request.join(findings.chart_manifest(ds, options), prof_key).drop(*prof_key)
         data = of_request.join(chart_data(ds, options), prof_key).drop(*prof_key)
-        write_reports(lines, charts, "request_id", os.path.join(out_dir, "runs", f"run={run}"), data)
+        write_reports(lines, charts, "request_id", os.path.join(out_dir, "runs", f"run={run}"), data, packed=True)
         todo.select("request_id", F.lit(run).alias("run")).write.mode("append").parquet(ledger)
     return st
 
@@ -278,5 +278,5 @@ def web_report_job(spark: SparkSession, folder: str, out_dir: str | None = None)
     ``row_cap`` rows, render the report, persist it with its charts and the table behind each."""
     lines, charts, data = upload_reports(spark, folder)
     out = out_dir or scratch_path(spark, "web_reports")
-    write_reports(lines, charts, "upload_id", out, data)
+    write_reports(lines, charts, "upload_id", out, data, packed=True)
     return spark.read.parquet(os.path.join(out, "lines")).select("upload_id", "line_no", "line")

@@ -7,6 +7,11 @@
 * ``text/<key>=<v>/part-*.txt``: the lines of one report in order, UTF-8;
 * ``charts/<key>=<v>/part-*.txt``: one JSON array listing its charts.
 
+Two folders a report are too many where thousands are written.  Then, with
+``packed``, these two are replaced by ``documents/part-*.json``: one JSON object
+to a line, with the key, text and charts of a report, in as few files as the
+size of the data asks for.
+
 Nothing already on disk is replaced or removed; jobs that run repeatedly give
 each run its own folder and record which run holds a key's report.
 """
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str, data: DataFrame | None = None) -> None:
+def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str, data: DataFrame | None = None, packed: bool = False) -> None:
     """Write reports, their chart lists and, where given, the tables behind the charts."""
 
     def table(df: DataFrame, name: str) -> DataFrame:
@@ -31,6 +36,16 @@ def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str, d
     charts = table(charts.select(key, "position", "chart", "kind", "feature", "title"), "chart_list")
     if data is not None:
         table(data, "chart_data")
+    listed = F.transform(
+        F.array_sort(F.collect_list(F.struct("position", "chart", "title", "kind", "feature"))),
+        lambda c: F.struct(c["title"].alias("title"), c["chart"].alias("table"), c["kind"].alias("kind"), c["feature"].alias("feature")),
+    )
+    lists = charts.groupBy(key).agg(listed.alias("charts"))
+    if packed:
+        text = F.array_join(F.array_sort(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+        documents = lines.groupBy(key).agg(text.alias("text")).join(lists, key, "left")
+        documents.withColumn("charts", F.coalesce("charts", F.array())).write.json(os.path.join(out_dir, "documents"))
+        return
     (
         lines.repartition(key)
         .sortWithinPartitions(key, "line_no")
@@ -39,15 +54,7 @@ def write_reports(lines: DataFrame, charts: DataFrame, key: str, out_dir: str, d
         .option("encoding", "UTF-8")
         .text(os.path.join(out_dir, "text"))
     )
-    json = charts.groupBy(key).agg(
-        F.to_json(
-            F.transform(
-                F.array_sort(F.collect_list(F.struct("position", "chart", "title", "kind", "feature"))),
-                lambda c: F.struct(c["title"].alias("title"), c["chart"].alias("table"), c["kind"].alias("kind"),
-                                   c["feature"].alias("feature")),
-            )
-        ).alias("json")
-    )
+    json = lists.select(key, F.to_json("charts").alias("json"))
     json = lines.select(key).distinct().join(json, key, "left").select(key, F.coalesce("json", F.lit("[]")).alias("json"))
     json.repartition(key).write.partitionBy(key).text(os.path.join(out_dir, "charts"))
 
