@@ -82,27 +82,6 @@ class Dataset:
         self.extras["_materialize"] = True
         return self
 
-    def materialized(self) -> "Dataset":
-        """The same tables written once to the shared checkpoint folder, so a
-        report that runs dozens of operators reads them instead of rebuilding
-        them (and a lost executor recomputes from the written tables)."""
-        from tablescope.operators.stage import materialize
-
-        # Row counts and per-row vectors are cheap to derive again from the
-        # (already written) input; the column list and the cells are not.
-        out = Dataset(
-            self.spark, self.by, materialize(self.columns, "columns"), self.rows,
-            materialize(self.cells, "cells"), self.vectors, self.static, self.source,
-        )
-        for k, v in self.extras.items():
-            if k in ("targets",):
-                out.extras[k] = materialize(v, k)
-            elif k in ("numeric_long", "column_long", "target_long"):
-                continue
-            elif not hasattr(v, "sparkSession") or k in ("logical_bytes",):
-                out.extras[k] = v
-        return out
-
     def numeric_cells(self) -> DataFrame:
         """by, ordinal, x for every non-missing numeric cell.
 

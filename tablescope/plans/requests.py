@@ -119,8 +119,7 @@ def capped_profile(parsed: U.ParsedUploads, served: DataFrame, key, options: Pro
     if "cap" not in by:
         keyed = keyed.drop("cap")
     targets = served.filter(F.col("target").isNotNull()).select(*by, "target", "target_ordinal")
-    ds, _, _ = typed_dataset(parsed.records.sparkSession, parsed, records=keyed, by=by, targets=targets, options=options)
-    return ds.materialized().eager()
+    return typed_dataset(parsed.records.sparkSession, parsed, keyed, by, targets, served, options, written=True)[0]
 
 
 AS_OF = "{as_of}"  # placeholder in a shared report's overview line, filled per request

@@ -8,6 +8,7 @@ then runs for all files in the same job.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from tablescope.functions import values as V
 from tablescope.operators import bins, columns, correlate, quality, stats
 from tablescope.operators.dataset import Dataset
 from tablescope.operators.quantiles import union_all
+from tablescope.operators.stage import materialize
 from tablescope.operators.target import detect_targets
 from tablescope.options import DEFAULT, MISSING_TOKENS, ProfileOptions
 from tablescope.sources import uploads as U
@@ -31,14 +33,12 @@ class Uploads:
     cells: DataFrame  # upload_id, record_no, ordinal, column_name, cell
     types: DataFrame  # upload_id, ordinal, column_name, inferred_type, n_missing
     typed: Dataset
-    _written: Dataset | None = None
+    options: ProfileOptions = DEFAULT
 
-    @property
+    @cached_property
     def dataset(self) -> Dataset:
         """The typed Dataset, written once on first use (profiles run many operators on it)."""
-        if self._written is None:
-            self._written = self.typed.materialized().eager()
-        return self._written
+        return typed_dataset(self.parsed.records.sparkSession, self.parsed, options=self.options, written=True)[0]
 
 
 def with_file_values(records: DataFrame, files: DataFrame, by: list[str], block: int) -> DataFrame:
@@ -46,9 +46,11 @@ def with_file_values(records: DataFrame, files: DataFrame, by: list[str], block:
 
     They meet per block of ``block`` records: a file's row is repeated for each
     of its blocks.  So a large file is spread over many tasks, in this join and
-    in the aggregates that follow it."""
-    ends = records.groupBy(*by).agg(F.max("record_no").alias("_last"))
-    of_block = files.join(ends, by).withColumn(
+    in the aggregates that follow it.  Where ``files`` has the number of each
+    file's last record as ``_last``, the records aren't read for it."""
+    if "_last" not in files.columns:
+        files = files.join(records.groupBy(*by).agg(F.max("record_no").alias("_last")), by)
+    of_block = files.filter("_last is not null").withColumn(
         "_block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor(F.col("_last") / block)))
     ).drop("_last")
     return records.withColumn("_block", F.floor(F.col("record_no") / block)).join(of_block, [*by, "_block"]).drop("_block")
@@ -73,20 +75,29 @@ def key_of(cell: Column, dtype: Column) -> Column:
 
 
 def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFrame | None = None,
-                  by: list[str] | None = None, targets: DataFrame | None = None,
-                  options: ProfileOptions = DEFAULT) -> tuple[Dataset, DataFrame, DataFrame]:
+                  by: list[str] | None = None, targets: DataFrame | None = None, tables: DataFrame | None = None,
+                  options: ProfileOptions = DEFAULT, written: bool = False) -> tuple[Dataset, DataFrame, DataFrame]:
     """Type each column and build the keyed Dataset.
 
     ``records`` (default: all data records) may be a subset, e.g. the first
     rows under a row cap, with extra key columns ``by``; types are inferred on
-    that subset.  ``targets`` (by, target, target_ordinal) overrides detection.
+    that subset.  ``tables`` (by, upload_id) lists what is profiled, by default
+    every file with a header, also those without a record.  ``targets`` (by,
+    target, target_ordinal) overrides detection.  With ``written``, the cells
+    and what is known of each file are written once, for many operators to read.
     """
     by = by or BY
+
+    def step(df: DataFrame, name: str) -> DataFrame:
+        return materialize(df, name) if written else df
+
     recs = records if records is not None else parsed.records.filter(F.col("record_no") >= 1)  # before the headers, which then come from them
     hdr = parsed.headers.select("upload_id", "names", "n_cols")
-    keys = recs.select(*dict.fromkeys([*by, "upload_id"])).distinct().join(hdr, "upload_id")
-    keys = keys.select(*by, "names", "n_cols")
+    if tables is not None:
+        hdr = tables.select(*dict.fromkeys([*by, "upload_id"])).distinct().join(hdr, "upload_id")
     recs = recs.select(*by, "record_no", "fields")
+    sizes = recs.groupBy(*by).agg(F.max("record_no").alias("_last"), F.count(F.lit(1)).alias("n_rows"))
+    keys = step(hdr.select(*by, "names", "n_cols").join(sizes, by, "left"), "tables")
     r = with_file_values(recs, keys, by, options.line_block)
     raw_cells = r.select(
         *by, "record_no", F.posexplode("names").alias("ordinal", "column_name"), "fields"
@@ -113,10 +124,10 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         .when(F.col("all_bool"), F.lit("boolean"))
         .otherwise(F.lit("string"))
     )
-    types = cols.join(agg, [*by, "ordinal"], "left").select(
+    types = step(cols.join(agg, [*by, "ordinal"], "left").select(
         *by, F.col("ordinal").cast("int").alias("ordinal"), "column_name", typ.alias("inferred_type"),
         F.coalesce(F.col("n_missing"), F.lit(0)).cast("bigint").alias("n_missing"), "mean",
-    )
+    ), "columns")
     columns_df = types.select(
         *by, "ordinal", "column_name", F.col("inferred_type").alias("dtype"),
         F.col("inferred_type").isin(*NUMERIC_TYPES).alias("is_numeric"),
@@ -126,10 +137,11 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         columns_df.select(*by, F.col("ordinal").alias("target_ordinal"), F.col("dtype").alias("target_dtype")),
         [*by, "target_ordinal"], "left",
     ).select(*by, "target", "target_ordinal", "target_dtype")
+    tgt = step(tgt, "targets")
     in_order = F.array_sort(F.collect_list(F.struct("ordinal", "inferred_type", "mean")))
     type_arr = types.groupBy(*by).agg(in_order["inferred_type"].alias("types"), in_order["mean"].alias("means"))
-    per = type_arr.join(tgt.select(*by, "target_ordinal"), by, "left")
-    tr = with_file_values(recs, keys.join(per, by), by, options.line_block)
+    typed_files = keys.join(type_arr, by).join(tgt.select(*by, "target_ordinal"), by, "left")
+    tr = with_file_values(recs, step(typed_files.drop("n_rows"), "typed_tables"), by, options.line_block)
 
     cells = tr.select(
         *by, "record_no", F.posexplode("names").alias("ordinal", "column_name"), "fields", "types"
@@ -142,11 +154,11 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         return F.when((dtype == "bigint") & ~U.is_missing_cell(cell), cell.try_cast("bigint"))
 
     # Column names live in the column table; cells carry only the ordinal.
-    cells = cells.select(
+    cells = step(cells.select(
         *by, "record_no", "ordinal", "cell",
         x_of(F.col("cell"), F.col("dtype")).alias("x"), key_of(F.col("cell"), F.col("dtype")).alias("key"),
         xl_of(F.col("cell"), F.col("dtype")).alias("xl"),
-    )
+    ), "cells")
     fields = F.col("fields")
     t_cell = F.try_element_at(fields, F.col("target_ordinal") + 1)
     t = F.when(F.col("target_ordinal").isNotNull(), V.coerce_number(t_cell)).alias("t")
@@ -156,9 +168,10 @@ def typed_dataset(spark: SparkSession, parsed: U.ParsedUploads, records: DataFra
         return tr.select(*by, F.transform(every, lambda i: value(F.try_element_at(fields, i + 1), F.col("types")[i], i)).alias("v"), t)
 
     vectors = vectors_of(lambda cell, dtype, i: x_of(cell, dtype))
-    n_rec = recs.groupBy(*by).agg(F.count(F.lit(1)).alias("n"))
-    rows = keys.select(*by).join(n_rec, by, "left").select(*by, F.coalesce("n", F.lit(0)).cast("bigint").alias("n_rows"))
+    rows = keys.select(*by, F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows"))
     ds = Dataset(spark, by, columns_df, rows, cells, vectors)
+    if written:
+        ds.eager()
     ds.extras["targets"] = tgt
     ds.extras["row_digests"] = lambda: tr.select(*by, V.row_digest(F.transform(
         F.sequence(F.lit(0), F.col("n_cols") - 1), lambda i: key_of(F.try_element_at(fields, i + 1), F.col("types")[i]))).alias("row"))
@@ -175,7 +188,7 @@ def parsed_files(spark: SparkSession, folder: str, options: ProfileOptions = DEF
 def load(spark: SparkSession, folder: str, options: ProfileOptions = DEFAULT) -> Uploads:
     parsed = parsed_files(spark, folder, options)
     ds, raw_cells, types = typed_dataset(spark, parsed, options=options)
-    return Uploads(parsed, raw_cells, types, ds)
+    return Uploads(parsed, raw_cells, types, ds, options)
 
 
 # --- parsing results --------------------------------------------------------------

@@ -141,6 +141,7 @@ def dialects(text_lines: DataFrame, options: ProfileOptions = DEFAULT) -> DataFr
     sample = first_lines(text_lines, options)
     for q in QUOTES:
         sample = sample.filter((F.length("text") - F.length(F.replace("text", F.lit(q), F.lit("")))) % 2 == 0)
+    sample = materialize(sample.select("upload_id", "text"), "first_lines")
     per_file = sample.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("n_lines"),
         *[F.bool_or(F.col("text").rlike(_quoted_field(q))).alias(name) for q, name in zip(QUOTES, ("double", "single"))],
