@@ -9,7 +9,7 @@ from tablescope.functions import values as V
 from tablescope.operators.columns import target_frequencies
 from tablescope.operators.correlate import strongest_driver
 from tablescope.operators.dataset import Dataset
-from tablescope.operators.quantiles import exact_quantiles
+from tablescope.operators.quantiles import counted_quantiles, exact_quantiles
 from tablescope.operators.target import target_summary, targets
 from tablescope.options import DEFAULT, ProfileOptions
 
@@ -145,34 +145,37 @@ def target_histogram(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFram
     return histogram(long, ds.by, options.histogram_bins, few_groups=ds.static is not None)
 
 
-def binned_pairs(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
-    """by, feature, x, y: complete (driver, outcome) pairs of tables whose
-    strongest driver has enough pairs and distinct values to bin."""
+def driver_values(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
+    """by, feature, x, n, total: the distinct values of each table's strongest
+    driver, with how many rows hold them and an outcome, and the outcomes' sum.
+
+    Equal values merge before anything moves; the binned chart needs no more."""
 
     def build():
         sd = strongest_driver(ds, options).select(*ds.by, "f", "feature")
         pairs = ds.vectors.join(ds.small(sd), ds.by).select(
-            *ds.by, "feature", F.col("v")[F.col("f")].alias("x"), F.col("t").alias("y")
+            *ds.by, "feature", (F.col("v")[F.col("f")] + F.lit(0.0)).alias("x"), F.col("t").alias("y")
         ).filter(F.col("x").isNotNull() & F.col("y").isNotNull())
-        gate = pairs.groupBy(*ds.by).agg(
-            F.count(F.lit(1)).alias("n_pairs"), F.count_distinct(F.col("x") + F.lit(0.0)).alias("nd")
-        )
-        ok = gate.filter((F.col("n_pairs") >= options.binned_min_pairs) & (F.col("nd") >= options.binned_min_distinct))
-        return pairs.join(ds.small(ok.select(*ds.by)), ds.by, "left_semi")
+        return pairs.groupBy(*ds.by, "feature", "x").agg(F.count(F.lit(1)).alias("n"), F.sum("y").alias("total"))
+
+    return ds.memo("driver_values", build)
+
 
-    return ds.memo("binned_pairs", build)
+def binned_driver(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
+    """by, feature: strongest drivers with enough rows and distinct values to bin."""
+    sizes = driver_values(ds, options).groupBy(*ds.by, "feature").agg(F.sum("n").alias("pairs"), F.count(F.lit(1)).alias("distinct"))
+    enough = (F.col("pairs") >= options.binned_min_pairs) & (F.col("distinct") >= options.binned_min_distinct)
+    return sizes.filter(enough).select(*ds.by, "feature")
 
 
 def binned_target_mean(ds: Dataset, options: ProfileOptions = DEFAULT) -> DataFrame:
     """by, feature, bin, lo, hi, n, mean_target over equal-frequency bins of the
     strongest driver; one row per non-empty bin."""
-    pairs = binned_pairs(ds, options)
-    keys = [*ds.by, "feature"]
-    edges = quantile_edges(pairs.select(*keys, "x"), keys, options.quantile_bins, options, few_groups=ds.static is not None)
-    assigned = pairs.join(ds.small(edges.select(*keys, "edges")), keys).select(
-        *keys, F.greatest(_count_below(F.col("edges"), F.col("x")), F.lit(1)).alias("bin"), "y"
-    )
-    means = assigned.groupBy(*keys, "bin").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean_target"))
-    return bin_table(edges, keys).join(means, [*keys, "bin"]).select(
-        *keys, "bin", "lo", "hi", F.col("n").cast("bigint").alias("n"), "mean_target"
-    )
+    keys, few, n_bins = [*ds.by, "feature"], ds.static is not None, options.quantile_bins
+    values = driver_values(ds, options).join(ds.small(binned_driver(ds, options)), keys, "left_semi")
+    names = [f"e{i}" for i in range(n_bins + 1)]
+    edges = counted_quantiles(values, keys, [i / n_bins for i in range(n_bins + 1)], names, "n", options, few)
+    edges = edges.select(*keys, F.array_distinct(F.array(*names)).alias("edges"))
+    assigned = values.join(ds.small(edges), keys).withColumn("bin", F.greatest(_count_below(F.col("edges"), F.col("x")), F.lit(1)))
+    means = assigned.groupBy(*keys, "bin").agg(F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_target"))
+    return bin_table(edges, keys).join(means, [*keys, "bin"]).select(*keys, "bin", "lo", "hi", "n", "mean_target")

@@ -26,7 +26,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablescope.options import DEFAULT, ProfileOptions
@@ -118,16 +118,38 @@ def exact_quantiles(
     if missed.isEmpty():
         return _wide(stats, picked, keys, names, few_groups)
     missed = F.broadcast(missed) if few_groups else missed
-    full = stats.join(missed, keys, "left_semi").select(
-        *keys, "m", F.array(*[F.col("lo")] * k).alias("L"), F.array(*[F.col("hi")] * k).alias("U"),
-        F.array(*[F.lit(0).cast("bigint")] * k).alias("below"), F.array(*[F.col("m")] * k).alias("inside"),
-    )
     again = long.join(missed, keys, "left_semi")
-    whole = _refine(again, materialize(_rows(full, keys, probs), "quantile_brackets"), keys, value, options, few_groups)
+    whole = _whole_range(stats.join(missed, keys, "left_semi"), keys, probs)
+    whole = _refine(again, materialize(whole, "quantile_brackets"), keys, value, options, few_groups)
     picked = picked.join(missed, keys, "left_anti").unionByName(_pick(again, whole, keys, value, few_groups))
     return _wide(stats, picked, keys, names, few_groups)
 
 
+def counted_quantiles(values: DataFrame, keys: list[str], probs: list[float], names: list[str], count: str,
+                      options: ProfileOptions = DEFAULT, few_groups: bool = False) -> DataFrame:
+    """As exact_quantiles, for distinct values ``x`` that each stand for ``count`` equal ones."""
+    from tablescope.operators.stage import materialize
+
+    stats = values.groupBy(*keys).agg(F.sum(count).alias("m"), F.min("x").alias("lo"), F.max("x").alias("hi"))
+    whole = materialize(_whole_range(stats, keys, probs), "quantile_brackets")
+    whole = _refine(values, whole, keys, "x", options, few_groups, count, options.quantile_full_rank_max)
+    return _wide(stats, _pick(values, whole, keys, "x", few_groups, count), keys, names, few_groups)
+
+
+def _whole_range(stats: DataFrame, keys, probs) -> DataFrame:
+    """Brackets that hold every value of a group."""
+    k = len(probs)
+    return _rows(stats.select(
+        *keys, "m", F.array(*[F.col("lo")] * k).alias("L"), F.array(*[F.col("hi")] * k).alias("U"),
+        F.array(*[F.lit(0).cast("bigint")] * k).alias("below"), F.array(*[F.col("m")] * k).alias("inside"),
+    ), keys, probs)
+
+
+def _counted(count: str | None) -> Column:
+    """How many values some rows stand for."""
+    return F.count(F.lit(1)) if count is None else F.sum(count)
+
+
 def _wide(stats: DataFrame, picked: DataFrame, keys, names, few_groups) -> DataFrame:
     """One row per group with its quantiles side by side."""
     wide = picked.groupBy(*keys).agg(
@@ -149,16 +171,17 @@ def _rows(br: DataFrame, keys, probs) -> DataFrame:
     )
 
 
-def _inside(long: DataFrame, br: DataFrame, keys, value, few_groups) -> DataFrame:
-    """keys, qi, value for every value inside a bracket."""
+def _inside(long: DataFrame, br: DataFrame, keys, value, few_groups, count=None) -> DataFrame:
+    """keys, qi, value (and its count) for every value inside a bracket."""
     small = br.select(*keys, "qi", "L", "U")
-    j = long.select(*keys, value).join(F.broadcast(small) if few_groups else small, keys)
+    cols = [value] if count is None else [value, count]
+    j = long.select(*keys, *cols).join(F.broadcast(small) if few_groups else small, keys)
     x = F.col(value)
-    return j.filter((x >= F.col("L")) & (x <= F.col("U"))).select(*keys, "qi", value)
+    return j.filter((x >= F.col("L")) & (x <= F.col("U"))).select(*keys, "qi", *cols)
 
 
-def _refine(long: DataFrame, br: DataFrame, keys, value, options: ProfileOptions, few_groups) -> DataFrame:
-    """Narrow brackets holding more than ``quantile_window_max`` values."""
+def _refine(long: DataFrame, br: DataFrame, keys, value, options: ProfileOptions, few_groups, count=None, limit=None) -> DataFrame:
+    """Narrow brackets holding more than ``limit`` (default ``quantile_window_max``) values."""
     from tablescope.operators.stage import materialize
 
     g = options.quantile_refine_grid
@@ -166,14 +189,14 @@ def _refine(long: DataFrame, br: DataFrame, keys, value, options: ProfileOptions
     x = F.col(value)
     br = br.withColumn("stuck", F.lit(False))
     while True:  # every pass makes a bracket smaller or marks it as stuck on few distinct values
-        big = br.filter((F.col("inside") > options.quantile_window_max) & ~F.col("stuck"))
+        big = br.filter((F.col("inside") > (limit or options.quantile_window_max)) & ~F.col("stuck"))
         if big.isEmpty():
             break
-        vals = _inside(long, big, keys, value, few_groups)
+        vals = _inside(long, big, keys, value, few_groups, count)
         grid = vals.groupBy(*keys, "qi").agg(F.percentile_approx(x, grid_p, options.quantile_accuracy).alias("_grid"))
         bucket = F.size(F.filter(F.col("_grid"), lambda v: v <= x))
         hist = vals.join(grid, [*keys, "qi"]).groupBy(*keys, "qi", bucket.alias("j")).agg(
-            F.count(F.lit(1)).alias("c"), F.min(x).alias("mn"), F.max(x).alias("mx")
+            _counted(count).alias("c"), F.min(x).alias("mn"), F.max(x).alias("mx")
         )
         w = Window.partitionBy(*keys, "qi").orderBy("j").rowsBetween(Window.unboundedPreceding, -1)
         hist = hist.withColumn("cb", F.coalesce(F.sum("c").over(w), F.lit(0)))
@@ -197,11 +220,11 @@ def _refine(long: DataFrame, br: DataFrame, keys, value, options: ProfileOptions
     return br.drop("stuck")
 
 
-def _pick(long: DataFrame, br: DataFrame, keys, value, few_groups) -> DataFrame:
+def _pick(long: DataFrame, br: DataFrame, keys, value, few_groups, count=None) -> DataFrame:
     """keys, qi, q: the interpolated quantiles from values inside each bracket
     (q NULL when a bracket missed its ranks)."""
     x = F.col(value)
-    freq = _inside(long, br, keys, value, few_groups).groupBy(*keys, "qi", value).agg(F.count(F.lit(1)).alias("c"))
+    freq = _inside(long, br, keys, value, few_groups, count).groupBy(*keys, "qi", value).agg(_counted(count).alias("c"))
     w = Window.partitionBy(*keys, "qi").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
     freq = freq.withColumn("cum", F.coalesce(F.sum("c").over(w), F.lit(0)))
     ranked = freq.join(br.select(*keys, "qi", "below", "r0", "r1"), [*keys, "qi"])

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 import brute_csv as B
 from tablescope.operators.ordered import running
-from tablescope.operators.quantiles import exact_quantiles
+from tablescope.operators.quantiles import counted_quantiles, exact_quantiles
 from tablescope.options import DEFAULT
 from tablescope.sources import uploads as U
 
@@ -47,6 +47,19 @@ def test_refined_brackets_match_numpy(spark, vals):
         assert abs(getattr(got, n) - w) <= 1e-9 * max(1.0, abs(w)), n
 
 
+def test_quantiles_of_counted_values(spark):
+    """Distinct values with counts give the quantiles of all rows, with one value on most of them and brackets narrowed."""
+    rnd = random.Random(3)
+    counted = {v / 7: rnd.randint(1, 9) for v in range(300)} | {11.0: 2000}
+    values = spark.createDataFrame([(g, x, n) for g in (1, 2) for x, n in counted.items() if g == 1 or x > 20], "g int, x double, n long")
+    for limit in (50_000, 20):
+        opts = replace(DEFAULT, quantile_full_rank_max=limit, quantile_refine_grid=8)
+        for r in counted_quantiles(values, ["g"], PROBS, NAMES, "n", opts).collect():
+            every = np.repeat(*zip(*((x, n) for x, n in counted.items() if r.g == 1 or x > 20)))
+            assert r.m == len(every)
+            assert np.allclose([getattr(r, n) for n in NAMES], np.quantile(every, PROBS), rtol=1e-12), (r.g, limit)
+
+
 def test_running_sums_across_blocks(spark):
     rnd = random.Random(7)
     rows = []
