@@ -9,14 +9,19 @@ the task ends or holds too many; then they go on, to be added up by Spark.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Executors get these functions themselves, so that only the driver needs this package.
+register_pickle_by_value(sys.modules[__name__])
+
 #: Numbers of a matrix of rows, and sums that a task keeps.
 _ROWS, _KEPT = 1 << 20, 1 << 23
 _SUMS = ("n", "sx", "sy", "sxx", "syy", "sxy")

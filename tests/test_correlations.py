@@ -1,8 +1,14 @@
 """Correlations of wide tables and of values that doubles or sums would round."""
 
+import os
+import subprocess
+import sys
+
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 
+from tablescope.operators import products
 from tablescope.operators.correlate import correlation_matrix, top_correlations
 from tablescope.operators.dataset import from_table
 from tablescope.operators.products import pair_sums
@@ -68,3 +74,11 @@ def test_large_whole_numbers_of_uploaded_files(spark):
         (1, "id", "y"): (60, pytest.approx(1, abs=1e-12)), (1, "id", "z"): (53, pytest.approx(-1, abs=1e-12)),
         (1, "y", "z"): (53, pytest.approx(-1, abs=1e-12)), (2, "a", "b"): (3, pytest.approx(np.corrcoef([1, 2, 4], [2, 5, 1])[0, 1])),
     }
+
+
+def test_sums_run_where_the_package_is_missing():
+    """A Python without this package on its path can load and call what the tasks run."""
+    code = "import pickle, sys, numpy; print(pickle.load(sys.stdin.buffer)(numpy.ones((3, 2)))[1][0].tolist())"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    out = subprocess.run([sys.executable, "-c", code], input=cloudpickle.dumps(products._products), cwd="/", env=env, capture_output=True, check=True)
+    assert out.stdout.split() == b"[[3.0, 3.0], [3.0, 3.0]]".split()
