@@ -100,3 +100,36 @@ def test_parser_with_tiny_blocks(spark):
         recs = B.records(text, d, q)
         line_nos = [ln for ln, _ in fb]
         assert got.get(u, {}) == {i: (f, line_nos[s]) for i, (f, s) in enumerate(recs)}, u
+
+
+def test_brackets_of_one_value_are_not_narrowed(spark, monkeypatch):
+    """Many equal values fill a bracket beyond any limit; it is settled without another pass over them."""
+    from tablescope.operators import stage
+
+    written, write = [], stage.materialize
+    monkeypatch.setattr(stage, "materialize", lambda df, label: written.append(label) or write(df, label))
+    opts = replace(DEFAULT, quantile_accuracy=1000, quantile_full_rank_max=0, quantile_window_max=50)
+    long = spark.range(3000).select(F.lit(1).alias("g"), (F.col("id") % 3).cast("double").alias("x"))
+    got = exact_quantiles(long, ["g"], [0.1, 0.5, 0.9], ["a", "b", "c"], options=opts).collect()[0]
+    assert (got.a, got.b, got.c) == (0.0, 1.0, 2.0)
+    assert written == ["quantile_brackets", "quantile_picks"]
+
+
+def test_statistics_from_counted_values(spark):
+    """A table whose values were counted for its column profile gives the same statistics as one scanned for them."""
+    from tablescope.operators import columns, stats
+    from tablescope.operators.dataset import from_table
+
+    rnd = random.Random(5)
+    rows = [(10**18 + rnd.randint(0, 40), rnd.choice([None, float("nan"), -0.0, 0.0, 1.5, rnd.gauss(3, 2)]), None, 7) for _ in range(500)]
+    df = spark.createDataFrame(rows, "id long, x double, none double, same int")
+    scanned, counted = from_table(df), from_table(df)
+    columns.column_profile(counted)
+    for of in (stats.moments, stats.quantiles, stats.tukey):
+        a, b = (of(ds).orderBy("ordinal").toPandas() for ds in (scanned, counted))
+        assert list(a.columns) == list(b.columns)
+        for c in a.columns:
+            if a[c].dtype == object:
+                assert a[c].equals(b[c]), c
+            else:
+                assert np.allclose(a[c].astype(float), b[c].astype(float), rtol=1e-9, atol=1e-12, equal_nan=True), (of.__name__, c)
