@@ -110,7 +110,7 @@ def test_brackets_of_one_value_are_not_narrowed(spark, monkeypatch):
     monkeypatch.setattr(stage, "materialize", lambda df, label: written.append(label) or write(df, label))
     opts = replace(DEFAULT, quantile_accuracy=1000, quantile_full_rank_max=0, quantile_window_max=50)
     long = spark.range(3000).select(F.lit(1).alias("g"), (F.col("id") % 3).cast("double").alias("x"))
-    got = exact_quantiles(long, ["g"], [0.1, 0.5, 0.9], ["a", "b", "c"], options=opts).collect()[0]
+    got = exact_quantiles(long, ["g"], [0.1, 0.5, 0.9], ["a", "b", "c"], options=opts, few_groups=True).collect()[0]
     assert (got.a, got.b, got.c) == (0.0, 1.0, 2.0)
     assert written == ["quantile_brackets", "quantile_picks"]
 
@@ -133,3 +133,18 @@ def test_statistics_from_counted_values(spark):
                 assert a[c].equals(b[c]), c
             else:
                 assert np.allclose(a[c].astype(float), b[c].astype(float), rtol=1e-9, atol=1e-12, equal_nan=True), (of.__name__, c)
+
+
+def test_small_groups_are_ranked_once_and_not_sketched(spark):
+    """Of many groups only a large one is read for a sketch, and quantiles that share a bracket share its values."""
+    from tablescope.operators import quantiles
+
+    opts = replace(DEFAULT, quantile_full_rank_max=100)
+    values = {1: [float(v * 7 % 31) for v in range(40)], 2: [float(v * v % 997) for v in range(400)]}
+    long = spark.createDataFrame([(g, x) for g, xs in values.items() for x in xs], "g int, x double")
+    sketches = {r.g: r.sk for r in quantiles.quantile_stats(long, ["g"], PROBS, options=opts, few_groups=False).collect()}
+    assert sketches[1] is None and len(sketches[2]) == 2 * len(PROBS)
+    shared = spark.createDataFrame([(1, qi, 0.0, 30.0) for qi in range(5)], "g int, qi int, L double, U double")
+    assert quantiles._inside(long.filter("g = 1"), shared, ["g"], "x", False).count() == 40
+    for r in exact_quantiles(long, ["g"], PROBS, NAMES, options=opts).collect():
+        assert np.allclose([getattr(r, n) for n in NAMES], np.quantile(values[r.g], PROBS), rtol=1e-12)
