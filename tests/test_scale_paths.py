@@ -79,6 +79,16 @@ def test_running_sums_across_blocks(spark):
             last[u] = ln
 
 
+def test_lines_are_counted_within_their_block(spark):
+    """Repeated lines count once; blank ones only with their line feed."""
+    lines = ["ab", "", "cde", "\r", "f", "gh"]
+    given = spark.createDataFrame([(1, n, t.encode()) for n, t in enumerate(lines)] + [(1, 2, b"cde")], "upload_id long, line_no long, raw binary")
+    encodings = spark.createDataFrame([(1, "utf-8")], "upload_id long, encoding string")
+    placed = U.text_lines(given, encodings, block=4)
+    assert [(r.text, r.chars, r.filled) for r in placed.orderBy("line_no").collect()] == list(zip(lines, [3, 4, 8, 10, 2, 5], [1, 1, 2, 2, 1, 2]))
+    assert [tuple(r) for r in U.line_blocks(placed).orderBy("block").collect()] == [(1, 0, 0, 0), (1, 1, 10, 2)]
+
+
 def test_parser_with_tiny_blocks(spark):
     from conftest import data_dir
 
