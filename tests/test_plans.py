@@ -85,3 +85,18 @@ def test_no_cross_join_of_rows_and_edges(spark, sf0001):
             assert "CartesianProduct" not in _plan(fn(spark, sf0001)), fn
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_numbers_of_uploads_are_read_once(spark):
+    """Charts and correlations share the written numbers of the records, and figures of missing cells read no cell."""
+    from tablescope.operators import columns
+    from tablescope.plans.uploads import typed_dataset
+    from tablescope.sources.uploads import parse_uploads
+
+    rows = [(1, n, text.encode()) for n, text in enumerate(["a,b,quality", "1,0.5,3", "2,,4", "x", "5,1.5,1"])]
+    ds = typed_dataset(spark, parse_uploads(spark.createDataFrame(rows, "upload_id long, line_no long, raw binary")), written=True)[0]
+    for df in (ds.vectors, ds.extras["centred"](True), ds.extras["centred"](False)):
+        assert df.inputFiles() and all("/vectors-" in f for f in df.inputFiles())
+    got = {r.ordinal: (r.n_rows, r.non_null, r.null_frac) for r in columns.column_fill(ds).collect()}
+    assert got == {0: (4, 4, 0.0), 1: (4, 2, 0.5), 2: (4, 3, 0.25)}
+    assert "frequencies" not in ds.extras
