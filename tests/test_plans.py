@@ -100,3 +100,20 @@ def test_numbers_of_uploads_are_read_once(spark):
     got = {r.ordinal: (r.n_rows, r.non_null, r.null_frac) for r in columns.column_fill(ds).collect()}
     assert got == {0: (4, 4, 0.0), 1: (4, 2, 0.5), 2: (4, 3, 0.25)}
     assert "frequencies" not in ds.extras
+
+
+def test_figures_of_uploaded_columns_read_texts_once(spark):
+    """A column's figures and the outcome chart come from its distinct texts, not from all cells or records."""
+    from tablescope.operators import stats
+    from tablescope.plans.uploads import target_charts, typed_dataset
+    from tablescope.sources.uploads import parse_uploads
+
+    records = [f"{i % 7},{i % 3}.50,{i % 12}" for i in range(120)] + ["1,0.5,NA"]
+    rows = [(1, n, text.encode()) for n, text in enumerate(["a,b,quality", *records])]
+    ds = typed_dataset(spark, parse_uploads(spark.createDataFrame(rows, "upload_id long, line_no long, raw binary")), written=True)[0]
+    bars = [r.n for r in target_charts(ds).orderBy("bin").collect()]
+    assert len(bars) == 20 and sum(bars) == 120 and max(bars) == 10
+    assert {r.ordinal: (r.q1, r.median, r.m) for r in stats.tukey(ds).join(stats.quantiles(ds).select(*ds.keys, "median"), ds.keys).collect()} == {
+        0: (1.0, 3.0, 121), 1: (0.5, 1.5, 121), 2: (2.75, 5.5, 120)}
+    assert ds.extras["cell_texts"].count() == 7 + 4 + 12
+    assert "cells" not in ds.__dict__ and "vectors" not in ds.__dict__
