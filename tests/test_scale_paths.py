@@ -158,3 +158,22 @@ def test_small_groups_are_ranked_once_and_not_sketched(spark):
     assert quantiles._inside(long.filter("g = 1"), shared, ["g"], "x", False).count() == 40
     for r in exact_quantiles(long, ["g"], PROBS, NAMES, options=opts).collect():
         assert np.allclose([getattr(r, n) for n in NAMES], np.quantile(values[r.g], PROBS), rtol=1e-12)
+
+
+def test_quantiles_of_many_groups_equal_numpy(spark):
+    """Whether a group's values fit one window or need brackets first."""
+    from tablescope.operators.quantiles import ranked_quantiles
+    from tablescope.options import DEFAULT
+
+    rng = np.random.default_rng(5)
+    groups = {g: [(float(x), int(n)) for x, n in zip(rng.permutation(500)[:size] / 4, rng.integers(1, 5, size))] for g, size in enumerate([1, 2, 40, 300])}
+    values = spark.createDataFrame([(g, x, n) for g, v in groups.items() for x, n in v], "g int, x double, n long")
+    sizes = values.groupBy("g").agg(F.sum("n").alias("m"), F.count("x").alias("n_distinct"))
+    probs = [0.05, 0.5, 0.95]
+    for limit in (DEFAULT.quantile_window_max, 100):
+        options = replace(DEFAULT, quantile_window_max=limit)
+        got = ranked_quantiles(values, sizes, ["g"], probs, ["a", "b", "c"], "n", options).collect()
+        assert len(got) == len(groups)
+        for r in got:
+            whole = np.repeat(*map(np.array, zip(*groups[r.g])))
+            assert r.m == len(whole) and np.allclose([r.a, r.b, r.c], np.quantile(whole, probs))
