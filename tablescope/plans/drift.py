@@ -10,7 +10,6 @@ from tablescope.operators import columns, stats
 from tablescope.options import DEFAULT, ProfileOptions
 from tablescope.plans.uploads import Uploads, load
 from tablescope.sources.tables import read_table
-from tablescope.sources.uploads import is_missing_cell
 
 
 def previous_uploads(headers: DataFrame, registry: DataFrame) -> DataFrame:
@@ -25,12 +24,12 @@ def previous_uploads(headers: DataFrame, registry: DataFrame) -> DataFrame:
     return files.select("upload_id", F.lag("upload_id").over(w).alias("previous_id"), F.lead("upload_id").over(w).alias("next_id"))
 
 
-def new_values(cells: DataFrame, order: DataFrame) -> DataFrame:
+def new_values(texts: DataFrame, order: DataFrame) -> DataFrame:
     """upload_id, ordinal, n_new: distinct cell texts that the previous file's column lacks.
 
     Each text is counted once for its own file and once as known to the next
     one, so that both meet in a single aggregate, as digests of a fixed width."""
-    texts = cells.filter(~is_missing_cell(F.col("cell"))).select("upload_id", "ordinal", V.row_digest(F.array("cell")).alias("text")).distinct()
+    texts = texts.select("upload_id", "ordinal", F.unhex(F.sha2(F.col("cell").cast("binary"), 256)).alias("text"))
     sides = F.array(F.struct(F.col("upload_id").alias("file"), F.lit(True).alias("own")), F.struct(F.col("next_id").alias("file"), F.lit(False).alias("own")))
     seen = texts.join(order, "upload_id").select("ordinal", "text", F.inline(sides)).filter("file is not null")
     new = seen.groupBy("file", "ordinal", "text").agg(F.bool_and("own").alias("new"))
@@ -51,7 +50,7 @@ def profile_drift(u: Uploads, registry: DataFrame, options: ProfileOptions = DEF
         F.col("upload_id").alias("previous_id"), "ordinal", F.col("inferred_type").alias("previous_type"),
         F.col("null_frac").alias("previous_null_frac"), F.col("mean").alias("previous_mean"))
     pairs = figures.join(order.filter("previous_id is not null").drop("next_id"), "upload_id")
-    out = pairs.join(before, ["previous_id", "ordinal"]).join(new_values(ds.cells, order), ds.keys, "left")
+    out = pairs.join(before, ["previous_id", "ordinal"]).join(new_values(ds.extras["cell_texts"], order), ds.keys, "left")
     return out.select(
         "upload_id", "previous_id", "ordinal", "column_name", "inferred_type", "previous_type", "null_frac", "previous_null_frac",
         "mean", "previous_mean", F.coalesce("n_new", F.lit(0)).cast("bigint").alias("n_new"))
