@@ -117,3 +117,30 @@ def test_figures_of_uploaded_columns_read_texts_once(spark):
         0: (1.0, 3.0, 121), 1: (0.5, 1.5, 121), 2: (2.75, 5.5, 120)}
     assert ds.extras["cell_texts"].count() == 7 + 4 + 12
     assert "cells" not in ds.__dict__ and "vectors" not in ds.__dict__
+
+
+def test_correlations_of_uploads_write_no_numbers(spark):
+    """Sums over the records give every correlation, also for numbers in odd forms and records that lack cells."""
+    import numpy as np
+
+    from tablescope.operators import bins, correlate
+    from tablescope.operators.findings import duplicates
+    from tablescope.plans.uploads import typed_dataset
+    from tablescope.sources.uploads import parse_uploads
+
+    records = [f"{'+' * (i % 2)}{10**18 + i * i},{i}.50,{i % 9},{i * i % 12}" for i in range(60)]
+    records += ["7,1e2,true", "7,100,true,", "007,+100.0,true,NA", "ab,c", "a,bc"]  # three equal records, two that differ
+    files = {1: records[:60], 2: records[60:63], 3: records[63:]}
+    rows = [(k, n, text.encode()) for k, lines in files.items() for n, text in enumerate(["a,b,c,quality", *lines])]
+    ds = typed_dataset(spark, parse_uploads(spark.createDataFrame(rows, "upload_id long, line_no long, raw binary")), written=True)[0]
+    i = np.arange(60)
+    columns = [i * i, i + 0.5, i % 9, i * i % 12]
+    got = {(r.a, r.b): r.r for r in correlate.correlation_matrix(ds).filter("upload_id = 1").collect()}
+    assert set(got) == {(a, b) for a in range(4) for b in range(a + 1, 4)}
+    assert all(abs(r - np.corrcoef(columns[a], columns[b])[0, 1]) < 1e-12 for (a, b), r in got.items())
+    moments = {r.f: (r.n, r.n_target_rows, r.sxx, r.syy) for r in correlate.target_moments(ds).filter("upload_id = 1").collect()}
+    assert moments.keys() == {0, 1, 2} and all(m[:2] == (60, 60) for m in moments.values())
+    assert all(np.allclose(m[2:], [np.var(columns[f]) * 60, np.var(columns[3]) * 60]) for f, m in moments.items())
+    assert [r.n for r in bins.driver_values(ds).filter("upload_id = 1").groupBy().sum("n").toDF("n").collect()] == [60]
+    assert {r.upload_id: r.n_duplicates for r in duplicates(ds).collect()} == {1: 0, 2: 2, 3: 0}
+    assert "vectors" not in ds.__dict__
